@@ -22,12 +22,12 @@ WS_CLASS = r"(?U)[\s\x{1c}-\x{1f}]"
 _WS_RUN = r"[\s\x{1c}-\x{1f}]+"
 _EDGE_WS = r"(?U)^" + _WS_RUN + r"|" + _WS_RUN + r"$"
 
-# Helpfulness footer that export pages append to review bodies.  The two bare
-# dots match any character except a line feed; (?U) makes \d match every
-# Unicode decimal digit, as Python's re does.
+# Helpfulness footer that export pages append to review bodies.  The two
+# single-character gaps match anything but a line feed; (?U) makes \d match
+# every Unicode decimal digit.
 VOTE_FOOTER = (
-    r"(?U)\d+ out of \d+ found this helpful. "
-    r"Was this review helpful\? Sign in to vote. Permalink"
+    r"(?U)\d+ out of \d+ found this helpful[^\n] "
+    r"Was this review helpful\? Sign in to vote[^\n] Permalink"
 )
 
 # Accented Latin letters folded one to one (lower-case, then upper-case).
@@ -135,23 +135,23 @@ def review_date(raw: Column) -> Column:
     """'5 March 2021' to a date; anything else to null."""
     s = collapse_spaces(raw)
     return F.when(s.rlike(r"^[0-9]{1,2} [A-Za-z]+ [0-9]{4}$"),
-                  F.try_to_date(s, F.lit("d MMMM yyyy")))
+                  F.try_to_date(s, "d MMMM yyyy"))
 
 
 def birth_date(raw: Column) -> Column:
     """'Jul 9, 1956' to a date; anything else to null."""
     return F.when(raw.rlike(r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$"),
-                  F.try_to_date(raw, F.lit("MMM d, yyyy")))
+                  F.try_to_date(raw, "MMM d, yyyy"))
 
 
 def leading_int(text: Column) -> Column:
     """First white-space separated word, commas removed, as bigint or null."""
     word = F.split(ustrip(text), WS_CLASS + "+").getItem(0)
-    return F.try_cast(F.replace(word, F.lit(","), F.lit("")), "bigint")
+    return F.replace(word, F.lit(","), F.lit("")).try_cast("bigint")
 
 
 def listing_range_end(text: Column) -> Column:
     """'1,001-1,050 of 9,000 names.' gives 1050."""
     first = F.split_part(text, F.lit(" "), F.lit(1))
     after = F.split_part(first, F.lit("-"), F.lit(2))
-    return F.try_cast(F.replace(after, F.lit(","), F.lit("")), "bigint")
+    return F.replace(after, F.lit(","), F.lit("")).try_cast("bigint")
