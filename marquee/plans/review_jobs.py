@@ -193,7 +193,7 @@ tk AS (SELECT rw.k, rw.field, rw.pos,
                    ELSE regexp_replace(rw.raw, '{_RE2_EDGE_PUNCT}', '', 'g') END AS tok
        FROM rw LEFT JOIN lexicon lr ON lower(rw.raw) = lr.token WHERE rw.raw <> ''),
 tl AS (SELECT tk.k, tk.field, tk.pos, tk.tok, lower(tk.tok) AS low,
-              lx.valence::DOUBLE AS v, coalesce(m.kind, '') AS kind
+              lx.valence AS v, coalesce(m.kind, '') AS kind
        FROM tk LEFT JOIN lexicon lx ON lower(tk.tok) = lx.token
                LEFT JOIN modifiers m ON lower(tk.tok) = m.token
        WHERE length(tk.tok) >= 2),
@@ -206,13 +206,13 @@ cx AS (SELECT *, {lag_cols},
               min(CASE WHEN low = 'but' THEN pos END) OVER (PARTITION BY k, field) AS but_pos
        FROM fl WINDOW w AS (PARTITION BY k, field ORDER BY pos))
 SELECT k, field, sum(
-    (v + CASE WHEN v > 0 THEN 1 ELSE -1 END
-         * (CASE WHEN caps AND mixed THEN 0.733 ELSE 0 END
-            + d1 * 0.293 + d2 * 0.293 * 0.95 + d3 * 0.293 * 0.9))
-    * CASE n1::INT + n2::INT + n3::INT WHEN 0 THEN 1 WHEN 1 THEN -0.74
-                                       WHEN 2 THEN 0.5476 ELSE -0.405224 END
-    * CASE WHEN but_pos IS NULL THEN 1 WHEN pos < but_pos THEN 0.5
-           WHEN pos > but_pos THEN 1.5 ELSE 1 END) AS hit_sum
+    ((v + CASE WHEN v > 0 THEN 1 ELSE -1 END
+         * (CASE WHEN caps AND mixed THEN 0.733 ELSE 0.000 END
+            + d1 * 0.29300 + d2 * 0.27835 + d3 * 0.26370))
+    * CASE n1::INT + n2::INT + n3::INT WHEN 0 THEN 1.000000 WHEN 1 THEN -0.740000
+                                       WHEN 2 THEN 0.547600 ELSE -0.405224 END
+    * CASE WHEN but_pos IS NULL THEN 1.0 WHEN pos < but_pos THEN 0.5
+           WHEN pos > but_pos THEN 1.5 ELSE 1.0 END)::DECIMAL(38, 12)) AS hit_sum
 FROM cx WHERE v IS NOT NULL GROUP BY k, field"""
 
 

@@ -1,0 +1,94 @@
+"""Stream sources, exactly-once batch output and versioned tables.
+
+* `stream_table` reads one input table as a file stream.
+* `run_batches` drives a stream with `foreachBatch` and the availableNow
+  trigger; its checkpoint records consumed offsets, so a restart resumes and
+  a rerun over consumed input runs no batch.
+* `write_batch` writes a micro-batch's output into its own folder, replacing
+  it: a batch that is re-run after a failure rewrites the same rows, so every
+  batch lands exactly once.
+* `VersionedTable` keeps whole table versions and an append-only log of the
+  versions that finished writing; readers only see logged versions, so a
+  version is published whole or not at all.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marquee.sources.tables import SCHEMAS
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str,
+                 files_per_batch: int = 1) -> DataFrame:
+    """One input table of `base_dir` read as a stream with its declared schema."""
+    return (spark.readStream.schema(SCHEMAS[name])
+            .option("pathGlobFilter", f"{name}.parquet")
+            .option("maxFilesPerTrigger", files_per_batch)
+            .parquet(base_dir))
+
+
+def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
+                checkpoint: str) -> None:
+    """Process everything available now, batch by batch, then stop."""
+    q = (stream.writeStream.foreachBatch(handler)
+         .option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All batch folders of `table` (empty when no batch has run)."""
+    try:
+        return spark.read.parquet(table).drop("batch_id")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+class VersionedTable:
+    """Whole-table versions under `root`, published through a version log."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.log = f"{self.root}/_versions"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.log)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+            return None
+
+    def latest_version(self) -> int | None:
+        log = self._log()
+        if log is None:
+            return None
+        row = log.agg(F.max("version").alias("v")).first()
+        return None if row is None else row["v"]
+
+    def has_tag(self, tag: str) -> bool:
+        log = self._log()
+        return log is not None and log.where(F.col("tag") == tag).limit(1).count() > 0
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        v = self.latest_version() if version is None else version
+        return None if v is None else self.spark.read.parquet(f"{self.root}/v={v}")
+
+    def publish(self, df: DataFrame, tag: str) -> int:
+        """Write `df` as the next version, then log it (the commit point)."""
+        latest = self.latest_version()
+        v = 0 if latest is None else latest + 1
+        df.write.mode("overwrite").parquet(f"{self.root}/v={v}")
+        entry = self.spark.createDataFrame([(v, tag)], "version bigint, tag string")
+        entry.coalesce(1).write.mode("append").parquet(self.log)
+        return v
