@@ -15,12 +15,21 @@ method (ICWSM 2014), with the lexicon and modifier words given as tables:
   '?', 0.18 each when two or three, 0.96 when more;
 * compound = s / sqrt(s² + 15), rounded to four places; no hits gives 0.
 
-Plan: the input is hash-partitioned once by its key.  Tokens are exploded
-inside those partitions, looked up with broadcast hash joins against the
-(size-checked) lexicon and modifiers, given their three predecessors by a
-window over the same partitions, and summed per key; the sums join back to
-the rows without another shuffle.  Sums are decimals, so the order in which
-partitions add hits never moves a score.
+Plan (default, `context="window"`).  The rows are hash-partitioned once by
+their key.  Tokens are exploded inside those partitions, looked up with
+broadcast hash joins against the (size-checked) lexicon and modifiers, given
+their three predecessors by a window over the same partitioning, and summed
+per row; the sums join back to the rows without another exchange on their
+side.  Sums are decimals, so the order in which partitions add hits never
+moves a score.
+
+`context="in_row"` reads each token's predecessors from the text's token
+array instead (the lexicon tokens with edge punctuation, a small counted
+set, are passed to every row as one scalar-subquery value).  It needs no
+window, no sort of tokens and only one shuffle of the rows plus a small one
+of per-row sums, but its higher-order functions are interpreted: measured
+locally it spends about three times the CPU of the window plan, so it is the
+choice only where shuffle bandwidth, not CPU, is the limit.
 """
 
 from __future__ import annotations
@@ -44,6 +53,10 @@ EXCLAIM_STEP, EXCLAIM_MAX = 0.292, 4
 QUESTION_STEP, QUESTION_MANY = 0.18, 0.96
 NORMALIZE_ALPHA = 15.0
 
+# Most punctuated lexicon tokens passed to rows as one array value; beyond it
+# the in-row plan falls back to the window plan.
+PUNCT_TOKEN_LIMIT = 10_000
+
 # Edge characters removed from tokens not found in the lexicon: Python's
 # string.punctuation, as a regex character class.
 _PUNCT = r"[!-/:-@\[-`{-~]"
@@ -74,37 +87,120 @@ def compound(total: Column, text: Column) -> Column:
     return F.round(s / F.sqrt(s * s + F.lit(NORMALIZE_ALPHA)), 4)
 
 
-def hit_sums(texts: DataFrame, keys: Sequence[str], lexicon: DataFrame,
-             modifiers: DataFrame) -> DataFrame:
-    """Per (keys, field): the decimal sum of rule-adjusted lexicon hits.
+def _hit_value(v0: Column, caps: Column, degs: list[Column], negs: list[Column],
+               pos: Column, but_pos: Column) -> Column:
+    """Rule-adjusted value of one lexicon hit (decimal)."""
+    sign = F.when(v0 > 0, F.lit(1)).otherwise(F.lit(-1))
+    lift = F.when(caps, _dec(CAPS_BOOST)).otherwise(_dec(Decimal("0")))
+    for deg, w in zip(degs, DISTANCE_WEIGHTS):
+        lift = lift + deg * _dec(DEGREE_STEP * w)
+    n = sum(neg.cast("int") for neg in negs)
+    neg_factor = (F.when(n == 0, _dec(Decimal("1")))
+                  .when(n == 1, _dec(NEGATION_FACTOR))
+                  .when(n == 2, _dec(NEGATION_FACTOR ** 2))
+                  .otherwise(_dec(NEGATION_FACTOR ** 3)))
+    but = (F.when(but_pos.isNull(), _dec(Decimal("1")))
+           .when(pos < but_pos, _dec(BEFORE_BUT))
+           .when(pos > but_pos, _dec(AFTER_BUT))
+           .otherwise(_dec(Decimal("1"))))
+    return (v0 + sign * lift) * neg_factor * but
+
+
+def _kind_degree(kind: Column) -> Column:
+    return (F.when(kind == "booster", F.lit(1))
+            .when(kind == "dampener", F.lit(-1)).otherwise(F.lit(0)))
+
 
-    `texts` has the key columns, `field` and non-null `text`; it should be
-    partitioned by the keys so that nothing below shuffles.
+def _negates(kind: Column, low: Column) -> Column:
+    return F.coalesce(kind == "negator", F.lit(False)) | F.coalesce(low.endswith("n't"), F.lit(False))
+
+
+def _is_caps(t: Column) -> Column:
+    return (t == F.upper(t)) & (t != F.lower(t))
+
+
+def _punctuated(lexicon: DataFrame) -> DataFrame:
+    return lexicon.where(F.col("token").rlike(_EDGE_PUNCT)).select("token")
+
+
+def _sum_by_row(hits: DataFrame, keys: Sequence[str], fields: Sequence[str],
+                value: Column) -> DataFrame:
+    return hits.groupBy(*keys).agg(*[
+        F.sum(F.when(F.col("field") == c, value)).alias(f"_sum_{i}")
+        for i, c in enumerate(fields)])
+
+
+def hit_sums_in_row(texts: DataFrame, keys: Sequence[str], fields: Sequence[str],
+                    lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Per row: the decimal hit sum of each field, predecessors read in-row."""
+    punct = _punctuated(lexicon).agg(F.collect_set("token")).scalar()
+    lex = maybe_broadcast(lexicon.select(F.col("token").alias("_lt"),
+                                         F.col("valence").alias("_lv")))
+    raw = F.filter(F.split("text", WS_CLASS + "+"), lambda t: t != "")
+    kept = F.transform(raw, lambda t: F.when(F.array_contains(F.col("_p"), F.lower(t)), t)
+                       .otherwise(F.regexp_replace(t, _EDGE_PUNCT, "")))
+    # The token array is produced by a generator (a one-element explode), which
+    # the optimizer does not merge into later projections; otherwise each use
+    # of the array below would tokenize the text again.
+    toks = texts.withColumn("_p", punct).select(
+        *keys, "field", F.explode(F.array(F.filter(kept, lambda t: F.length(t) >= 2))).alias("toks"))
+    # Token i's predecessors are the arrays shifted right by 1, 2 and 3 places;
+    # zipping them gives each token its context without a lambda.
+    n = F.size("toks")
+    shifted = [F.slice(F.concat(F.array_repeat(F.lit(None).cast("string"), d), F.col("toks")), 1, n)
+               for d in (1, 2, 3)]
+    # Tokens hold no white space, so lower-casing the joined text lower-cases
+    # each token; the 'but' position is then found without a lambda.
+    lowered = F.split(F.lower(F.array_join("toks", " ")), " ")
+    per_text = toks.select(
+        *keys, "field",
+        F.exists("toks", lambda t: ~_is_caps(t)).alias("mixed"),
+        F.array_position(lowered, "but").alias("_but"),
+        F.arrays_zip(F.col("toks").alias("tok"), F.sequence(F.lit(1), n).alias("pos"),
+                     shifted[0].alias("prev1"), shifted[1].alias("prev2"),
+                     shifted[2].alias("prev3")).alias("_ctx"))
+    # Per-text values are computed before the explode, so the generator does
+    # not carry the token array into every token row.
+    rows = per_text.select(*keys, "field", "mixed", "_but", F.explode("_ctx").alias("c"))
+    hits = rows.join(lex, F.lower(F.col("c.tok")) == F.col("_lt"))
+    kinds = []
+    for d in (1, 2, 3):
+        m = maybe_broadcast(modifiers.select(F.col("token").alias(f"_m{d}"),
+                                             F.col("kind").alias(f"_k{d}")))
+        hits = hits.join(m, F.lower(F.col(f"c.prev{d}")) == F.col(f"_m{d}"), "left")
+        kinds.append(F.col(f"_k{d}"))
+    prev_low = [F.lower(F.col(f"c.prev{d}")) for d in (1, 2, 3)]
+    value = _hit_value(
+        F.col("_lv"), _is_caps(F.col("c.tok")) & F.col("mixed"),
+        [_kind_degree(k) for k in kinds],
+        [_negates(k, low) for k, low in zip(kinds, prev_low)],
+        F.col("c.pos"), F.when(F.col("_but") > 0, F.col("_but")))
+    return _sum_by_row(hits, keys, fields, value)
+
+
+def hit_sums_by_window(texts: DataFrame, keys: Sequence[str], fields: Sequence[str],
+                       lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Per row: the decimal hit sum of each field, predecessors by a window.
+
+    `texts` should be partitioned by the keys so that nothing below shuffles.
     """
     lex = maybe_broadcast(lexicon.select(F.col("token").alias("_lt"),
                                          F.col("valence").alias("_lv")))
-    raw_lex = lex.select(F.col("_lt").alias("_rt"), F.lit(True).alias("_in_lex"))
+    punct = maybe_broadcast(_punctuated(lexicon).select(
+        F.col("token").alias("_rt"), F.lit(True).alias("_in_lex")))
     mods = maybe_broadcast(modifiers.select(F.col("token").alias("_mt"),
                                             F.col("kind").alias("_kind")))
-
     tokens = texts.select(*keys, "field",
                           F.posexplode(F.split("text", WS_CLASS + "+")).alias("pos", "raw"))
-    tokens = tokens.where(F.col("raw") != "")
-    tokens = tokens.join(raw_lex, F.lower("raw") == F.col("_rt"), "left")
-    tok = F.when(F.col("_in_lex"), F.col("raw")).otherwise(
-        F.regexp_replace("raw", _EDGE_PUNCT, ""))
+    tokens = tokens.where(F.col("raw") != "").join(punct, F.lower("raw") == F.col("_rt"), "left")
+    tok = F.when(F.col("_in_lex"), F.col("raw")).otherwise(F.regexp_replace("raw", _EDGE_PUNCT, ""))
     tokens = tokens.select(*keys, "field", "pos", tok.alias("tok")).where(F.length("tok") >= 2)
     tokens = tokens.withColumn("low", F.lower("tok"))
     tokens = (tokens.join(lex, F.col("low") == F.col("_lt"), "left")
               .join(mods, F.col("low") == F.col("_mt"), "left"))
-
-    is_caps = (F.col("tok") == F.upper("tok")) & (F.col("tok") != F.col("low"))
-    negates = (F.col("_kind") == "negator") | F.col("low").endswith("n't")
-    degree = (F.when(F.col("_kind") == "booster", F.lit(1))
-              .when(F.col("_kind") == "dampener", F.lit(-1)).otherwise(F.lit(0)))
-    tokens = tokens.select(*keys, "field", "pos", "low", "_lv",
-                           is_caps.alias("caps"), negates.alias("neg"), degree.alias("deg"))
-
+    tokens = tokens.select(*keys, "field", "pos", "low", "_lv", _is_caps(F.col("tok")).alias("caps"),
+                           _negates(F.col("_kind"), F.col("low")).alias("neg"),
+                           _kind_degree(F.col("_kind")).alias("deg"))
     part = [*keys, "field"]
     seq = Window.partitionBy(*part).orderBy("pos")
     whole = seq.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -114,45 +210,31 @@ def hit_sums(texts: DataFrame, keys: Sequence[str], lexicon: DataFrame,
         *[F.coalesce(F.lag("neg", d).over(seq), F.lit(False)).alias(f"neg{d}") for d in (1, 2, 3)],
         F.max(~F.col("caps")).over(whole).alias("mixed"),
         F.min(F.when(F.col("low") == "but", F.col("pos"))).over(whole).alias("but_pos"))
-
-    hits = ctx.where(F.col("_lv").isNotNull())
-    v0 = F.col("_lv")
-    sign = F.when(v0 > 0, F.lit(1)).otherwise(F.lit(-1))
-    lift = F.when(F.col("caps") & F.col("mixed"), _dec(CAPS_BOOST)).otherwise(_dec(Decimal("0")))
-    for d, w in zip((1, 2, 3), DISTANCE_WEIGHTS):
-        lift = lift + F.col(f"deg{d}") * _dec(DEGREE_STEP * w)
-    negs = sum(F.col(f"neg{d}").cast("int") for d in (1, 2, 3))
-    neg_factor = (F.when(negs == 0, _dec(Decimal("1")))
-                  .when(negs == 1, _dec(NEGATION_FACTOR))
-                  .when(negs == 2, _dec(NEGATION_FACTOR ** 2))
-                  .otherwise(_dec(NEGATION_FACTOR ** 3)))
-    but = (F.when(F.col("but_pos").isNull(), _dec(Decimal("1")))
-           .when(F.col("pos") < F.col("but_pos"), _dec(BEFORE_BUT))
-           .when(F.col("pos") > F.col("but_pos"), _dec(AFTER_BUT))
-           .otherwise(_dec(Decimal("1"))))
-    value = (v0 + sign * lift) * neg_factor * but
-    return hits.groupBy(*part).agg(F.sum(value).alias("hit_sum"))
+    value = _hit_value(
+        F.col("_lv"), F.col("caps") & F.col("mixed"),
+        [F.col(f"deg{d}") for d in (1, 2, 3)], [F.col(f"neg{d}") for d in (1, 2, 3)],
+        F.col("pos"), F.col("but_pos"))
+    return _sum_by_row(ctx.where(F.col("_lv").isNotNull()), keys, fields, value)
 
 
 def score_columns(df: DataFrame, keys: Sequence[str], columns: dict[str, str],
-                  lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+                  lexicon: DataFrame, modifiers: DataFrame,
+                  context: str = "window") -> DataFrame:
     """Add one compound score column per text column.
 
     `columns` maps a text column to the name of its score column.  Null text
-    gives a null score.  `keys` must identify rows uniquely.
+    gives a null score.  `keys` must identify rows uniquely.  `context` picks
+    how tokens find their predecessors: "window" (default) or "in_row".
     """
-    keys = list(keys)
-    base = df.repartition(*keys)
-    fields = list(columns)
+    keys, fields = list(keys), list(columns)
+    in_row = context == "in_row" and _punctuated(lexicon).count() <= PUNCT_TOKEN_LIMIT
+    base = df if in_row else df.repartition(*keys)
     stacked = base.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(c).alias("field"), F.col(c).alias("text")) for c in fields])).alias("_t"))
     texts = stacked.select(*keys, "_t.field", "_t.text").where(F.col("text").isNotNull())
-    sums = hit_sums(texts, keys, lexicon, modifiers)
-    per_row = sums.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("field") == c, F.col("hit_sum"))).alias(f"_sum_{i}")
-        for i, c in enumerate(fields)])
-    joined = base.join(per_row, keys, "left")
-    out = joined
+    sums_of = hit_sums_in_row if in_row else hit_sums_by_window
+    per_row = sums_of(texts, keys, fields, lexicon, modifiers)
+    out = base.join(per_row, keys, "left")
     for i, c in enumerate(fields):
         total = F.coalesce(F.col(f"_sum_{i}"), F.lit(Decimal("0")))
         out = out.withColumn(columns[c], F.when(F.col(c).isNotNull(), compound(total, F.col(c))))
