@@ -57,18 +57,43 @@ def _ordered_join(sorted_items: Column, field: str, sep: str = ", ") -> Column:
     return F.array_join(F.transform(sorted_items, lambda x: x[field]), sep)
 
 
+# Export positions per slice of a group's ordered list (see `ordered_lists`).
+SLICE_POSITIONS = 1 << 20
+
+
+def ordered_lists(df: DataFrame, keys: Sequence[str], values: Sequence[str],
+                  firsts: Sequence[str] = (), sep: str = ", ",
+                  slice_positions: int = SLICE_POSITIONS) -> DataFrame:
+    """Per group of `keys`: each of `values` joined with `sep` in src_ord order,
+    the row count, and the first row's `firsts` (as struct `_first`).
+
+    A group is cut into slices of consecutive export positions.  Each slice
+    is sorted and joined by its own task (map-side partial collection first),
+    and the second step only concatenates the slices' strings in slice order,
+    so a group holding a large share of all rows is never sorted by one task.
+    """
+    keys, values = list(keys), list(values)
+    piece = F.floor(F.col("src_ord") / F.lit(slice_positions)).alias("_slice")
+    first = F.min(F.struct("src_ord", *firsts)).alias("_first")
+    s1 = df.groupBy(*keys, piece).agg(
+        F.array_sort(F.collect_list(F.struct("src_ord", *values))).alias("_items"), first)
+    s1 = s1.select(*keys, "_slice", "_first", F.size("_items").alias("_n"),
+                   *[_ordered_join(F.col("_items"), v, sep).alias(v) for v in values])
+    s2 = s1.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("_slice", *values))).alias("_parts"),
+        F.sum("_n").cast("bigint").alias("n_rows"), F.min("_first").alias("_first"))
+    return s2.select(*keys, "n_rows", "_first",
+                     *[_ordered_join(F.col("_parts"), v, sep).alias(v) for v in values])
+
+
 def group_credits(deduped: DataFrame) -> DataFrame:
     """Per title release, the values of each column joined in export order."""
-    items = F.array_sort(F.collect_list(F.struct(
-        "src_ord", "cast_name", "audience_score", "character_name", "year")))
-    g = deduped.groupBy(*RELEASE_KEY).agg(items.alias("_items"))
-    return g.select(
-        *RELEASE_KEY,
-        _ordered_join(F.col("_items"), "cast_name").alias("cast_names"),
-        _ordered_join(F.col("_items"), "audience_score").alias("audience_scores"),
-        _ordered_join(F.col("_items"), "character_name").alias("character_names"),
-        _ordered_join(F.col("_items"), "year").alias("years"),
-        F.size("_items").cast("bigint").alias("n_rows"))
+    g = ordered_lists(deduped, RELEASE_KEY,
+                      ["cast_name", "audience_score", "character_name", "year"])
+    return g.select(*RELEASE_KEY, F.col("cast_name").alias("cast_names"),
+                    F.col("audience_score").alias("audience_scores"),
+                    F.col("character_name").alias("character_names"),
+                    F.col("year").alias("years"), "n_rows")
 
 
 def first_values(grouped: DataFrame) -> DataFrame:
@@ -87,17 +112,12 @@ def roll_up_titles(deduped: DataFrame) -> DataFrame:
     Only the cast and character lists are collected; the first row's scores
     and year come from a `min` over a struct, which combines map-side.
     """
-    people = F.array_sort(F.collect_list(F.struct("src_ord", "cast_name", "character_name")))
-    first = F.min(F.struct("src_ord", "audience_score", "year"))
-    g = deduped.groupBy(*RELEASE_KEY).agg(people.alias("_p"), first.alias("_f"))
+    g = ordered_lists(deduped, RELEASE_KEY, ["cast_name", "character_name"],
+                      firsts=["audience_score", "year"])
     return g.select(
-        "title",
-        _ordered_join(F.col("_p"), "cast_name").alias("cast_name"),
-        "tomatometer",
-        first_item(F.col("_f.audience_score")).alias("audience_score"),
-        _ordered_join(F.col("_p"), "character_name").alias("character_name"),
-        "box_office",
-        first_item(F.col("_f.year")).alias("year"))
+        "title", "cast_name", "tomatometer",
+        first_item(F.col("_first.audience_score")).alias("audience_score"),
+        "character_name", "box_office", first_item(F.col("_first.year")).alias("year"))
 
 
 def build_titles(credits: DataFrame) -> DataFrame:
@@ -122,11 +142,9 @@ def sort_titles(credits: DataFrame) -> DataFrame:
 
 def cast_by_title(credits: DataFrame, separator: str = ", ") -> DataFrame:
     """Whole cast of each title (title alone is the key), in export order."""
-    n = normalize_credits(credits)
-    g = n.groupBy("title").agg(
-        F.array_sort(F.collect_list(F.struct("src_ord", "cast_name"))).alias("_c"))
-    return g.select("title", _ordered_join(F.col("_c"), "cast_name", separator).alias("cast_list"),
-                    F.size("_c").cast("bigint").alias("n_credits"))
+    g = ordered_lists(normalize_credits(credits), ["title"], ["cast_name"], sep=separator)
+    return g.select("title", F.col("cast_name").alias("cast_list"),
+                    F.col("n_rows").alias("n_credits"))
 
 
 def head_rows(credits: DataFrame, n: int = 5) -> DataFrame:

@@ -28,16 +28,27 @@ def route_by_status(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("page_id", "url", "status", route.alias("route"))
 
 
-def current_pages(snapshots: DataFrame) -> DataFrame:
-    """Per url, the usable snapshot fetched last (ties: larger page_id).
+def current_page_ids(snapshots: DataFrame) -> DataFrame:
+    """page_id of each url's usable snapshot fetched last (ties: larger page_id).
 
-    The rank-1 filter is planned as a window group limit, which drops older
-    snapshots on the map side before the shuffle by url.
+    Only the narrow columns (url, fetch time, id) take part, and `max` over
+    a struct combines map-side, so page bodies are not shuffled here.
     """
-    w = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    latest = F.max(F.struct("fetched_at", "page_id"))
     return (snapshots.where(usable(F.col("status"), F.col("html")))
-            .withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1).drop("_rn"))
+            .select("url", "fetched_at", "page_id")
+            .groupBy("url").agg(latest.alias("_w"))
+            .select(F.col("_w.page_id").alias("page_id")))
+
+
+def current_pages(snapshots: DataFrame, kind: str | None = None) -> DataFrame:
+    """The current snapshot of each url, optionally only those of one kind.
+
+    The kind filter reaches the scan, so only that kind's bodies are read and
+    moved by the semi-join with the winning ids.
+    """
+    pages = snapshots if kind is None else snapshots.where(F.col("page_kind") == kind)
+    return pages.join(current_page_ids(snapshots), "page_id", "left_semi")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -49,10 +60,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def parsed_current(snapshots: DataFrame, kind: str | None = None) -> DataFrame:
-    pages = current_pages(snapshots)
-    if kind is not None:
-        pages = pages.where(F.col("page_kind") == kind)
-    return parse_pages(pages)
+    return parse_pages(current_pages(snapshots, kind))
 
 
 # --- listing pages -------------------------------------------------------------
@@ -209,7 +217,8 @@ def reviews_of_pages(parsed: DataFrame) -> DataFrame:
 
 def rejected_pages(snapshots: DataFrame, parsed_profiles: DataFrame) -> DataFrame:
     """Every snapshot not used for extraction, with the first reason that applies."""
-    current = current_pages(snapshots).select("url", F.col("page_id").alias("_current"))
+    current = (current_page_ids(snapshots).join(snapshots.select("page_id", "url"), "page_id")
+               .select("url", F.col("page_id").alias("_current")))
     complete = actor_bios(parsed_profiles).select(F.col("page_id").alias("_complete"),
                                                   F.lit(True).alias("_ok"))
     s = (snapshots.select("page_id", "url", "page_kind", "status", F.col("html").isNull().alias("_nohtml"))

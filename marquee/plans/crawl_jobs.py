@@ -57,9 +57,10 @@ def crawl_reviews(work: DataFrame, hits: DataFrame, parsed_reviews: DataFrame) -
         "review_title", "review_text", "review_author", "review_date")
 
 
-def _inputs(spark: SparkSession, base_dir: str):
+def _inputs(spark: SparkSession, base_dir: str, titles: DataFrame | None = None):
     snaps = _snapshots(spark, base_dir)
-    work = cr.lead_cast(titles_table(spark, base_dir))
+    titles = titles_table(spark, base_dir) if titles is None else titles
+    work = cr.lead_cast(titles)
     hits = ex.search_hits(ex.parsed_current(snaps, "search"))
     parsed_reviews = ex.parsed_current(snaps, "reviews")
     return work, hits, parsed_reviews
@@ -77,7 +78,7 @@ def reviews_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def unresolved(work: DataFrame, snaps: DataFrame, hits: DataFrame,
                parsed_reviews: DataFrame, crawled: DataFrame) -> DataFrame:
     """Work rows without crawled reviews, with the first reason that applies."""
-    pages = (ex.current_pages(snaps).where(F.col("page_kind") == "search")
+    pages = (ex.current_pages(snaps, "search")
              .select(F.col("query_title").alias("title"), F.col("query_cast").alias("lead_cast"))
              .distinct().withColumn("_page", F.lit(True)))
     resolved = resolve(work, hits).select("id", "title_id")
@@ -129,8 +130,11 @@ def label_crawled(crawled: DataFrame, lexicon: DataFrame, modifiers: DataFrame)
     return label_columns(cleaned, CRAWL_KEY, CRAWL_LABELS, lexicon, modifiers)
 
 
-def labelled_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
-    return label_crawled(reviews_table(spark, base_dir), read_table(spark, base_dir, "lexicon"),
+def labelled_crawl(spark: SparkSession, base_dir: str,
+                   titles: DataFrame | None = None) -> DataFrame:
+    """Labelled crawled reviews; pass `titles` to reuse an existing titles table."""
+    return label_crawled(crawl_reviews(*_inputs(spark, base_dir, titles)),
+                         read_table(spark, base_dir, "lexicon"),
                          read_table(spark, base_dir, "modifiers"))
 
 
@@ -152,7 +156,7 @@ def label_crawled_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def titles_with_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     titles = titles_table(spark, base_dir)
-    per_work = labelled_crawl(spark, base_dir).groupBy(F.col("work_id").alias("id")).agg(
+    per_work = labelled_crawl(spark, base_dir, titles).groupBy(F.col("work_id").alias("id")).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_if(F.col("vader_prediction_rtext") == "positive").alias("_pos"))
     t = titles.join(per_work, "id", "left")
@@ -163,8 +167,9 @@ def titles_with_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lead_actor_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    work = cr.lead_cast(titles_table(spark, base_dir)).where(F.col("lead_cast") != "")
-    labelled = labelled_crawl(spark, base_dir)
+    titles = titles_table(spark, base_dir)
+    work = cr.lead_cast(titles).where(F.col("lead_cast") != "")
+    labelled = labelled_crawl(spark, base_dir, titles)
     j = work.join(labelled, work.id == labelled.work_id)
     body = F.col("vader_prediction_rtext")
     return j.groupBy("lead_cast").agg(

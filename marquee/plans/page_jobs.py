@@ -215,27 +215,65 @@ def review_date(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # --- actor crawl -----------------------------------------------------------------
+#
+# The functions ending in `_of` take the actor list, the snapshots and the
+# parsed profile pages as DataFrames, so a job can build each of them once.
 
-def match_actor_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+def match_pages_of(actors: DataFrame, snaps: DataFrame) -> DataFrame:
     """Each rank's profile URL and the current profile page at that URL."""
-    actors = actor_list_table(spark, base_dir)
-    pages = (ex.current_pages(_snapshots(spark, base_dir))
-             .where(F.col("page_kind") == "profile")
+    # Only ids and urls are needed here, so no page body is read.
+    pages = (snaps.where(F.col("page_kind") == "profile").select("page_id", "url")
+             .join(ex.current_page_ids(snaps), "page_id", "left_semi")
              .select(F.col("url").alias("profile_url"), "page_id"))
     ranks = actors.select("rank", "slug", tx.profile_url(F.col("slug")).alias("profile_url"))
     return ranks.join(pages, "profile_url", "left").select("rank", "slug", "profile_url", "page_id")
 
 
-def _matched_bios(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    matched = match_actor_pages(spark, base_dir)
-    parsed = _parsed(spark, base_dir, "profile")
-    return matched, parsed, ex.actor_bios(parsed)
+def bios_of(matched: DataFrame, parsed_profiles: DataFrame) -> DataFrame:
+    bios = ex.actor_bios(parsed_profiles).drop("url")
+    return matched.join(bios, "page_id").select(
+        "rank", "picture", "name", "birthday_raw", "birth_date", "birthplace")
+
+
+def missing_of(matched: DataFrame, snaps: DataFrame, parsed_profiles: DataFrame) -> DataFrame:
+    """Listed actors without a biography, with the first reason that applies."""
+    history = (snaps.where(F.col("page_kind") == "profile")
+               .select("url", "status", F.col("html").isNotNull().alias("_has_html"))
+               .groupBy("url").agg(
+                   F.max((F.col("status") == 200) & F.col("_has_html")).alias("_usable"),
+                   F.max(F.col("status") == 404).alias("_any404")))
+    have = ex.actor_bios(parsed_profiles).select("page_id", F.lit(True).alias("_bio"))
+    m = (matched.join(history, matched.profile_url == history.url, "left")
+         .join(have, "page_id", "left"))
+    reason = (F.when(F.col("url").isNull(), "never_fetched")
+              .when(~F.col("_usable") & F.coalesce(F.col("_any404"), F.lit(False)), "not_found")
+              .when(~F.col("_usable"), "failed")
+              .when(F.col("_bio").isNull(), "incomplete"))
+    return m.select("rank", "slug", "profile_url", reason.alias("reason")).where(
+        F.col("reason").isNotNull())
+
+
+def filmography_of(matched: DataFrame, parsed_profiles: DataFrame) -> DataFrame:
+    credits = ex.credit_rows_of_pages(parsed_profiles).drop("url")
+    return (matched.where(F.col("page_id").isNotNull()).select("rank", "page_id")
+            .join(credits, "page_id")
+            .select("rank", "table_kind", "row_pos", *ex.CREDIT_NAMES))
+
+
+def _crawl_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    snaps = _snapshots(spark, base_dir)
+    matched = match_pages_of(actor_list_table(spark, base_dir), snaps)
+    return matched, snaps, ex.parsed_current(snaps, "profile")
+
+
+def match_actor_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    snaps = _snapshots(spark, base_dir)
+    return match_pages_of(actor_list_table(spark, base_dir), snaps)
 
 
 def actor_bios_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    matched, _, bios = _matched_bios(spark, base_dir)
-    return matched.join(bios.drop("url"), "page_id").select(
-        "rank", "picture", "name", "birthday_raw", "birth_date", "birthplace")
+    matched, _, parsed = _crawl_inputs(spark, base_dir)
+    return bios_of(matched, parsed)
 
 
 def build_actor_bios(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -249,37 +287,32 @@ def build_actor_bios(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def missing_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Listed actors without a biography, with the first reason that applies."""
-    snaps = _snapshots(spark, base_dir).where(F.col("page_kind") == "profile")
-    history = snaps.groupBy("url").agg(
-        F.max(ex.usable(F.col("status"), F.col("html"))).alias("_usable"),
-        F.max(F.col("status") == 404).alias("_any404"))
-    matched, _, bios = _matched_bios(spark, base_dir)
-    have = bios.select("page_id", F.lit(True).alias("_bio"))
-    m = (matched.join(history, matched.profile_url == history.url, "left")
-         .join(have, "page_id", "left"))
-    reason = (F.when(F.col("url").isNull(), "never_fetched")
-              .when(~F.col("_usable") & F.coalesce(F.col("_any404"), F.lit(False)), "not_found")
-              .when(~F.col("_usable"), "failed")
-              .when(F.col("_bio").isNull(), "incomplete"))
-    return m.select("rank", "slug", "profile_url", reason.alias("reason")).where(
-        F.col("reason").isNotNull())
+    matched, snaps, parsed = _crawl_inputs(spark, base_dir)
+    return missing_of(matched, snaps, parsed)
 
 
 def filmography_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    matched = match_actor_pages(spark, base_dir).where(F.col("page_id").isNotNull())
-    credits = _page_credits(spark, base_dir).drop("url")
-    return matched.select("rank", "page_id").join(credits, "page_id").select(
-        "rank", "table_kind", "row_pos", *ex.CREDIT_NAMES)
+    matched, _, parsed = _crawl_inputs(spark, base_dir)
+    return filmography_of(matched, parsed)
 
 
 def build_filmography(spark: SparkSession, base_dir: str) -> DataFrame:
     """All film and TV credits of listed actors, plus biographies and a
-    report of actors without a usable profile, all written under one folder."""
+    report of actors without a usable profile, all written under one folder.
+
+    The actor matches and the page pass over profile pages are stored once
+    and every output is derived from the stored tables.
+    """
     out = fresh_work_path(spark, "filmography")
-    filmography_table(spark, base_dir).write.mode("overwrite").parquet(f"{out}/credits")
-    actor_bios_table(spark, base_dir).write.mode("overwrite").parquet(f"{out}/bios")
-    missing_profiles(spark, base_dir).write.mode("overwrite").parquet(f"{out}/missing")
+    snaps = _snapshots(spark, base_dir)
+    match_pages_of(actor_list_table(spark, base_dir), snaps).write.mode("overwrite").parquet(
+        f"{out}/matched")
+    ex.parsed_current(snaps, "profile").write.mode("overwrite").parquet(f"{out}/parsed_profiles")
+    matched = spark.read.parquet(f"{out}/matched")
+    parsed = spark.read.parquet(f"{out}/parsed_profiles")
+    filmography_of(matched, parsed).write.mode("overwrite").parquet(f"{out}/credits")
+    bios_of(matched, parsed).write.mode("overwrite").parquet(f"{out}/bios")
+    missing_of(matched, snaps, parsed).write.mode("overwrite").parquet(f"{out}/missing")
     stored = spark.read.parquet(f"{out}/credits")
     order = stored.withColumn("_k", F.when(F.col("table_kind") == "movie", 0).otherwise(1))
     csvio.write_csv_indexed(order, f"{out}/credits_csv", ["rank", "_k", "row_pos"],

@@ -110,3 +110,15 @@ def test_dense_index_has_no_gaps(spark):
     out = dense_index(df, ["k"], "ix", start=1)
     assert sorted(r.ix for r in out.collect()) == list(range(1, 1001))
     assert out.where(F.col("ix") != F.col("k") + 1).count() == 0
+
+
+def test_ordered_lists_split_into_slices_matches_one_slice(spark):
+    credits = ops.normalize_credits(spark.read.parquet(f"{data_dir('sf0.01')}/credit_rows.parquet"))
+    whole = ops.ordered_lists(credits, ["title"], ["cast_name", "character_name"],
+                              firsts=["year"], slice_positions=1 << 40)
+    sliced = ops.ordered_lists(credits, ["title"], ["cast_name", "character_name"],
+                               firsts=["year"], slice_positions=2)
+    assert rows_of_spark(sliced) == rows_of_spark(whole)
+    literal = ops.ordered_lists(ops.normalize_credits(spark.createDataFrame(HARBOR, SCHEMAS["credit_rows"])),
+                                ["title"], ["character_name"], slice_positions=1)
+    assert literal.first().character_name == "Ann, Twin, , Bob, Host, Guest"
