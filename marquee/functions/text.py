@@ -34,7 +34,7 @@ VOTE_FOOTER = (
 FOLD_FROM = "áàâäãåçčéèêëíìîïñóòôöõøúùûüýÿšžłÁÀÂÄÃÅÇČÉÈÊËÍÌÎÏÑÓÒÔÖÕØÚÙÛÜÝŸŠŽŁ"
 FOLD_TO = "aaaaaacceeeeiiiinoooooouuuuyyszlAAAAAACCEEEEIIIINOOOOOOUUUUYYSZL"
 # Letters that fold to two letters.
-FOLD_PAIRS = (("ß", "ss"), ("æ", "ae"), ("œ", "oe"), ("Æ", "AE"), ("Œ", "OE"))
+FOLD_PAIRS = (("ß", "ss"), ("æ", "ae"), ("œ", "oe"), ("ẞ", "SS"), ("Æ", "AE"), ("Œ", "OE"))
 
 # Literal suffix of a reviews page address.
 REVIEWS_SUFFIX = "/reviews/?ref_=tt_ql_urv"

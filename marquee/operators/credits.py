@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.text import (
     WS_CLASS, first_item, is_missing, null_token_to_empty)
@@ -159,7 +160,7 @@ def sample_rows(titles: DataFrame, n: int = 50, seed: int = 17) -> DataFrame:
 
 def non_null_counts(credits: DataFrame) -> DataFrame:
     """Per column, the values that are neither null nor a null token."""
-    text = set(CREDIT_TEXT_COLUMNS)
+    text = {f.name for f in credits.schema.fields if isinstance(f.dataType, T.StringType)}
     names = [f.name for f in credits.schema.fields]
     aggs = [F.count(F.when(~is_missing(F.col(c)) if c in text else F.col(c).isNotNull(),
                            F.lit(1))).alias(c) for c in names]

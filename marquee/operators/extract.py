@@ -19,6 +19,12 @@ CREDIT_NAMES = ("tomatometer", "audience_score", "title", "character_name",
 
 
 def usable(status: Column, html: Column) -> Column:
+    """Status 200 with a body; false (never null) otherwise."""
+    return F.coalesce(usable_filter(status, html), F.lit(False))
+
+
+def usable_filter(status: Column, html: Column) -> Column:
+    """The same test as a filter condition, in a form pushed to the scan."""
     return (status == 200) & html.isNotNull()
 
 
@@ -35,7 +41,7 @@ def current_page_ids(snapshots: DataFrame) -> DataFrame:
     a struct combines map-side, so page bodies are not shuffled here.
     """
     latest = F.max(F.struct("fetched_at", "page_id"))
-    return (snapshots.where(usable(F.col("status"), F.col("html")))
+    return (snapshots.where(usable_filter(F.col("status"), F.col("html")))
             .select("url", "fetched_at", "page_id")
             .groupBy("url").agg(latest.alias("_w"))
             .select(F.col("_w.page_id").alias("page_id")))

@@ -114,9 +114,10 @@ def non_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 NON_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
     [f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NOT NULL) AS non_null, "
      "(SELECT count(*) FROM credit_rows) AS rows FROM credit_rows"
-     for c in ("src_ord", "source_file", "row_index")]
+     for c in ("src_ord", "row_index")]
     + [f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE NOT {q.missing(c)}) AS non_null, "
-       "(SELECT count(*) FROM credit_rows) AS rows FROM credit_rows" for c in CREDIT_TEXT_COLUMNS])
+       "(SELECT count(*) FROM credit_rows) AS rows FROM credit_rows"
+       for c in ("source_file", *CREDIT_TEXT_COLUMNS)])
 
 
 def rename_columns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -237,16 +237,14 @@ def bios_of(matched: DataFrame, parsed_profiles: DataFrame) -> DataFrame:
 
 def missing_of(matched: DataFrame, snaps: DataFrame, parsed_profiles: DataFrame) -> DataFrame:
     """Listed actors without a biography, with the first reason that applies."""
-    history = (snaps.where(F.col("page_kind") == "profile")
-               .select("url", "status", F.col("html").isNotNull().alias("_has_html"))
-               .groupBy("url").agg(
-                   F.max((F.col("status") == 200) & F.col("_has_html")).alias("_usable"),
-                   F.max(F.col("status") == 404).alias("_any404")))
+    history = (snaps.select("url", ex.usable(F.col("status"), F.col("html")).alias("_ok"),
+                            F.coalesce(F.col("status") == 404, F.lit(False)).alias("_404"))
+               .groupBy("url").agg(F.max("_ok").alias("_usable"), F.max("_404").alias("_any404")))
     have = ex.actor_bios(parsed_profiles).select("page_id", F.lit(True).alias("_bio"))
     m = (matched.join(history, matched.profile_url == history.url, "left")
          .join(have, "page_id", "left"))
     reason = (F.when(F.col("url").isNull(), "never_fetched")
-              .when(~F.col("_usable") & F.coalesce(F.col("_any404"), F.lit(False)), "not_found")
+              .when(~F.col("_usable") & F.col("_any404"), "not_found")
               .when(~F.col("_usable"), "failed")
               .when(F.col("_bio").isNull(), "incomplete"))
     return m.select("rank", "slug", "profile_url", reason.alias("reason")).where(

@@ -36,7 +36,7 @@ def ingest_reviews(spark: SparkSession, base_dir: str, out_dir: str) -> DataFram
     """Stream snapshots; append the reviews of every usable reviews snapshot."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages = batch.where(F.col("page_kind") == "reviews")
-        ok = pages.where(ex.usable(F.col("status"), F.col("html")))
+        ok = pages.where(ex.usable_filter(F.col("status"), F.col("html")))
         rows = ex.reviews_of_pages(ex.parse_pages(ok)).drop("date_raw")
         write_batch(rows, f"{out_dir}/reviews", batch_id)
         rejected = pages.select("page_id", "url", _status_reason().alias("reject_reason"))
@@ -62,7 +62,7 @@ def ingest_profile_credits(spark: SparkSession, base_dir: str, out_dir: str) ->
     profile snapshot, and report the profile snapshots that yield none."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages = batch.where(F.col("page_kind") == "profile")
-        parsed = ex.parse_pages(pages.where(ex.usable(F.col("status"), F.col("html"))))
+        parsed = ex.parse_pages(pages.where(ex.usable_filter(F.col("status"), F.col("html"))))
         rows = ex.credit_rows_of_pages(parsed).select(
             "page_id", "table_kind", "row_pos", "url", *ex.CREDIT_NAMES)
         write_batch(rows, f"{out_dir}/credits", batch_id)
@@ -181,7 +181,7 @@ def merge_snapshots(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     Unusable snapshots never replace a stored one, and a late-arriving older
     fetch loses to the stored newer one; merging a batch twice is a no-op.
     """
-    fresh = batch.where(ex.usable(F.col("status"), F.col("html"))).select(*MERGED_COLUMNS)
+    fresh = batch.where(ex.usable_filter(F.col("status"), F.col("html"))).select(*MERGED_COLUMNS)
     both = fresh if current is None else current.select(*MERGED_COLUMNS).unionByName(fresh)
     w = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("page_id"))
     return (both.withColumn("_rn", F.row_number().over(w))
