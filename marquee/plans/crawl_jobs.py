@@ -109,12 +109,12 @@ def build_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     rows that found no search hit."""
     out = fresh_work_path(spark, "crawled_reviews")
     work, hits, parsed_reviews = _inputs(spark, base_dir)
-    crawl_reviews(work, hits, parsed_reviews).write.mode("overwrite").parquet(f"{out}/table")
+    crawl_reviews(work, hits, parsed_reviews).write.parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     csvio.write_csv(stored, f"{out}/csv")
     (unresolved(work, _snapshots(spark, base_dir), hits, parsed_reviews, stored)
      .where(F.col("reason").isin("no_search_page", "no_hit"))
-     .write.mode("overwrite").parquet(f"{out}/no_hit"))
+     .write.parquet(f"{out}/no_hit"))
     return stored
 
 
@@ -145,11 +145,11 @@ def label_crawled_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     snaps = _snapshots(spark, base_dir)
     crawled = crawl_reviews(cr.lead_cast(titles), ex.search_hits(ex.parsed_current(snaps, "search")),
                             ex.parsed_current(snaps, "reviews"))
-    crawled.write.mode("overwrite").parquet(f"{out}/reviews")
+    crawled.write.parquet(f"{out}/reviews")
     labelled = label_crawled(spark.read.parquet(f"{out}/reviews"),
                              read_table(spark, base_dir, "lexicon"),
                              read_table(spark, base_dir, "modifiers"))
-    labelled.write.mode("overwrite").parquet(f"{out}/labelled")
+    labelled.write.parquet(f"{out}/labelled")
     return spark.read.parquet(f"{out}/labelled").select(
         *CRAWL_KEY, "review_title", "review_text", *CRAWL_LABELS.values())
 

@@ -28,7 +28,7 @@ def write_titles(titles: DataFrame, out_dir: str) -> DataFrame:
     rather than re-running the roll-up.
     """
     table = f"{out_dir}/titles"
-    titles.write.mode("overwrite").parquet(table)
+    titles.write.parquet(table)
     stored = titles.sparkSession.read.parquet(table)
     csvio.write_csv_with_index_column(stored, f"{out_dir}/titles_csv", "id",
                                       [c for c in ops.TITLE_COLUMNS if c != "id"])
@@ -176,7 +176,7 @@ def validate_credit_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     out = fresh_work_path(spark, "validated_credits")
     flagged = ops.flag_credit_rows(_credits(spark, base_dir))
     (flagged.withColumn("quality", F.when(F.col("valid"), "clean").otherwise("quarantine"))
-     .drop("valid").write.mode("overwrite").partitionBy("quality").parquet(out))
+     .drop("valid").write.partitionBy("quality").parquet(out))
     stored = spark.read.parquet(out)
     return stored.select("src_ord", (F.col("quality") == "clean").alias("valid"), "reason")
 

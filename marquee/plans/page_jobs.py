@@ -94,7 +94,7 @@ def actor_list_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_actor_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ranked slugs; stored as a table and as CSV with a 1-based index."""
     out = fresh_work_path(spark, "actor_list")
-    actor_list_table(spark, base_dir).write.mode("overwrite").parquet(f"{out}/table")
+    actor_list_table(spark, base_dir).write.parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     csvio.write_csv_with_index_column(stored, f"{out}/csv", "rank", ["slug"])
     return stored
@@ -277,7 +277,7 @@ def actor_bios_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_actor_bios(spark: SparkSession, base_dir: str) -> DataFrame:
     """One biography per rank with a complete page; stored and written as CSV."""
     out = fresh_work_path(spark, "actor_bios")
-    actor_bios_table(spark, base_dir).write.mode("overwrite").parquet(f"{out}/table")
+    actor_bios_table(spark, base_dir).write.parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     csvio.write_csv_indexed(stored, f"{out}/csv", ["rank"],
                             ["picture", "name", "birth_date", "birthplace"], start=0)
@@ -303,14 +303,14 @@ def build_filmography(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     out = fresh_work_path(spark, "filmography")
     snaps = _snapshots(spark, base_dir)
-    match_pages_of(actor_list_table(spark, base_dir), snaps).write.mode("overwrite").parquet(
+    match_pages_of(actor_list_table(spark, base_dir), snaps).write.parquet(
         f"{out}/matched")
-    ex.parsed_current(snaps, "profile").write.mode("overwrite").parquet(f"{out}/parsed_profiles")
+    ex.parsed_current(snaps, "profile").write.parquet(f"{out}/parsed_profiles")
     matched = spark.read.parquet(f"{out}/matched")
     parsed = spark.read.parquet(f"{out}/parsed_profiles")
-    filmography_of(matched, parsed).write.mode("overwrite").parquet(f"{out}/credits")
-    bios_of(matched, parsed).write.mode("overwrite").parquet(f"{out}/bios")
-    missing_of(matched, snaps, parsed).write.mode("overwrite").parquet(f"{out}/missing")
+    filmography_of(matched, parsed).write.parquet(f"{out}/credits")
+    bios_of(matched, parsed).write.parquet(f"{out}/bios")
+    missing_of(matched, snaps, parsed).write.parquet(f"{out}/missing")
     stored = spark.read.parquet(f"{out}/credits")
     order = stored.withColumn("_k", F.when(F.col("table_kind") == "movie", 0).otherwise(1))
     csvio.write_csv_indexed(order, f"{out}/credits_csv", ["rank", "_k", "row_pos"],

@@ -31,27 +31,31 @@ def labelled_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.label_reviews(_reviews(spark, base_dir), *_lexicon(spark, base_dir))
 
 
-def write_labelled_csv(labelled: DataFrame, path: str) -> None:
+def write_labelled_csv(labelled: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headed CSV without index, under the export's column names."""
     out = labelled.select(*[F.col(c).alias(h) for c, h in zip(
         (*REVIEW_FIELDS, "vader_prediction_rtitle", "vader_prediction_rtext"),
         LABELLED_CSV_HEADER)])
-    csvio.write_csv(out, path)
+    csvio.write_csv(out, path, mode)
 
 
 def label_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean and label exported reviews; store a table and a headed CSV."""
     out = fresh_work_path(spark, "labelled_reviews")
-    labelled_reviews(spark, base_dir).write.mode("overwrite").parquet(f"{out}/table")
+    labelled_reviews(spark, base_dir).write.parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     write_labelled_csv(stored, f"{out}/csv")
     return stored
 
 
 def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled reviews written as headed CSV (overwriting) and read back as text."""
+    """Labelled reviews written as headed CSV and read back as text.
+
+    The target is a folder this call creates, so replacing it removes nothing
+    that existed before.
+    """
     path = fresh_work_path(spark, "labelled_csv")
-    write_labelled_csv(labelled_reviews(spark, base_dir), path)
+    write_labelled_csv(labelled_reviews(spark, base_dir), path, mode="overwrite")
     schema = ", ".join(f"`{h}` string" for h in LABELLED_CSV_HEADER)
     back = spark.read.schema(schema).options(header="true", quote='"', escape='"',
                                              multiLine="true").csv(path)
@@ -135,7 +139,7 @@ CAP_REVIEWS_SQL = ("SELECT src_ord, " + ", ".join(REVIEW_FIELDS) + " FROM review
 def dedup_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """First copy of each repeated review with its copy count; kept rows stored."""
     out = fresh_work_path(spark, "deduped_reviews")
-    ops.first_copies(_reviews(spark, base_dir)).write.mode("overwrite").parquet(out)
+    ops.first_copies(_reviews(spark, base_dir)).write.parquet(out)
     return spark.read.parquet(out).select("src_ord", "copies")
 
 

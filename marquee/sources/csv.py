@@ -24,9 +24,13 @@ _READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "tr
                  "mode": "FAILFAST"}
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite `path` with headed CSV, no index column."""
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write headed CSV, no index column, to `path`.
+
+    The default refuses an existing folder; pass mode="overwrite" only for a
+    folder the caller created itself.
+    """
+    df.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
 
 
 def write_csv_indexed(df: DataFrame, path: str, order: list[str], columns: list[str],

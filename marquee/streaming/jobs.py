@@ -8,6 +8,8 @@ input it has already consumed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,7 @@ from marquee.operators import reviews as rv
 from marquee.session import fresh_work_path
 from marquee.sources import csv as csvio
 from marquee.sources.tables import read_table
-from marquee.streaming.tables import (
-    VersionedTable, read_batches, run_batches, stream_table, write_batch)
+from marquee.streaming.tables import BatchTable, VersionedTable, run_batches, stream_table
 
 REVIEW_ROW_SCHEMA = ("page_id bigint, review_pos int, url string, movie_name string, "
                      "review_title string, review_text string, review_author string, "
@@ -34,18 +35,19 @@ def _status_reason():
 
 def ingest_reviews(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Stream snapshots; append the reviews of every usable reviews snapshot."""
+    reviews = BatchTable(spark, f"{out_dir}/reviews", REVIEW_ROW_SCHEMA)
+    rejected = BatchTable(spark, f"{out_dir}/rejected", REJECTED_SCHEMA)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages = batch.where(F.col("page_kind") == "reviews")
         ok = pages.where(ex.usable_filter(F.col("status"), F.col("html")))
-        rows = ex.reviews_of_pages(ex.parse_pages(ok)).drop("date_raw")
-        write_batch(rows, f"{out_dir}/reviews", batch_id)
-        rejected = pages.select("page_id", "url", _status_reason().alias("reject_reason"))
-        write_batch(rejected.where(F.col("reject_reason").isNotNull()),
-                    f"{out_dir}/rejected", batch_id)
+        reviews.write(ex.reviews_of_pages(ex.parse_pages(ok)).drop("date_raw"), batch_id)
+        bad = pages.select("page_id", "url", _status_reason().alias("reject_reason"))
+        rejected.write(bad.where(F.col("reject_reason").isNotNull()), batch_id)
 
     run_batches(stream_table(spark, base_dir, "page_snapshots"), handle,
                 f"{out_dir}/_checkpoint")
-    return read_batches(spark, f"{out_dir}/reviews", REVIEW_ROW_SCHEMA)
+    return reviews.read()
 
 
 def incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,22 +62,23 @@ CREDIT_ROW_SCHEMA = ("page_id bigint, table_kind string, row_pos int, url string
 def ingest_profile_credits(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Stream snapshots; append the film and TV credit rows of every usable
     profile snapshot, and report the profile snapshots that yield none."""
+    credits = BatchTable(spark, f"{out_dir}/credits", CREDIT_ROW_SCHEMA)
+    rejected = BatchTable(spark, f"{out_dir}/rejected", REJECTED_SCHEMA)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages = batch.where(F.col("page_kind") == "profile")
         parsed = ex.parse_pages(pages.where(ex.usable_filter(F.col("status"), F.col("html"))))
-        rows = ex.credit_rows_of_pages(parsed).select(
-            "page_id", "table_kind", "row_pos", "url", *ex.CREDIT_NAMES)
-        write_batch(rows, f"{out_dir}/credits", batch_id)
+        credits.write(ex.credit_rows_of_pages(parsed).select(
+            "page_id", "table_kind", "row_pos", "url", *ex.CREDIT_NAMES), batch_id)
         complete = ex.actor_bios(parsed).select("page_id", F.lit(True).alias("_ok"))
         reason = F.coalesce(_status_reason(), F.when(F.col("_ok").isNull(), "incomplete"))
-        rejected = pages.join(complete, "page_id", "left").select(
+        bad = pages.join(complete, "page_id", "left").select(
             "page_id", "url", reason.alias("reject_reason"))
-        write_batch(rejected.where(F.col("reject_reason").isNotNull()),
-                    f"{out_dir}/rejected", batch_id)
+        rejected.write(bad.where(F.col("reject_reason").isNotNull()), batch_id)
 
     run_batches(stream_table(spark, base_dir, "page_snapshots"), handle,
                 f"{out_dir}/_checkpoint")
-    return read_batches(spark, f"{out_dir}/credits", CREDIT_ROW_SCHEMA)
+    return credits.read()
 
 
 def stream_profile_credits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,11 +95,13 @@ def label_review_stream(spark: SparkSession, base_dir: str, out_dir: str) -> Dat
     lexicon = read_table(spark, base_dir, "lexicon")
     modifiers = read_table(spark, base_dir, "modifiers")
 
+    labelled = BatchTable(spark, f"{out_dir}/labelled", LABELLED_SCHEMA)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(rv.label_reviews(batch, lexicon, modifiers), f"{out_dir}/labelled", batch_id)
+        labelled.write(rv.label_reviews(batch, lexicon, modifiers), batch_id)
 
     run_batches(stream_table(spark, base_dir, "review_rows"), handle, f"{out_dir}/_checkpoint")
-    return read_batches(spark, f"{out_dir}/labelled", LABELLED_SCHEMA)
+    return labelled.read()
 
 
 def stream_label_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,21 +216,22 @@ def merge_credit_export(spark: SparkSession, rows: DataFrame, source_file: str,
                         store: str) -> DataFrame:
     """Merge one delivered export file and publish the rebuilt titles table.
 
-    The file's rows replace that file's partition of the received store
-    (so a repeated delivery rewrites the same rows), then the titles table is
-    rebuilt over every received file, ids included, and published as a new
-    version together with its CSV.  A file already merged is skipped.
+    The file's rows are stored in a new folder; the titles table is rebuilt
+    over that folder and the folders of every earlier published delivery, ids
+    included, and published as a new version whose log entry records the
+    folder, together with its CSV.  A delivery interrupted before publishing
+    leaves a folder no version refers to, so it is never counted.  A file
+    already merged is skipped.
     """
     titles = VersionedTable(spark, f"{store}/titles")
     if titles.has_tag(source_file):
         return titles.read()
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file").parquet(f"{store}/received"))
-    received = spark.read.parquet(f"{store}/received")
-    built = cr.build_titles(received)
-    v = titles.publish(built, source_file)
+    path = f"{store}/received/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    received = spark.read.schema(rows.schema).parquet(*titles.input_paths(), path)
+    v = titles.publish(cr.build_titles(received), source_file, input_path=path)
     stored = titles.read(v)
-    csvio.write_csv_with_index_column(stored, f"{store}/titles_csv/v={v}", "id",
+    csvio.write_csv_with_index_column(stored, f"{store}/titles_csv/v={v}-{uuid.uuid4().hex}", "id",
                                       [c for c in cr.TITLE_COLUMNS if c != "id"])
     return stored
 

@@ -4,16 +4,18 @@
 * `run_batches` drives a stream with `foreachBatch` and the availableNow
   trigger; its checkpoint records consumed offsets, so a restart resumes and
   a rerun over consumed input runs no batch.
-* `write_batch` writes a micro-batch's output into its own folder, replacing
-  it: a batch that is re-run after a failure rewrites the same rows, so every
-  batch lands exactly once.
-* `VersionedTable` keeps whole table versions and an append-only log of the
-  versions that finished writing; readers only see logged versions, so a
-  version is published whole or not at all.
+* `BatchTable` stores each micro-batch's output in a new folder and then
+  records it in an append-only commit log.  Readers see only logged folders,
+  and a batch already logged is not written again, so a batch re-run after a
+  failure lands exactly once and nothing is ever deleted or replaced.
+* `VersionedTable` keeps whole table versions the same way: a version is
+  written to a new folder and becomes visible when its log entry is appended,
+  so it is published whole or not at all.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 
 from marquee.sources.tables import SCHEMAS
 
+_LOG_SCHEMA = "version bigint, tag string, path string, input_path string"
+
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  files_per_batch: int = 1) -> DataFrame:
@@ -40,55 +44,86 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     q.awaitTermination()
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-
+def _missing_path(exc: Exception) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
-def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All batch folders of `table` (empty when no batch has run)."""
-    try:
-        return spark.read.parquet(table).drop("batch_id")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
 
-
-class VersionedTable:
-    """Whole-table versions under `root`, published through a version log."""
+class _Log:
+    """Append-only table of committed entries under `root/_log`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.log = f"{self.root}/_versions"
+        self.spark, self.path = spark, f"{root.rstrip('/')}/_log"
 
-    def _log(self) -> DataFrame | None:
+    def read(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.log)
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
         except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            if not _missing_path(exc):
                 raise
             return None
 
+    def append(self, version: int, tag: str, path: str, input_path: str | None = None) -> None:
+        entry = self.spark.createDataFrame([(version, tag, path, input_path)], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.path)
+
+    def entries(self) -> list:
+        """Committed entries in version order; one small row per commit."""
+        log = self.read()
+        return [] if log is None else log.orderBy("version").collect()
+
+
+class BatchTable:
+    """Output of a stream, one committed folder per micro-batch."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.log = _Log(spark, self.root)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        tag = str(batch_id)
+        if any(e["tag"] == tag for e in self.log.entries()):
+            return
+        path = f"{self.root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self.log.append(batch_id, tag, path)
+
+    def read(self) -> DataFrame:
+        entries = self.log.entries()
+        if not entries:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[e["path"] for e in entries])
+
+
+class VersionedTable:
+    """Whole-table versions under `root`, published through the commit log."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.log = _Log(spark, self.root)
+
     def latest_version(self) -> int | None:
-        log = self._log()
-        if log is None:
-            return None
-        row = log.agg(F.max("version").alias("v")).first()
-        return None if row is None else row["v"]
+        entries = self.log.entries()
+        return entries[-1]["version"] if entries else None
 
     def has_tag(self, tag: str) -> bool:
-        log = self._log()
-        return log is not None and log.where(F.col("tag") == tag).limit(1).count() > 0
+        return any(e["tag"] == tag for e in self.log.entries())
+
+    def input_paths(self) -> list[str]:
+        """Inputs recorded with the published versions, in publication order."""
+        return [e["input_path"] for e in self.log.entries() if e["input_path"]]
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest_version() if version is None else version
-        return None if v is None else self.spark.read.parquet(f"{self.root}/v={v}")
+        entries = self.log.entries()
+        if version is not None:
+            entries = [e for e in entries if e["version"] == version]
+        return self.spark.read.parquet(entries[-1]["path"]) if entries else None
 
-    def publish(self, df: DataFrame, tag: str) -> int:
-        """Write `df` as the next version, then log it (the commit point)."""
+    def publish(self, df: DataFrame, tag: str, input_path: str | None = None) -> int:
+        """Write `df` to a new folder, then log it as the next version."""
         latest = self.latest_version()
         v = 0 if latest is None else latest + 1
-        df.write.mode("overwrite").parquet(f"{self.root}/v={v}")
-        entry = self.spark.createDataFrame([(v, tag)], "version bigint, tag string")
-        entry.coalesce(1).write.mode("append").parquet(self.log)
+        path = f"{self.root}/v={v}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self.log.append(v, tag, path, input_path)
         return v

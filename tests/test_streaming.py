@@ -84,3 +84,23 @@ def test_credit_exports_redelivery(spark):
         want = cr.build_titles(credits.where(F.col("source_file").isin(received)))
         assert rows_of_spark(latest) == rows_of_spark(want)
     assert_same(latest, duck("sf0.1"), credit_jobs.BUILD_TITLES_SQL)
+
+
+def test_batch_table_commits_once_and_ignores_unlogged_folders(spark):
+    from marquee.streaming.tables import BatchTable, VersionedTable
+    root = folder()
+    table = BatchTable(spark, f"{root}/t", "k bigint")
+    rows = spark.range(5).select(F.col("id").alias("k"))
+    table.write(rows, 0)
+    table.write(rows, 0)
+    # A folder written by an interrupted attempt has no log entry.
+    rows.write.parquet(f"{root}/t/batch_id=1/attempt=interrupted")
+    table.write(rows.where(F.col("k") < 2), 1)
+    assert sorted(r.k for r in table.read().collect()) == [0, 0, 1, 1, 2, 3, 4]
+    versions = VersionedTable(spark, f"{root}/v")
+    assert versions.read() is None
+    versions.publish(rows, "a", input_path="x")
+    versions.publish(rows.where(F.col("k") > 3), "b")
+    assert versions.latest_version() == 1 and versions.has_tag("a")
+    assert versions.read().count() == 1 and versions.read(0).count() == 5
+    assert versions.input_paths() == ["x"]
