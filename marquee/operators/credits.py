@@ -230,3 +230,15 @@ def union_shards(credits: DataFrame) -> DataFrame:
 def lead_cast(titles: DataFrame) -> DataFrame:
     """Title and its first-listed actor: the review crawl's work list."""
     return titles.select("id", "title", first_item(F.col("cast_name")).alias("lead_cast"))
+
+
+def score_drift(credits: DataFrame) -> DataFrame:
+    """Per title with more than one (tomatometer, box_office): the counts of
+    releases, distinct scores, distinct box-office values and credit rows."""
+    n = normalize_credits(credits)
+    g = n.groupBy("title").agg(
+        F.count_distinct("tomatometer", "box_office").alias("releases"),
+        F.count_distinct("tomatometer").alias("tomatometers"),
+        F.count_distinct("box_office").alias("box_offices"),
+        F.count(F.lit(1)).alias("credits"))
+    return g.where(F.col("releases") > 1)

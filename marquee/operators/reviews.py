@@ -104,3 +104,15 @@ def label_agreement(labelled: DataFrame) -> DataFrame:
     return (labelled.groupBy(F.col("vader_prediction_rtitle").alias("title_label"),
                              F.col("vader_prediction_rtext").alias("text_label"))
             .agg(F.count(F.lit(1)).alias("reviews")))
+
+
+def review_months(reviews: DataFrame) -> DataFrame:
+    """Exported reviews per title url and calendar month of review_date.
+
+    Dates are the export's `YYYY-MM-DD` text; rows whose date does not parse
+    count under a null month, so every row is counted once.
+    """
+    month = F.date_trunc("month", F.try_to_date(F.col("review_date"), "yyyy-MM-dd")).cast("date")
+    title_url = F.substring_index("url", "/reviews/", 1)
+    return (reviews.groupBy(title_url.alias("title_url"), month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("reviews"), F.count_distinct("review_author").alias("authors")))

@@ -241,3 +241,20 @@ def csv_sink_indexed(spark: SparkSession, base_dir: str) -> DataFrame:
 CSV_SINK_INDEXED_SQL = ("SELECT row_number() OVER (ORDER BY src_ord) - 1 AS idx, "
                         + ", ".join(f"coalesce({c}, '') AS {c}" for c in CREDIT_TEXT_COLUMNS)
                         + " FROM credit_rows")
+
+
+def score_drift_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles whose critics score or box office differs between export rows.
+
+    Such titles split into several title releases in the roll-up; the report
+    lists how many releases, scores and box-office values each title has.
+    """
+    return ops.score_drift(_credits(spark, base_dir))
+
+
+SCORE_DRIFT_TITLES_SQL = f"""
+SELECT title, count(DISTINCT (tomatometer, box_office)) AS releases,
+       count(DISTINCT tomatometer) AS tomatometers, count(DISTINCT box_office) AS box_offices,
+       count(*) AS credits
+FROM ({q.NORMALIZED_CREDITS}) GROUP BY title
+HAVING count(DISTINCT (tomatometer, box_office)) > 1"""

@@ -281,3 +281,16 @@ LABEL_AGREEMENT_SQL = f"""
 SELECT vader_prediction_rtitle AS title_label, vader_prediction_rtext AS text_label,
        count(*) AS reviews
 FROM ({LABEL_REVIEWS_SQL}) GROUP BY 1, 2"""
+
+
+def review_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exported reviews per title url and month: how reviewing spreads over time."""
+    return ops.review_months(_reviews(spark, base_dir))
+
+
+REVIEW_MONTHS_SQL = """
+SELECT CASE WHEN strpos(url, '/reviews/') > 0 THEN url[:strpos(url, '/reviews/') - 1]
+            ELSE url END AS title_url,
+       CAST(date_trunc('month', try_strptime(review_date, '%Y-%m-%d')) AS DATE) AS month,
+       count(*) AS reviews, count(DISTINCT review_author) AS authors
+FROM review_rows GROUP BY 1, 2"""

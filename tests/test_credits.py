@@ -86,7 +86,8 @@ def test_sort_titles_binary_order(spark):
 SQL_JOBS = ["build_titles", "dedup_credits", "group_credits", "first_values", "sort_titles",
             "cast_by_title", "head_rows", "non_null_counts", "rename_columns", "drop_index",
             "fill_nulls", "filter_crew_roles", "actor_title_counts", "validate_credit_rows",
-            "union_shards", "lead_cast", "csv_scan", "worklist_scan", "csv_sink_indexed"]
+            "union_shards", "lead_cast", "csv_scan", "worklist_scan", "csv_sink_indexed",
+            "score_drift_titles"]
 
 
 @pytest.mark.parametrize("name", SQL_JOBS)

@@ -10,6 +10,7 @@ from marquee.operators.sentiment import score_columns
 from marquee.plans import review_jobs as jobs
 from support import assert_same, data_dir, duck
 
+# A made-up two-word lexicon with one emoticon, and made-up texts.
 CASES = [
     ("good film", 0.4588), ("GOOD film", 0.5766), ("very good film", 0.5095),
     ("good film!!", 0.5550), ("not good", -0.3570), ("good but bad", -0.4588),

@@ -11,6 +11,9 @@ from marquee.functions import text as tx
 from marquee.operators import extract as ex
 
 
+# All names, addresses and review texts below are made up for the tests.
+
+
 def one(spark, expr, value, dtype="string"):
     return spark.createDataFrame([(value,)], f"v {dtype}").select(expr(F.col("v")).alias("o")).first().o
 
