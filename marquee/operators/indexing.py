@@ -14,11 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import work_root
+
 
 def dense_index(df: DataFrame, order: Sequence[Column | str], name: str,
                 start: int = 0) -> DataFrame:
     """Add `name` = start + position of the row in `order` (must be total)."""
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    work_root(df.sparkSession)  # makes sure checkpoints have a shared folder
     ordered = (df.repartitionByRange(*cols)
                .sortWithinPartitions(*cols)
                .checkpoint(eager=True))
