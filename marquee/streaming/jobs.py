@@ -19,7 +19,8 @@ from marquee.operators import reviews as rv
 from marquee.session import fresh_work_path
 from marquee.sources import csv as csvio
 from marquee.sources.tables import read_table
-from marquee.streaming.tables import BatchTable, VersionedTable, run_batches, stream_table
+from marquee.streaming.tables import (
+    BatchTable, BucketedTable, VersionedTable, run_batches, stream_table)
 
 REVIEW_ROW_SCHEMA = ("page_id bigint, review_pos int, url string, movie_name string, "
                      "review_title string, review_text string, review_author string, "
@@ -150,27 +151,26 @@ _SUMMARY_COUNTS = ("reviews", "positive", "neutral", "negative", "title_positive
 def title_sentiment_stream(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Per-title review and sentiment counts, updated batch by batch.
 
-    A batch's counts are added to the latest version and published as a new
-    version tagged with the batch id; a re-run batch finds its tag and is not
-    added twice.
+    A batch's counts are added to the stored counts of the titles it touches
+    (bucketed by url) and published under the batch id; a re-run batch finds
+    its id in the log and is not added twice.
     """
     lexicon = read_table(spark, base_dir, "lexicon")
     modifiers = read_table(spark, base_dir, "modifiers")
-    table = VersionedTable(spark, f"{out_dir}/summary")
+    table = BucketedTable(spark, f"{out_dir}/summary", "url", SUMMARY_SCHEMA)
+
+    def add_counts(current: DataFrame | None, fresh: DataFrame) -> DataFrame:
+        if current is None:
+            return fresh
+        return (current.unionByName(fresh).groupBy("url")
+                .agg(*[F.sum(c).cast("bigint").alias(c) for c in _SUMMARY_COUNTS]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.has_tag(str(batch_id)):
-            return
         fresh = rv.title_sentiment_summary(rv.label_reviews(batch, lexicon, modifiers))
-        prev = table.read()
-        merged = fresh if prev is None else (
-            prev.unionByName(fresh).groupBy("url")
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in _SUMMARY_COUNTS]))
-        table.publish(merged, str(batch_id))
+        table.upsert(fresh, str(batch_id), add_counts)
 
     run_batches(stream_table(spark, base_dir, "review_rows"), handle, f"{out_dir}/_checkpoint")
-    latest = table.read()
-    return latest if latest is not None else spark.createDataFrame([], SUMMARY_SCHEMA)
+    return table.read()
 
 
 def stream_title_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,19 +193,22 @@ def merge_snapshots(current: DataFrame | None, batch: DataFrame) -> DataFrame:
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
+MERGED_SCHEMA = ("url string, page_id bigint, page_kind string, status int, "
+                 "fetched_at timestamp, html string")
+
+
 def merge_snapshot_stream(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    table = VersionedTable(spark, f"{out_dir}/current")
+    """Upsert streamed snapshots into the current-snapshot table, bucketed by
+    url, so each batch rewrites only the buckets of the urls it brings."""
+    table = BucketedTable(spark, f"{out_dir}/current", "url", MERGED_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_tag(str(batch_id)):
-            table.publish(merge_snapshots(table.read(), batch), str(batch_id))
+        fresh = batch.where(ex.usable_filter(F.col("status"), F.col("html"))).select(*MERGED_COLUMNS)
+        table.upsert(fresh, str(batch_id), merge_snapshots)
 
     run_batches(stream_table(spark, base_dir, "page_snapshots"), handle,
                 f"{out_dir}/_checkpoint")
-    latest = table.read()
-    return latest if latest is not None else spark.createDataFrame(
-        [], "url string, page_id bigint, page_kind string, status int, "
-            "fetched_at timestamp, html string")
+    return table.read()
 
 
 def merge_page_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@
 * `VersionedTable` keeps whole table versions the same way: a version is
   written to a new folder and becomes visible when its log entry is appended,
   so it is published whole or not at all.
+* `BucketedTable` is a keyed table stored as hash buckets; an upsert rewrites
+  only the buckets its rows fall into, through the same kind of commit log.
 """
 
 from __future__ import annotations
@@ -127,3 +129,78 @@ class VersionedTable:
         df.write.parquet(path)
         self.log.append(v, tag, path, input_path)
         return v
+
+
+_BUCKET_LOG_SCHEMA = "version bigint, tag string, bucket int, path string"
+
+
+class BucketedTable:
+    """A keyed table stored as hash buckets of its key, upserted batch by batch.
+
+    An upsert rewrites only the buckets its new rows fall into: the current
+    rows of those buckets and the new rows are combined, written to a new
+    folder, and one commit-log entry per rewritten bucket makes them current
+    together.  Untouched buckets keep their folders, so the work per batch
+    follows the batch, not the table.  Nothing is deleted or replaced.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: str,
+                 buckets: int = 64):
+        self.spark, self.root, self.key = spark, root.rstrip("/"), key
+        self.schema, self.buckets = schema, buckets
+        self.log_path = f"{self.root}/_log"
+
+    def _entries(self) -> list:
+        try:
+            log = self.spark.read.schema(_BUCKET_LOG_SCHEMA).parquet(self.log_path)
+        except Exception as exc:
+            if not _missing_path(exc):
+                raise
+            return []
+        # One small row per rewritten bucket and batch.
+        return log.orderBy("version").collect()
+
+    def _bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("_bucket", F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
+
+    def _latest_paths(self, entries: list) -> dict[int, str]:
+        latest: dict[int, str] = {}
+        for e in entries:
+            latest[e["bucket"]] = e["path"]
+        return latest
+
+    def has_tag(self, tag: str) -> bool:
+        return any(e["tag"] == tag for e in self._entries())
+
+    def read(self) -> DataFrame:
+        paths = list(self._latest_paths(self._entries()).values())
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def upsert(self, fresh: DataFrame, tag: str,
+               combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Merge `fresh` rows using `combine(current_rows_or_None, fresh)`."""
+        entries = self._entries()
+        if any(e["tag"] == tag for e in entries):
+            return
+        # The new rows are staged once, so finding the touched buckets and
+        # writing the merge do not compute them twice.
+        stage = f"{self.root}/staged/{uuid.uuid4().hex}"
+        self._bucket(fresh).write.parquet(stage)
+        fresh = self.spark.read.parquet(stage)
+        # At most `buckets` small integers.
+        touched = sorted(r["_bucket"] for r in fresh.select("_bucket").distinct().collect())
+        if not touched:
+            return
+        latest = self._latest_paths(entries)
+        old_paths = [latest[b] for b in touched if b in latest]
+        current = (self.spark.read.schema(self.schema).parquet(*old_paths)
+                   if old_paths else None)
+        merged = self._bucket(combine(current, fresh.drop("_bucket")))
+        version = (entries[-1]["version"] + 1) if entries else 0
+        path = f"{self.root}/v={version}-{uuid.uuid4().hex}"
+        merged.write.partitionBy("_bucket").parquet(path)
+        rows = [(version, tag, b, f"{path}/_bucket={b}") for b in touched]
+        self.spark.createDataFrame(rows, _BUCKET_LOG_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(self.log_path)

@@ -104,3 +104,22 @@ def test_batch_table_commits_once_and_ignores_unlogged_folders(spark):
     assert versions.latest_version() == 1 and versions.has_tag("a")
     assert versions.read().count() == 1 and versions.read(0).count() == 5
     assert versions.input_paths() == ["x"]
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
+    from marquee.streaming.tables import BucketedTable
+    table = BucketedTable(spark, f"{folder()}/b", "k", "k bigint, n bigint", buckets=4)
+
+    def add(current, fresh):
+        both = fresh if current is None else current.unionByName(fresh)
+        return both.groupBy("k").agg(F.sum("n").cast("bigint").alias("n"))
+
+    first = spark.range(20).select(F.col("id").alias("k"), F.lit(1).cast("bigint").alias("n"))
+    table.upsert(first, "0", add)
+    table.upsert(first, "0", add)
+    second = spark.createDataFrame([(3, 5), (100, 7)], "k bigint, n bigint")
+    table.upsert(second, "1", add)
+    got = {r.k: r.n for r in table.read().collect()}
+    assert got == {**{k: 1 for k in range(20)}, 3: 6, 100: 7}
+    log = spark.read.parquet(table.log_path)
+    assert log.where(F.col("version") == 1).count() <= 2
