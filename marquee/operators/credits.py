@@ -127,7 +127,11 @@ def build_titles(credits: DataFrame) -> DataFrame:
     `id` follows the release keys sorted as uncut strings (binary order);
     tomatometer and box office are cut to their first value after sorting.
     """
-    rolled = roll_up_titles(dedup_credits(normalize_credits(credits)))
+    return index_titles(roll_up_titles(dedup_credits(normalize_credits(credits))))
+
+
+def index_titles(rolled: DataFrame) -> DataFrame:
+    """Rolled-up releases (uncut keys) to titles rows: dense id, keys cut."""
     indexed = dense_index(rolled, list(RELEASE_KEY), "id")
     return indexed.select(
         "id", "title", "cast_name", first_item(F.col("tomatometer")).alias("tomatometer"),

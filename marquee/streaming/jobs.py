@@ -20,7 +20,7 @@ from marquee.session import fresh_work_path
 from marquee.sources import csv as csvio
 from marquee.sources.tables import read_table
 from marquee.streaming.tables import (
-    BatchTable, BucketedTable, VersionedTable, run_batches, stream_table)
+    BatchTable, MergeOnReadTable, VersionedTable, run_batches, stream_table)
 
 REVIEW_ROW_SCHEMA = ("page_id bigint, review_pos int, url string, movie_name string, "
                      "review_title string, review_text string, review_author string, "
@@ -148,26 +148,26 @@ SUMMARY_SCHEMA = ("url string, reviews bigint, positive bigint, neutral bigint,
 _SUMMARY_COUNTS = ("reviews", "positive", "neutral", "negative", "title_positive")
 
 
+def sum_counts(rows: DataFrame) -> DataFrame:
+    """Per url, the sums of the review and sentiment counts."""
+    return rows.groupBy("url").agg(*[F.sum(c).cast("bigint").alias(c) for c in _SUMMARY_COUNTS])
+
+
 def title_sentiment_stream(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Per-title review and sentiment counts, updated batch by batch.
 
-    A batch's counts are added to the stored counts of the titles it touches
-    (bucketed by url) and published under the batch id; a re-run batch finds
-    its id in the log and is not added twice.
+    Each batch appends its per-title counts once (by batch id); reading sums
+    them per title, with map-side partial sums, and older batches are folded
+    into a compacted base every few batches.
     """
     lexicon = read_table(spark, base_dir, "lexicon")
     modifiers = read_table(spark, base_dir, "modifiers")
-    table = BucketedTable(spark, f"{out_dir}/summary", "url", SUMMARY_SCHEMA)
-
-    def add_counts(current: DataFrame | None, fresh: DataFrame) -> DataFrame:
-        if current is None:
-            return fresh
-        return (current.unionByName(fresh).groupBy("url")
-                .agg(*[F.sum(c).cast("bigint").alias(c) for c in _SUMMARY_COUNTS]))
+    table = MergeOnReadTable(spark, f"{out_dir}/summary", SUMMARY_SCHEMA, sum_counts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = rv.title_sentiment_summary(rv.label_reviews(batch, lexicon, modifiers))
-        table.upsert(fresh, str(batch_id), add_counts)
+        if not table.has_tag(str(batch_id)):
+            table.upsert(rv.title_sentiment_summary(rv.label_reviews(batch, lexicon, modifiers)),
+                         batch_id)
 
     run_batches(stream_table(spark, base_dir, "review_rows"), handle, f"{out_dir}/_checkpoint")
     return table.read()
@@ -198,13 +198,18 @@ MERGED_SCHEMA = ("url string, page_id bigint, page_kind string, status int, "
 
 
 def merge_snapshot_stream(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Upsert streamed snapshots into the current-snapshot table, bucketed by
-    url, so each batch rewrites only the buckets of the urls it brings."""
-    table = BucketedTable(spark, f"{out_dir}/current", "url", MERGED_SCHEMA)
+    """Upsert streamed snapshots into the current-snapshot table.
+
+    Each batch appends its usable snapshots, reduced to one per url, as a
+    delta; reading keeps the latest per url over the base and the deltas, and
+    a compaction every few batches writes that as the new base.
+    """
+    table = MergeOnReadTable(spark, f"{out_dir}/current", MERGED_SCHEMA,
+                             lambda rows: merge_snapshots(None, rows))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(ex.usable_filter(F.col("status"), F.col("html"))).select(*MERGED_COLUMNS)
-        table.upsert(fresh, str(batch_id), merge_snapshots)
+        if not table.has_tag(str(batch_id)):
+            table.upsert(batch, batch_id)
 
     run_batches(stream_table(spark, base_dir, "page_snapshots"), handle,
                 f"{out_dir}/_checkpoint")
@@ -217,22 +222,36 @@ def merge_page_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_credit_export(spark: SparkSession, rows: DataFrame, source_file: str,
                         store: str) -> DataFrame:
-    """Merge one delivered export file and publish the rebuilt titles table.
-
-    The file's rows are stored in a new folder; the titles table is rebuilt
-    over that folder and the folders of every earlier published delivery, ids
-    included, and published as a new version whose log entry records the
-    folder, together with its CSV.  A delivery interrupted before publishing
-    leaves a folder no version refers to, so it is never counted.  A file
+    """Merge one delivered export file and publish the new titles table.
+
+    The file's rows are stored in a new folder.  Only the title releases the
+    file touches are rolled up again, from the rows of every delivery with
+    those release keys (so a late file with earlier export positions still
+    wins de-duplication); the other releases keep their stored rows.  The
+    release table is published as a version whose log entry records the
+    file's folder, then ids are assigned over all releases and the titles
+    table is published whole, with its CSV.  A delivery interrupted before
+    its release version is logged leaves a folder nothing refers to; a file
     already merged is skipped.
     """
+    releases = VersionedTable(spark, f"{store}/releases")
     titles = VersionedTable(spark, f"{store}/titles")
     if titles.has_tag(source_file):
         return titles.read()
-    path = f"{store}/received/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    received = spark.read.schema(rows.schema).parquet(*titles.input_paths(), path)
-    v = titles.publish(cr.build_titles(received), source_file, input_path=path)
+    if not releases.has_tag(source_file):
+        path = f"{store}/received/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        fresh = cr.normalize_credits(spark.read.schema(rows.schema).parquet(path))
+        touched = fresh.select(*cr.RELEASE_KEY).distinct()
+        received = cr.normalize_credits(
+            spark.read.schema(rows.schema).parquet(*releases.input_paths(), path))
+        affected = received.join(touched, list(cr.RELEASE_KEY), "left_semi")
+        rolled = cr.roll_up_titles(cr.dedup_credits(affected))
+        previous = releases.read()
+        if previous is not None:
+            rolled = previous.join(touched, list(cr.RELEASE_KEY), "left_anti").unionByName(rolled)
+        releases.publish(rolled, source_file, input_path=path)
+    v = titles.publish(cr.index_titles(releases.read()), source_file)
     stored = titles.read(v)
     csvio.write_csv_with_index_column(stored, f"{store}/titles_csv/v={v}-{uuid.uuid4().hex}", "id",
                                       [c for c in cr.TITLE_COLUMNS if c != "id"])

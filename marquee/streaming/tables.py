@@ -11,8 +11,8 @@
 * `VersionedTable` keeps whole table versions the same way: a version is
   written to a new folder and becomes visible when its log entry is appended,
   so it is published whole or not at all.
-* `BucketedTable` is a keyed table stored as hash buckets; an upsert rewrites
-  only the buckets its rows fall into, through the same kind of commit log.
+* `MergeOnReadTable` is a keyed table kept as a base plus appended batch
+  deltas, reduced per key when read and compacted every few batches.
 """
 
 from __future__ import annotations
@@ -56,6 +56,7 @@ class _Log:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.path = spark, f"{root.rstrip('/')}/_log"
+        self._cache: list | None = None
 
     def read(self) -> DataFrame | None:
         try:
@@ -68,11 +69,18 @@ class _Log:
     def append(self, version: int, tag: str, path: str, input_path: str | None = None) -> None:
         entry = self.spark.createDataFrame([(version, tag, path, input_path)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.path)
+        self._cache = None
 
     def entries(self) -> list:
-        """Committed entries in version order; one small row per commit."""
-        log = self.read()
-        return [] if log is None else log.orderBy("version").collect()
+        """Committed entries in version order; one small row per commit.
+
+        Read once per log object and again after each append by it; one job
+        owns a table's folder while it writes.
+        """
+        if self._cache is None:
+            log = self.read()
+            self._cache = [] if log is None else log.orderBy("version").collect()
+        return self._cache
 
 
 class BatchTable:
@@ -131,76 +139,56 @@ class VersionedTable:
         return v
 
 
-_BUCKET_LOG_SCHEMA = "version bigint, tag string, bucket int, path string"
-
-
-class BucketedTable:
-    """A keyed table stored as hash buckets of its key, upserted batch by batch.
+class MergeOnReadTable:
+    """A keyed table kept as a compacted base plus appended batch deltas.
 
-    An upsert rewrites only the buckets its new rows fall into: the current
-    rows of those buckets and the new rows are combined, written to a new
-    folder, and one commit-log entry per rewritten bucket makes them current
-    together.  Untouched buckets keep their folders, so the work per batch
-    follows the batch, not the table.  Nothing is deleted or replaced.
+    `reduce` turns any union of rows into one row per key (latest snapshot,
+    summed counts, ...).  An upsert appends the batch's reduced rows as a
+    delta (exactly once per batch id), so its cost follows the batch, not the
+    table.  `read` reduces the base with the deltas written after it.  Every
+    `compact_every` deltas, the current content is written as a new base
+    version whose log entry records the last batch it includes.  Nothing is
+    deleted or replaced.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: str,
-                 buckets: int = 64):
-        self.spark, self.root, self.key = spark, root.rstrip("/"), key
-        self.schema, self.buckets = schema, buckets
-        self.log_path = f"{self.root}/_log"
+    def __init__(self, spark: SparkSession, root: str, schema: str,
+                 reduce: Callable[[DataFrame], DataFrame], compact_every: int = 8):
+        root = root.rstrip("/")
+        self.spark, self.schema, self.reduce = spark, schema, reduce
+        self.compact_every = compact_every
+        self.deltas = BatchTable(spark, f"{root}/deltas", schema)
+        self.base = VersionedTable(spark, f"{root}/base")
 
-    def _entries(self) -> list:
-        try:
-            log = self.spark.read.schema(_BUCKET_LOG_SCHEMA).parquet(self.log_path)
-        except Exception as exc:
-            if not _missing_path(exc):
-                raise
-            return []
-        # One small row per rewritten bucket and batch.
-        return log.orderBy("version").collect()
-
-    def _bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("_bucket", F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
+    def _base_upto(self) -> int:
+        entries = self.base.log.entries()
+        return int(entries[-1]["input_path"]) if entries else -1
 
-    def _latest_paths(self, entries: list) -> dict[int, str]:
-        latest: dict[int, str] = {}
-        for e in entries:
-            latest[e["bucket"]] = e["path"]
-        return latest
+    def _pending(self) -> list:
+        upto = self._base_upto()
+        return [e for e in self.deltas.log.entries() if e["version"] > upto]
 
     def has_tag(self, tag: str) -> bool:
-        return any(e["tag"] == tag for e in self._entries())
+        return any(e["tag"] == tag for e in self.deltas.log.entries())
 
     def read(self) -> DataFrame:
-        paths = list(self._latest_paths(self._entries()).values())
-        if not paths:
+        parts = [self.spark.read.schema(self.schema).parquet(e["path"]) for e in self._pending()]
+        base = self.base.read()
+        if base is not None:
+            parts.insert(0, base)
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def upsert(self, fresh: DataFrame, tag: str,
-               combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-        """Merge `fresh` rows using `combine(current_rows_or_None, fresh)`."""
-        entries = self._entries()
-        if any(e["tag"] == tag for e in entries):
-            return
-        # The new rows are staged once, so finding the touched buckets and
-        # writing the merge do not compute them twice.
-        stage = f"{self.root}/staged/{uuid.uuid4().hex}"
-        self._bucket(fresh).write.parquet(stage)
-        fresh = self.spark.read.parquet(stage)
-        # At most `buckets` small integers.
-        touched = sorted(r["_bucket"] for r in fresh.select("_bucket").distinct().collect())
-        if not touched:
-            return
-        latest = self._latest_paths(entries)
-        old_paths = [latest[b] for b in touched if b in latest]
-        current = (self.spark.read.schema(self.schema).parquet(*old_paths)
-                   if old_paths else None)
-        merged = self._bucket(combine(current, fresh.drop("_bucket")))
-        version = (entries[-1]["version"] + 1) if entries else 0
-        path = f"{self.root}/v={version}-{uuid.uuid4().hex}"
-        merged.write.partitionBy("_bucket").parquet(path)
-        rows = [(version, tag, b, f"{path}/_bucket={b}") for b in touched]
-        self.spark.createDataFrame(rows, _BUCKET_LOG_SCHEMA).coalesce(1).write.mode(
-            "append").parquet(self.log_path)
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        return self.reduce(union) if len(parts) > 1 else union
+
+    def upsert(self, fresh: DataFrame, batch_id: int) -> None:
+        self.deltas.write(self.reduce(fresh), batch_id)
+        if len(self._pending()) >= self.compact_every:
+            self.compact()
+
+    def compact(self) -> None:
+        pending = self._pending()
+        if pending:
+            last = max(e["version"] for e in pending)
+            self.base.publish(self.read(), f"upto={last}", input_path=str(last))

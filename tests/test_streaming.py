@@ -106,20 +106,20 @@ def test_batch_table_commits_once_and_ignores_unlogged_folders(spark):
     assert versions.input_paths() == ["x"]
 
 
-def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
-    from marquee.streaming.tables import BucketedTable
-    table = BucketedTable(spark, f"{folder()}/b", "k", "k bigint, n bigint", buckets=4)
+def test_merge_on_read_table_compacts_and_skips_repeats(spark):
+    from marquee.streaming.tables import MergeOnReadTable
 
-    def add(current, fresh):
-        both = fresh if current is None else current.unionByName(fresh)
-        return both.groupBy("k").agg(F.sum("n").cast("bigint").alias("n"))
+    def add(rows):
+        return rows.groupBy("k").agg(F.sum("n").cast("bigint").alias("n"))
 
+    table = MergeOnReadTable(spark, f"{folder()}/m", "k bigint, n bigint", add, compact_every=2)
     first = spark.range(20).select(F.col("id").alias("k"), F.lit(1).cast("bigint").alias("n"))
-    table.upsert(first, "0", add)
-    table.upsert(first, "0", add)
-    second = spark.createDataFrame([(3, 5), (100, 7)], "k bigint, n bigint")
-    table.upsert(second, "1", add)
+    table.upsert(first, 0)
+    if not table.has_tag("0"):
+        table.upsert(first, 0)
+    table.upsert(spark.createDataFrame([(3, 5), (100, 7)], "k bigint, n bigint"), 1)
+    assert table.base.latest_version() == 0
+    table.upsert(spark.createDataFrame([(3, 1)], "k bigint, n bigint"), 2)
     got = {r.k: r.n for r in table.read().collect()}
-    assert got == {**{k: 1 for k in range(20)}, 3: 6, 100: 7}
-    log = spark.read.parquet(table.log_path)
-    assert log.where(F.col("version") == 1).count() <= 2
+    assert got == {**{k: 1 for k in range(20)}, 3: 7, 100: 7}
+    assert len(table._pending()) == 1
