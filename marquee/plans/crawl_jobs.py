@@ -98,8 +98,18 @@ def unresolved(work: DataFrame, snaps: DataFrame, hits: DataFrame,
                                                    reason.alias("reason"))
 
 
-def unresolved_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+def _stored_inputs(spark: SparkSession, base_dir: str, out: str):
+    """The crawl inputs with the page pass output stored once under `out`,
+    for jobs that use the parsed pages more than once."""
     work, hits, parsed_reviews = _inputs(spark, base_dir)
+    hits.write.parquet(f"{out}/search_hits")
+    parsed_reviews.write.parquet(f"{out}/parsed_reviews")
+    return work, spark.read.parquet(f"{out}/search_hits"), spark.read.parquet(f"{out}/parsed_reviews")
+
+
+def unresolved_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = fresh_work_path(spark, "unresolved")
+    work, hits, parsed_reviews = _stored_inputs(spark, base_dir, out)
     crawled = crawl_reviews(work, hits, parsed_reviews)
     return unresolved(work, _snapshots(spark, base_dir), hits, parsed_reviews, crawled)
 
@@ -108,7 +118,7 @@ def build_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Crawled reviews per work row; written as CSV, with a report of work
     rows that found no search hit."""
     out = fresh_work_path(spark, "crawled_reviews")
-    work, hits, parsed_reviews = _inputs(spark, base_dir)
+    work, hits, parsed_reviews = _stored_inputs(spark, base_dir, out)
     crawl_reviews(work, hits, parsed_reviews).write.parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     csvio.write_csv(stored, f"{out}/csv")
