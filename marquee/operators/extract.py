@@ -146,18 +146,22 @@ def pad_cells(cells: Column) -> Column:
     return F.when(F.size(cells) == 5, F.array_insert(cells, 5, F.lit("-"))).otherwise(cells)
 
 
-def compact_cells(padded: Column, actor: Column) -> Column:
-    return F.array_append(F.filter(padded, lambda x: x != ""), actor)
+def compact_cells(padded: Column, actor: Column, keep_empty_cells: bool = False) -> Column:
+    """Append the actor's name after dropping empty cells, which shifts later
+    values left; `keep_empty_cells` keeps them so columns stay aligned."""
+    kept = padded if keep_empty_cells else F.filter(padded, lambda x: x != "")
+    return F.array_append(kept, actor)
 
 
 def name_positional(values: Column) -> list[Column]:
     return [F.get(values, i).alias(n) for i, n in enumerate(CREDIT_NAMES)]
 
 
-def credit_rows_of_pages(parsed: DataFrame, independent_tables: bool = False) -> DataFrame:
+def credit_rows_of_pages(parsed: DataFrame, independent_tables: bool = False,
+                         keep_empty_cells: bool = False) -> DataFrame:
     """Named credit rows (page_id, url, table_kind, row_pos, seven columns)."""
     rows = table_rows(parsed, independent_tables)
-    values = compact_cells(pad_cells(F.col("cells")), F.col("actor"))
+    values = compact_cells(pad_cells(F.col("cells")), F.col("actor"), keep_empty_cells)
     v = rows.select("page_id", "url", "table_kind", "row_pos", values.alias("_v"))
     return v.where(F.size("_v") <= 7).select("page_id", "url", "table_kind", "row_pos",
                                              *name_positional(F.col("_v")))

@@ -82,6 +82,9 @@ def test_clean_pad_compact(spark):
         ["9%", "x", "Al"]]
     named = out.select(*ex.name_positional(F.col("v"))).collect()
     assert named[1].year == "Al" and named[1].cast_name is None
+    aligned = cleaned.select(ex.compact_cells(ex.pad_cells(F.col("c")), F.lit("Al"),
+                                              keep_empty_cells=True).alias("v")).collect()
+    assert aligned[1].v == ["90%", "80%", "Film", "", "$1M", "2001", "Al"]
 
 
 @pytest.mark.parametrize("raw,out", [
