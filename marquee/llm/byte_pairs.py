@@ -210,25 +210,29 @@ class Utf8Stream:
         return held.decode("utf-8", "replace")
 
 
-def _with(docs: DataFrame, source: str, name: str, kind: T.DataType, arrow: pa.DataType, use) -> DataFrame:
-    """`docs` with a column computed from `source` value by value in Arrow batches."""
+def _with(docs: DataFrame, source: str, name: str, kind: T.DataType, arrow: pa.DataType, use,
+          keep: bool = True) -> DataFrame:
+    """`docs` with a column computed from `source` value by value in Arrow batches; keep = False drops `source`."""
     docs = docs.drop(name)
     at = docs.columns.index(source)
+    kept = [k for k in range(len(docs.columns)) if keep or k != at]
+    fields = [*[docs.schema.fields[k] for k in kept], T.StructField(name, kind)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             new = pa.array((use(x.as_py()) for x in batch.column(at)), arrow)
-            yield pa.RecordBatch.from_arrays([*batch.columns, new], names=[*batch.schema.names, name])
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(name, kind)]))
+            yield pa.RecordBatch.from_arrays([*[batch.column(k) for k in kept], new], names=[f.name for f in fields])
+    return docs.mapInArrow(run, T.StructType(fields))
 
 
-def encode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add `token_ids`: the text's ids, packed as little-endian unsigned 32-bit integers.
 
     `ranks` is the content of a rank file. No special tokens are recognised. A
     null text counts as empty and has no ids. A column named token_ids is replaced.
     """
-    return _with(docs, text, "token_ids", T.BinaryType(), pa.binary(), lambda x: transducer(ranks).encode(x or ""))
+    return _with(docs, text, "token_ids", T.BinaryType(), pa.binary(), lambda x: transducer(ranks).encode(x or ""),
+                 keep_text)
 
 
 def decode(docs: DataFrame, ranks: bytes, ids: str = "token_ids") -> DataFrame:
