@@ -183,7 +183,12 @@ class Pieces(dict):
 
 
 SPLITTER = regex.compile(SPLIT)
-transducer = lru_cache(maxsize=1)(Transducer)
+
+
+@lru_cache(maxsize=1)
+def transducer(ranks: bytes) -> Transducer:
+    """The worker's own transducer, kept between tasks."""
+    return Transducer(ranks)
 
 
 class Utf8Stream:
