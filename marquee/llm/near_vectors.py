@@ -35,7 +35,7 @@ def hadamard(x: np.ndarray) -> np.ndarray:
 def buckets(vectors: np.ndarray, tables: int = TABLES, probes: int = PROBES) -> np.ndarray:
     """Bucket numbers (rows, tables, 1 + probes): the vector's own first, then the likeliest others."""
     n, width = vectors.shape
-    size = 1 << max(1, (width - 1).bit_length())
+    size = 1 << max(2, (width - 1).bit_length())
     padded = np.zeros((n, size), np.float32)
     padded[:, :width] = vectors
     out = np.zeros((n, tables, 1 + probes), np.int64)
