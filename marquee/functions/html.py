@@ -89,6 +89,13 @@ class _TreeBuilder(HTMLParser):
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
 
+    def parse_marked_section(self, i, report=1):
+        """An unknown `<![` section is a comment, as in browsers."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def _open_index(self, tag: str, stop: tuple[str, ...] = ()) -> int:
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
@@ -198,15 +205,12 @@ def reviews_fields(root: Node) -> dict:
     main = _first(n for n in els if n.attrs.get("id") == "main")
     loaded = (sum(1 for n in main.elements() if n.has_class_token("review-container"))
               if main is not None else 0)
-    parent = _first(n for n in els if n.tag == "div" and n.class_is("parent"))
-    movie = None
-    if parent is not None:
-        a = _first(a for h3 in parent.child_elements("h3") for a in h3.child_elements("a"))
-        movie = a.rendered() if a is not None else None
+    link = _first(a for n in els if n.tag == "div" and n.class_is("parent")
+                  for h3 in n.child_elements("h3") for a in h3.child_elements("a"))
     return {
         "advertised_text": span.text() if span is not None else None,
         "loaded": loaded,
-        "movie_name": movie,
+        "movie_name": link.rendered() if link is not None else None,
         "r_titles": [n.rendered() for n in els if n.tag == "a" and n.class_is("title")],
         "r_contents": [n.rendered() for n in els if n.tag == "div" and n.class_is("content")],
         "r_authors": [a.rendered() for n in els if n.tag == "span" and n.class_is("display-name-link")

@@ -84,15 +84,18 @@ def listing_range(parsed: DataFrame) -> DataFrame:
                     tx.listing_range_end(F.col("range_text")).alias("range_end"))
 
 
-def cap_actors(names: DataFrame, ranges: DataFrame, limit: int = 250_000) -> DataFrame:
-    kept = ranges.where(F.col("range_end").isNotNull() & (F.col("range_end") <= limit))
-    return names.join(kept.select("page_id", "range_end"), "page_id").select(
-        "page_id", "link_pos", "name", "range_end")
+def cap_actors(parsed: DataFrame, limit: int = 250_000) -> DataFrame:
+    """Names of the listing pages whose range ends within `limit`, in one pass over the pages."""
+    end = tx.listing_range_end(F.col("range_text"))
+    kept = parsed.where((F.col("page_kind") == "listing") & (end <= limit))
+    return kept.select("page_id", end.alias("range_end"), F.posexplode("names").alias("_pos", "_name")).select(
+        "page_id", (F.col("_pos") + 1).cast("int").alias("link_pos"),
+        tx.ustrip(F.col("_name")).alias("name"), "range_end")
 
 
 def actor_list(parsed: DataFrame, limit: int = 250_000) -> DataFrame:
     """Ranked actor names and slugs from the kept listing pages."""
-    capped = cap_actors(actor_names(parsed), listing_range(parsed), limit)
+    capped = cap_actors(parsed, limit)
     ranked = dense_index(capped, ["range_end", "link_pos", "page_id"], "rank", start=1)
     return ranked.select("rank", "name", tx.actor_slug(F.col("name")).alias("slug"))
 
@@ -205,13 +208,14 @@ def review_field_counts(parsed: DataFrame) -> DataFrame:
                     .alias("aligned"))
 
 
-def reviews_of_pages(parsed: DataFrame) -> DataFrame:
+def reviews_of_pages(parsed: DataFrame, *also: str) -> DataFrame:
     """Review rows: the four page-wide lists paired by position, cut to the
-    shortest (a missing author shifts later ones)."""
+    shortest (a missing author shifts later ones). `also` names further page
+    columns to keep."""
     p = parsed.where(F.col("page_kind") == "reviews")
     n = F.least(*[F.size(c) for c in ("r_titles", "r_contents", "r_authors", "r_dates")])
     zipped = F.slice(F.arrays_zip("r_titles", "r_contents", "r_authors", "r_dates"), 1, n)
-    z = p.select("page_id", "url", "movie_name",
+    z = p.select("page_id", "url", "movie_name", *also,
                  F.posexplode(F.when(n > 0, zipped)).alias("_pos", "_r"))
     return z.select(
         "page_id", (F.col("_pos") + 1).cast("int").alias("review_pos"),
@@ -220,7 +224,7 @@ def reviews_of_pages(parsed: DataFrame) -> DataFrame:
         tx.flatten_newlines(F.col("_r.r_contents")).alias("review_text"),
         F.col("_r.r_authors").alias("review_author"),
         tx.review_date(F.col("_r.r_dates")).alias("review_date"),
-        F.col("_r.r_dates").alias("date_raw"))
+        F.col("_r.r_dates").alias("date_raw"), *also)
 
 
 # --- page outcomes -------------------------------------------------------------

@@ -42,11 +42,9 @@ def resolve(work: DataFrame, hits: DataFrame) -> DataFrame:
 
 def reviews_by_title_id(parsed_reviews: DataFrame) -> DataFrame:
     """Extracted review rows keyed by every title id their page URL names."""
-    rows = ex.reviews_of_pages(parsed_reviews).where(F.col("review_pos") <= REVIEW_CAP)
-    urls = parsed_reviews.select(
-        "page_id", F.explode(F.array_distinct(F.regexp_extract_all(
-            "url", F.lit(_TITLE_IN_URL), 1))).alias("title_id"))
-    return urls.join(rows, "page_id")
+    titled = parsed_reviews.withColumn("title_id", F.explode(F.array_distinct(F.regexp_extract_all(
+        "url", F.lit(_TITLE_IN_URL), 1))))
+    return ex.reviews_of_pages(titled, "title_id").where(F.col("review_pos") <= REVIEW_CAP)
 
 
 def crawl_reviews(work: DataFrame, hits: DataFrame, parsed_reviews: DataFrame) -> DataFrame:
@@ -88,7 +86,9 @@ def unresolved(work: DataFrame, snaps: DataFrame, hits: DataFrame,
     done = crawled.select(F.col("work_id").alias("id")).distinct().withColumn("_done", F.lit(True))
     w = (work.join(pages, ["title", "lead_cast"], "left")
          .join(resolved, "id", "left")
-         .join(review_ids, "title_id", "left")
+         # Most rows have no title id; a key of their own keeps them out of one null partition.
+         .withColumn("_key", F.coalesce("title_id", F.concat(F.lit("#"), "id")))
+         .join(review_ids.withColumnRenamed("title_id", "_key"), "_key", "left")
          .join(done, "id", "left"))
     reason = (F.when(F.col("_page").isNull(), "no_search_page")
               .when(F.col("title_id").isNull(), "no_hit")
@@ -142,8 +142,13 @@ def label_crawled(crawled: DataFrame, lexicon: DataFrame, modifiers: DataFrame)
 
 def labelled_crawl(spark: SparkSession, base_dir: str,
                    titles: DataFrame | None = None) -> DataFrame:
-    """Labelled crawled reviews; pass `titles` to reuse an existing titles table."""
-    return label_crawled(crawl_reviews(*_inputs(spark, base_dir, titles)),
+    """Labelled crawled reviews; pass `titles` to reuse an existing titles table.
+
+    The reviews are stored first, since scoring reads them more than once.
+    """
+    out = fresh_work_path(spark, "crawled-reviews")
+    crawl_reviews(*_inputs(spark, base_dir, titles)).write.parquet(out)
+    return label_crawled(spark.read.parquet(out),
                          read_table(spark, base_dir, "lexicon"),
                          read_table(spark, base_dir, "modifiers"))
 

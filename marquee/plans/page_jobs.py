@@ -84,7 +84,7 @@ def extract_listing_range(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cap_actors(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = _parsed(spark, base_dir, "listing")
-    return ex.cap_actors(ex.actor_names(parsed), ex.listing_range(parsed))
+    return ex.cap_actors(parsed)
 
 
 def actor_list_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,8 +241,10 @@ def missing_of(matched: DataFrame, snaps: DataFrame, parsed_profiles: DataFrame)
                             F.coalesce(F.col("status") == 404, F.lit(False)).alias("_404"))
                .groupBy("url").agg(F.max("_ok").alias("_usable"), F.max("_404").alias("_any404")))
     have = ex.actor_bios(parsed_profiles).select("page_id", F.lit(True).alias("_bio"))
+    # Most actors have no page; a key of their own keeps them out of one null partition.
     m = (matched.join(history, matched.profile_url == history.url, "left")
-         .join(have, "page_id", "left"))
+         .withColumn("_key", F.coalesce("page_id", -F.col("rank")))
+         .join(have.withColumnRenamed("page_id", "_key"), "_key", "left"))
     reason = (F.when(F.col("url").isNull(), "never_fetched")
               .when(~F.col("_usable") & F.col("_any404"), "not_found")
               .when(~F.col("_usable"), "failed")

@@ -29,11 +29,14 @@ _LOG_SCHEMA = "version bigint, tag string, path string, input_path string"
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  files_per_batch: int = 1) -> DataFrame:
-    """One input table of `base_dir` read as a stream with its declared schema."""
+    """One input table of `base_dir` read as a stream with its declared schema.
+
+    The table may be one file or a folder of part files; the pattern in its
+    name lets one source read either, which a plain path to a file does not.
+    """
     return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(base_dir))
+            .parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]"))
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],

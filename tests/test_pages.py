@@ -154,11 +154,26 @@ def test_current_pages_and_rejects(pages):
     assert rejected == {7: "failed", 8: "superseded", 9: "not_found", 10: "empty", 4: "incomplete"}
 
 
-def test_parse_error_is_reported():
-    row = page_pass.page_fields({"page_id": 1}, "listing", "<div class='desc'><span>1-2 of 2</span>")
+def test_unknown_marked_section_is_a_comment():
+    row = page_pass.page_fields({"page_id": 1}, "listing",
+                                "<![foo[x]]><div class='desc'><span>1-2 of 2</span></div>")
     assert row["range_text"] == "1-2 of 2" and "parse_error" not in row
 
 
+def test_parse_error_is_reported(monkeypatch):
+    def broken(html):
+        raise ValueError("broken page")
+    monkeypatch.setattr(page_pass, "parse", broken)
+    assert page_pass.page_fields({"page_id": 1}, "listing", "<p>")["parse_error"] == "ValueError: broken page"
+
+
+def test_film_name_is_searched_in_every_parent():
+    row = page_pass.page_fields({"page_id": 1}, "reviews",
+                                "<div class='parent'><p>no link</p></div>"
+                                "<div class='parent'><h3><a href='/t'>Night Bus</a></h3></div>")
+    assert row["movie_name"] == "Night Bus"
+
+
 def test_round_trip_rendered_pages(spark):
     """Render review pages from rows with Spark, extract them, get the rows back."""
     rows = spark.createDataFrame(

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import credits as cr
@@ -123,3 +124,21 @@ def test_merge_on_read_table_compacts_and_skips_repeats(spark):
     got = {r.k: r.n for r in table.read().collect()}
     assert got == {**{k: 1 for k in range(20)}, 3: 7, 100: 7}
     assert len(table._pending()) == 1
+
+
+@pytest.mark.parametrize("table, job", [
+    ("page_snapshots", jobs.ingest_reviews), ("page_snapshots", jobs.ingest_profile_credits),
+    ("page_snapshots", jobs.count_fetches_daily), ("review_rows", jobs.title_sentiment_stream)])
+def test_streams_read_folders_of_files_and_resume(spark, table, job):
+    """A table of part files that grows between two runs gives what one file gives."""
+    whole, parts = data_dir("sf0.001"), folder()
+    for name in ("lexicon", "modifiers"):
+        read_table(spark, whole, name).write.parquet(f"{parts}/{name}.parquet")
+    rows, key = read_table(spark, whole, table), "page_id" if table == "page_snapshots" else "src_ord"
+    out = folder()
+    for turn in range(2):
+        (rows.where(F.pmod(F.xxhash64(key), F.lit(2)) == turn).repartition(3)
+         .write.mode("append").parquet(f"{parts}/{table}.parquet"))
+        job(spark, parts, out)
+    got = rows_of_spark(job(spark, parts, out))
+    assert got == rows_of_spark(job(spark, whole, folder())) and got
