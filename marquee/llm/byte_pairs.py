@@ -3,8 +3,9 @@
 Merging pairs by rank gives one token sequence for every byte string. Each
 neighbouring pair in it would be left unmerged on its own, and any sequence
 with that property is the result. So the last token of every prefix follows
-from the last tokens of shorter prefixes, byte by byte, and tokens can be
-emitted once no longer token can reach back over them.
+from the last tokens of shorter prefixes, byte by byte. A state of the
+transducer holds what later tokens can still reach back to; tokens are emitted
+once all that can follow agrees on them.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from pyspark.sql import types as T
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # The automaton and the table of encoded pieces start anew beyond these sizes.
-MOST_STATES, MOST_PIECES = 200_000, 400_000
-# Tokens are emitted once this many bytes are held; then the states are shared.
-LOOKAHEAD = 24
+MOST_STATES, MOST_PIECES = 200_000, 250_000
+# Tokens that have become certain are emitted after every so many bytes.
+LOOKAHEAD = 1024
 NEVER = 1 << 40
 
 
@@ -34,28 +35,39 @@ def read_ranks(spark: SparkSession, path: str) -> bytes:
     return spark.read.format("binaryFile").load(path).first()["content"]
 
 
-class State:
-    """Bytes not yet emitted; ends holds the token emitted last and, for every
-    prefix of the held bytes, the last token of that prefix."""
+def read_tokens(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of each token by its rank."""
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, filter(None, rank_file.splitlines()))}
 
-    __slots__ = ("held", "ends", "moves")
 
-    def __init__(self, held: bytes, ends: tuple[bytes, ...]) -> None:
-        self.held, self.ends = held, ends
-        self.moves: dict[int, tuple[State, list[bytes]]] = {}
+class State(dict):
+    """The ends of the text that begin a longer token, longest first, each with the token before it.
+
+    Maps the next byte to the state after it and the last token of the text up
+    to there; a byte that is new to the state is worked out when it is met.
+    """
+
+    __slots__ = ("coder", "live")
+
+    def __init__(self, coder: Transducer, live: tuple[tuple[bytes, bytes], ...]) -> None:
+        self.coder, self.live = coder, live
+
+    def __missing__(self, byte: int) -> tuple[State, bytes]:
+        step = self[byte] = self.coder.move(self.live, byte)
+        return step
 
 
 class Transducer:
     def __init__(self, rank_file: bytes) -> None:
-        rows = (line.split() for line in rank_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
+        self.ranks = {token: rank for rank, token in read_tokens(rank_file).items()}
         self.open = {t[:n] for t in self.ranks for n in range(1, len(t))}
-        self.longest = max(map(len, self.ranks))
-        self.packed = {t: r.to_bytes(4, "little") for t, r in self.ranks.items()}
-        self.tokens = {r: t for t, r in self.ranks.items()}
         self.grown: tuple[dict, dict] = ({}, {})
-        self.start, self.states, self.made = State(b"", (b"",)), {}, 0
         self.pieces = Pieces(self)
+        self.restart()
+
+    def restart(self) -> None:
+        self.start = State(self, ((b"", b""),))
+        self.states = {self.start.live: self.start}
 
     def halves(self, token: bytes) -> tuple[bytes, bytes]:
         """The two parts whose merge makes the token."""
@@ -99,51 +111,34 @@ class Transducer:
             else:
                 j += 1
 
-    def move(self, state: State, byte: int) -> tuple[State, list[bytes]]:
-        """The state after one more byte, and the tokens that are now certain."""
-        held, ends, ranks = state.held + bytes((byte,)), state.ends, self.ranks
-        n = len(held)
-        for at in range(n - self.longest if n > self.longest else 0, n):
-            token = held[at:]
-            if token in ranks and self.unmerged(ends[at], token):
-                break
-        ends = (*ends, token)
-        if n < LOOKAHEAD:
-            self.made += 1
-            step = State(held, ends), []
-        else:
-            sure = self.certain(held, ends)
-            key = ends[sure], held[sure:]
-            if key not in self.states:
-                self.made += 1
-                self.states[key] = State(held[sure:], ends[sure:])
-            step = self.states[key], path(ends, sure)
-        state.moves[byte] = step
-        return step
-
-    def certain(self, held: bytes, ends: tuple[bytes, ...]) -> int:
-        """The last place at which a token ends whatever bytes follow."""
-        n = len(held)
-        # A later token can start wherever the held bytes begin a token, or after them.
-        live = [k for k in range(max(0, n - self.longest), n) if held[k:] in self.open] + [n]
-        while len(live) > 1:
-            far = live.pop()
-            far -= len(ends[far])
-            if far not in live:
-                insort(live, far)
-        return live[0]
+    def move(self, live: tuple[tuple[bytes, bytes], ...], byte: int) -> tuple[State, bytes]:
+        """The state after one more byte, and the last token of the text so far."""
+        longer, last, new = [], b"", bytes((byte,))
+        for begun, before in live:
+            grown = begun + new
+            if not last and grown in self.ranks and self.unmerged(before, grown):
+                last = grown
+            if grown in self.open:
+                longer.append((grown, before))
+        key = (*longer, (b"", last))
+        if key not in self.states:
+            self.states[key] = State(self, key)
+        return self.states[key], last
 
     def tokens_of(self, text: bytes) -> list[bytes]:
         """The tokens of one piece."""
-        if self.made > MOST_STATES:
-            self.start, self.states, self.made = State(b"", (b"",)), {}, 0
-        state, found = self.start, []
-        for byte in text:
-            step = state.moves.get(byte) or self.move(state, byte)
-            state = step[0]
-            if step[1]:
-                found += step[1]
-        return found + path(state.ends, len(state.held))
+        if len(self.states) > MOST_STATES:
+            self.restart()
+        state, found, ends = self.start, [], []
+        for at in range(0, len(text), LOOKAHEAD):
+            if at:
+                sure = certain(ends, state)
+                found += path(ends, sure)
+                del ends[:sure]
+            for byte in text[at:at + LOOKAHEAD]:
+                state, last = state[byte]
+                ends.append(last)
+        return found + path(ends, len(ends))
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
@@ -151,20 +146,23 @@ class Transducer:
             self.pieces.clear()
         return b"".join(map(self.pieces.__getitem__, SPLITTER.findall(text)))
 
-    def decode(self, ids: bytes, step: int = 1 << 16) -> str:
-        """The text of packed ids, decoded as a stream of blocks of tokens."""
-        stream = Utf8Stream()
-        numbers = memoryview(ids).cast("I")
-        parts = [stream.feed(b"".join(map(self.tokens.__getitem__, numbers[i:i + step])))
-                 for i in range(0, len(numbers), step)]
-        return "".join(parts) + stream.close()
 
+def certain(ends: list[bytes], state: State) -> int:
+    """The last place at which a token ends whatever bytes follow."""
+    live = [len(ends) - len(begun) for begun, _ in state.live]
+    while len(live) > 1:
+        far = live.pop()
+        far -= len(ends[far - 1])
+        if far not in live:
+            insort(live, far)
+    return live[0]
 
-def path(ends: tuple[bytes, ...], at: int) -> list[bytes]:
-    """The tokens of the first `at` held bytes."""
+
+def path(ends: list[bytes], at: int) -> list[bytes]:
+    """The tokens of the first `at` bytes, from the last token of every prefix."""
     out = []
     while at:
-        out.append(ends[at])
+        out.append(ends[at - 1])
         at -= len(out[-1])
     return out[::-1]
 
@@ -176,7 +174,7 @@ class Pieces(dict):
         self.coder = coder
 
     def __missing__(self, piece: str) -> bytes:
-        ids = b"".join(map(self.coder.packed.__getitem__, self.coder.tokens_of(piece.encode())))
+        ids = b"".join(self.coder.ranks[t].to_bytes(4, "little") for t in self.coder.tokens_of(piece.encode()))
         if len(piece) < 40:
             self[piece] = ids
         return ids
@@ -191,6 +189,12 @@ def transducer(ranks: bytes) -> Transducer:
     return Transducer(ranks)
 
 
+@lru_cache(maxsize=1)
+def tokens_by_id(ranks: bytes) -> dict[int, bytes]:
+    """The worker's own table for decoding, kept between tasks."""
+    return read_tokens(ranks)
+
+
 class Utf8Stream:
     """Decodes bytes as they come; its state is the start of an unfinished character."""
 
@@ -215,6 +219,15 @@ class Utf8Stream:
         return held.decode("utf-8", "replace")
 
 
+def decoded(ids: bytes, tokens: dict[int, bytes], step: int = 1 << 16) -> str:
+    """The text of packed ids, decoded as a stream of blocks of tokens."""
+    stream = Utf8Stream()
+    numbers = memoryview(ids).cast("I")
+    parts = [stream.feed(b"".join(map(tokens.__getitem__, numbers[i:i + step])))
+             for i in range(0, len(numbers), step)]
+    return "".join(parts) + stream.close()
+
+
 def _with(docs: DataFrame, source: str, name: str, kind: T.DataType, arrow: pa.DataType, use,
           keep: bool = True) -> DataFrame:
     """`docs` with a column computed from `source` value by value in Arrow batches; keep = False drops `source`."""
@@ -245,4 +258,4 @@ def decode(docs: DataFrame, ranks: bytes, ids: str = "token_ids") -> DataFrame:
 
     Bytes that are no UTF-8 become replacement characters; an unknown id is an error.
     """
-    return _with(docs, ids, "decoded", T.StringType(), pa.string(), lambda x: transducer(ranks).decode(x or b""))
+    return _with(docs, ids, "decoded", T.StringType(), pa.string(), lambda x: decoded(x or b"", tokens_by_id(ranks)))

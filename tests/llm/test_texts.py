@@ -124,8 +124,10 @@ def test_resampling_prefers_texts_like_the_target(spark):
     assert len(picked) == 200 and all(r.doc_id % 2 for r in picked)
 
 
-def test_byte_pairs_equal_repeated_merging():
+@pytest.mark.parametrize("lookahead", [1, 7, 1024])
+def test_byte_pairs_equal_repeated_merging(monkeypatch, lookahead):
     """A tiny vocabulary: the transducer gives what merging by rank gives, and decodes to the text."""
+    monkeypatch.setattr(byte_pairs, "LOOKAHEAD", lookahead)
     tokens = [bytes([k]) for k in range(256)] + [b"ab", b"bc", b"aa", b"abc", b"aab", b"aaaa", b"bcbc", b"\xc3\xa9", b"abab"]
     file = b"\n".join(byte_pairs.base64.b64encode(t) + b" %d" % k for k, t in enumerate(tokens))
     coder, rng, rank = byte_pairs.Transducer(file), random.Random(1), {t: k for k, t in enumerate(tokens)}
@@ -139,4 +141,4 @@ def test_byte_pairs_equal_repeated_merging():
             parts[best[1]:best[1] + 2] = [parts[best[1]] + parts[best[1] + 1]]
         packed = coder.encode(text)
         assert packed == b"".join(rank[p].to_bytes(4, "little") for p in parts)
-        assert coder.decode(packed, step=1) == text
+        assert byte_pairs.decoded(packed, byte_pairs.read_tokens(file), step=1) == text
