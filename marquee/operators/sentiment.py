@@ -15,21 +15,11 @@ method (ICWSM 2014), with the lexicon and modifier words given as tables:
   '?', 0.18 each when two or three, 0.96 when more;
 * compound = s / sqrt(s² + 15), rounded to four places; no hits gives 0.
 
-Plan (default, `context="window"`).  The rows are hash-partitioned once by
-their key.  Tokens are exploded inside those partitions, looked up with
-broadcast hash joins against the (size-checked) lexicon and modifiers, given
-their three predecessors by a window over the same partitioning, and summed
-per row; the sums join back to the rows without another exchange on their
-side.  Sums are decimals, so the order in which partitions add hits never
-moves a score.
-
-`context="in_row"` reads each token's predecessors from the text's token
-array instead (the lexicon tokens with edge punctuation, a small counted
-set, are passed to every row as one scalar-subquery value).  It needs no
-window, no sort of tokens and only one shuffle of the rows plus a small one
-of per-row sums, but its higher-order functions are interpreted: measured
-locally it spends about three times the CPU of the window plan, so it is the
-choice only where shuffle bandwidth, not CPU, is the limit.
+The rows are hash-partitioned once by their key.  Tokens are exploded inside
+those partitions, looked up in the lexicon and the modifiers, given their three
+predecessors by a window over the same partitioning, and summed per row; the
+sums join back to the rows without another exchange on their side.  Sums are
+decimals, so the order in which partitions add hits never moves a score.
 """
 
 from __future__ import annotations
@@ -41,7 +31,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import WS_CLASS, polarity_label
-from marquee.session import maybe_broadcast
 
 # Rule constants of the method.
 CAPS_BOOST = Decimal("0.733")
@@ -53,10 +42,6 @@ EXCLAIM_STEP, EXCLAIM_MAX = 0.292, 4
 QUESTION_STEP, QUESTION_MANY = 0.18, 0.96
 NORMALIZE_ALPHA = 15.0
 
-# Most punctuated lexicon tokens passed to rows as one array value; beyond it
-# the in-row plan falls back to the window plan.
-PUNCT_TOKEN_LIMIT = 10_000
-
 # Edge characters removed from tokens not found in the lexicon: Python's
 # string.punctuation, as a regex character class.
 _PUNCT = r"[!-/:-@\[-`{-~]"
@@ -130,66 +115,15 @@ def _sum_by_row(hits: DataFrame, keys: Sequence[str], fields: Sequence[str],
         for i, c in enumerate(fields)])
 
 
-def hit_sums_in_row(texts: DataFrame, keys: Sequence[str], fields: Sequence[str],
-                    lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
-    """Per row: the decimal hit sum of each field, predecessors read in-row."""
-    punct = _punctuated(lexicon).agg(F.collect_set("token")).scalar()
-    lex = maybe_broadcast(lexicon.select(F.col("token").alias("_lt"),
-                                         F.col("valence").alias("_lv")))
-    raw = F.filter(F.split("text", WS_CLASS + "+"), lambda t: t != "")
-    kept = F.transform(raw, lambda t: F.when(F.array_contains(F.col("_p"), F.lower(t)), t)
-                       .otherwise(F.regexp_replace(t, _EDGE_PUNCT, "")))
-    # The token array is produced by a generator (a one-element explode), which
-    # the optimizer does not merge into later projections; otherwise each use
-    # of the array below would tokenize the text again.
-    toks = texts.withColumn("_p", punct).select(
-        *keys, "field", F.explode(F.array(F.filter(kept, lambda t: F.length(t) >= 2))).alias("toks"))
-    # Token i's predecessors are the arrays shifted right by 1, 2 and 3 places;
-    # zipping them gives each token its context without a lambda.
-    n = F.size("toks")
-    shifted = [F.slice(F.concat(F.array_repeat(F.lit(None).cast("string"), d), F.col("toks")), 1, n)
-               for d in (1, 2, 3)]
-    # Tokens hold no white space, so lower-casing the joined text lower-cases
-    # each token; the 'but' position is then found without a lambda.
-    lowered = F.split(F.lower(F.array_join("toks", " ")), " ")
-    per_text = toks.select(
-        *keys, "field",
-        F.exists("toks", lambda t: ~_is_caps(t)).alias("mixed"),
-        F.array_position(lowered, "but").alias("_but"),
-        F.arrays_zip(F.col("toks").alias("tok"), F.sequence(F.lit(1), n).alias("pos"),
-                     shifted[0].alias("prev1"), shifted[1].alias("prev2"),
-                     shifted[2].alias("prev3")).alias("_ctx"))
-    # Per-text values are computed before the explode, so the generator does
-    # not carry the token array into every token row.
-    rows = per_text.select(*keys, "field", "mixed", "_but", F.explode("_ctx").alias("c"))
-    hits = rows.join(lex, F.lower(F.col("c.tok")) == F.col("_lt"))
-    kinds = []
-    for d in (1, 2, 3):
-        m = maybe_broadcast(modifiers.select(F.col("token").alias(f"_m{d}"),
-                                             F.col("kind").alias(f"_k{d}")))
-        hits = hits.join(m, F.lower(F.col(f"c.prev{d}")) == F.col(f"_m{d}"), "left")
-        kinds.append(F.col(f"_k{d}"))
-    prev_low = [F.lower(F.col(f"c.prev{d}")) for d in (1, 2, 3)]
-    value = _hit_value(
-        F.col("_lv"), _is_caps(F.col("c.tok")) & F.col("mixed"),
-        [_kind_degree(k) for k in kinds],
-        [_negates(k, low) for k, low in zip(kinds, prev_low)],
-        F.col("c.pos"), F.when(F.col("_but") > 0, F.col("_but")))
-    return _sum_by_row(hits, keys, fields, value)
-
-
-def hit_sums_by_window(texts: DataFrame, keys: Sequence[str], fields: Sequence[str],
-                       lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+def hit_sums(texts: DataFrame, keys: Sequence[str], fields: Sequence[str],
+             lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     """Per row: the decimal hit sum of each field, predecessors by a window.
 
     `texts` should be partitioned by the keys so that nothing below shuffles.
     """
-    lex = maybe_broadcast(lexicon.select(F.col("token").alias("_lt"),
-                                         F.col("valence").alias("_lv")))
-    punct = maybe_broadcast(_punctuated(lexicon).select(
-        F.col("token").alias("_rt"), F.lit(True).alias("_in_lex")))
-    mods = maybe_broadcast(modifiers.select(F.col("token").alias("_mt"),
-                                            F.col("kind").alias("_kind")))
+    lex = lexicon.select(F.col("token").alias("_lt"), F.col("valence").alias("_lv"))
+    punct = _punctuated(lexicon).select(F.col("token").alias("_rt"), F.lit(True).alias("_in_lex"))
+    mods = modifiers.select(F.col("token").alias("_mt"), F.col("kind").alias("_kind"))
     tokens = texts.select(*keys, "field",
                           F.posexplode(F.split("text", WS_CLASS + "+")).alias("pos", "raw"))
     tokens = tokens.where(F.col("raw") != "").join(punct, F.lower("raw") == F.col("_rt"), "left")
@@ -218,22 +152,18 @@ def hit_sums_by_window(texts: DataFrame, keys: Sequence[str], fields: Sequence[s
 
 
 def score_columns(df: DataFrame, keys: Sequence[str], columns: dict[str, str],
-                  lexicon: DataFrame, modifiers: DataFrame,
-                  context: str = "window") -> DataFrame:
+                  lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     """Add one compound score column per text column.
 
     `columns` maps a text column to the name of its score column.  Null text
-    gives a null score.  `keys` must identify rows uniquely.  `context` picks
-    how tokens find their predecessors: "window" (default) or "in_row".
+    gives a null score.  `keys` must identify rows uniquely.
     """
     keys, fields = list(keys), list(columns)
-    in_row = context == "in_row" and _punctuated(lexicon).count() <= PUNCT_TOKEN_LIMIT
-    base = df if in_row else df.repartition(*keys)
+    base = df.repartition(*keys)
     stacked = base.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(c).alias("field"), F.col(c).alias("text")) for c in fields])).alias("_t"))
     texts = stacked.select(*keys, "_t.field", "_t.text").where(F.col("text").isNotNull())
-    sums_of = hit_sums_in_row if in_row else hit_sums_by_window
-    per_row = sums_of(texts, keys, fields, lexicon, modifiers)
+    per_row = hit_sums(texts, keys, fields, lexicon, modifiers)
     out = base.join(per_row, keys, "left")
     for i, c in enumerate(fields):
         total = F.coalesce(F.col(f"_sum_{i}"), F.lit(Decimal("0")))

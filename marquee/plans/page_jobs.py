@@ -323,26 +323,18 @@ def build_filmography(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row of counts for a crawl-extraction run.
 
-    Every counted table contributes rows tagged with its metric name to one
-    union, and a single pivoted aggregation counts them all in one pass.
+    Every page is parsed once and its fields are stored; each counted row then
+    contributes its metric names to one union, which a pivot counts.
     """
+    out = fresh_work_path(spark, "run_totals")
     snaps = _snapshots(spark, base_dir)
-    routes = ex.route_by_status(snaps)
-    parsed = ex.parsed_current(snaps)
-    tagged = {
-        "snapshots": routes,
-        "ok": routes.where(F.col("route") == "ok"),
-        "not_found": routes.where(F.col("route") == "not_found"),
-        "failed": routes.where(F.col("route") == "failed"),
-        "current_pages": ex.current_pages(snaps),
-        "names": ex.actor_names(parsed),
-        "bios": ex.actor_bios(parsed),
-        "credits": ex.credit_rows_of_pages(parsed),
-        "reviews": ex.reviews_of_pages(parsed),
-    }
-    parts = [df.select(F.lit(name).alias("metric")) for name, df in tagged.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionAll(p)
-    counts = union.groupBy().pivot("metric", list(tagged)).agg(F.count(F.lit(1)))
-    return counts.select(*[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in tagged])
+    ex.parsed_current(snaps).write.parquet(out)
+    parsed = spark.read.parquet(out)
+    tagged = {"current_pages": parsed, "names": ex.actor_names(parsed), "bios": ex.actor_bios(parsed),
+              "credits": ex.credit_rows_of_pages(parsed), "reviews": ex.reviews_of_pages(parsed)}
+    metrics = ex.route_by_status(snaps).select(F.explode(F.array(F.lit("snapshots"), "route")).alias("metric"))
+    for name, df in tagged.items():
+        metrics = metrics.unionAll(df.select(F.lit(name)))
+    names = ["snapshots", "ok", "not_found", "failed", *tagged]
+    counts = metrics.groupBy().pivot("metric", names).agg(F.count(F.lit(1)))
+    return counts.select(*[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])

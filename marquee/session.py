@@ -1,16 +1,11 @@
-"""Session helpers: the shared work folder and size-checked broadcasts."""
+"""Session helpers: the shared work folder."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension tables (lexicon, modifiers, per-partition counts) are broadcast
-# only when a count proves they stay below this many rows.
-BROADCAST_ROW_LIMIT = 1_000_000
+from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -38,13 +33,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new folder name under the work root, unique to this call."""
     return work_path(spark, "marquee", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast `df` only if its row count is within `limit`.
-
-    The count is one cheap job over a small table; beyond the limit the join
-    falls back to a shuffle join chosen by the optimizer.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df

@@ -31,18 +31,14 @@ def modifiers(spark):
                                  "token string, kind string")
 
 
-CONTEXTS = ["window", "in_row"]
-
-
-def scores(spark, lexicon, modifiers, texts, context="window"):
+def scores(spark, lexicon, modifiers, texts):
     df = spark.createDataFrame(list(enumerate(texts)), "k bigint, t string")
-    out = score_columns(df, ["k"], {"t": "s"}, lexicon, modifiers, context).orderBy("k").collect()
+    out = score_columns(df, ["k"], {"t": "s"}, lexicon, modifiers).orderBy("k").collect()
     return [r.s for r in out]
 
 
-@pytest.mark.parametrize("context", CONTEXTS)
-def test_rule_cases(spark, lexicon, modifiers, context):
-    got = scores(spark, lexicon, modifiers, [t for t, _ in CASES], context)
+def test_rule_cases(spark, lexicon, modifiers):
+    got = scores(spark, lexicon, modifiers, [t for t, _ in CASES])
     expect = {
         "slightly good": round(1.707 / (1.707 ** 2 + 15) ** 0.5, 4),
         "good!!!!!!": round((2 + 4 * 0.292) / ((2 + 4 * 0.292) ** 2 + 15) ** 0.5, 4),
@@ -53,17 +49,15 @@ def test_rule_cases(spark, lexicon, modifiers, context):
         assert g == pytest.approx(want, abs=1e-4), text
 
 
-@pytest.mark.parametrize("context", CONTEXTS)
-def test_null_text_gives_null_score(spark, lexicon, modifiers, context):
+def test_null_text_gives_null_score(spark, lexicon, modifiers):
     df = spark.createDataFrame([(1, None), (2, "good")], "k bigint, t string")
     out = {r.k: r.s for r in
-           score_columns(df, ["k"], {"t": "s"}, lexicon, modifiers, context).collect()}
+           score_columns(df, ["k"], {"t": "s"}, lexicon, modifiers).collect()}
     assert out[1] is None and out[2] == pytest.approx(0.4588)
 
 
-@pytest.mark.parametrize("context", CONTEXTS)
-def test_question_marks(spark, lexicon, modifiers, context):
-    two, many = scores(spark, lexicon, modifiers, ["good??", "bad????"], context)
+def test_question_marks(spark, lexicon, modifiers):
+    two, many = scores(spark, lexicon, modifiers, ["good??", "bad????"])
     assert two == pytest.approx(round(2.36 / (2.36 ** 2 + 15) ** 0.5, 4))
     assert many == pytest.approx(round(-2.96 / (2.96 ** 2 + 15) ** 0.5, 4))
 
@@ -80,19 +74,7 @@ def test_matches_sql_on_odd_rows(spark):
                 jobs.LABEL_REVIEWS_SQL)
 
 
-def test_in_row_plan_matches_sql(spark):
-    from marquee.sources.tables import read_table
-    base = data_dir("sf0.01")
-    reviews = read_table(spark, base, "review_rows").select("src_ord", "review_title", "review_text")
-    scored = score_columns(reviews, ["src_ord"], {"review_title": "title_score",
-                                                  "review_text": "text_score"},
-                           read_table(spark, base, "lexicon"), read_table(spark, base, "modifiers"),
-                           context="in_row")
-    assert_same(scored.select("src_ord", "title_score", "text_score"), duck("sf0.01"),
-                jobs.SENTIMENT_SCORES_SQL)
-
-
-def test_window_plan_runs_no_python(spark):
+def test_scoring_runs_no_python(spark):
     df = jobs.sentiment_scores(spark, data_dir("sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
