@@ -27,6 +27,8 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 MOST_STATES, MOST_PIECES = 200_000, 250_000
 # Tokens that have become certain are emitted after every so many bytes.
 LOOKAHEAD = 1024
+# Rows handed back at a time; input batches hold far more, and so would take their size again.
+OUTPUT_ROWS = 128
 NEVER = 1 << 40
 
 
@@ -237,9 +239,11 @@ def _with(docs: DataFrame, source: str, name: str, kind: T.DataType, arrow: pa.D
     fields = [*[docs.schema.fields[k] for k in kept], T.StructField(name, kind)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            new = pa.array((use(x.as_py()) for x in batch.column(at)), arrow)
-            yield pa.RecordBatch.from_arrays([*[batch.column(k) for k in kept], new], names=[f.name for f in fields])
+        for whole in batches:
+            for first in range(0, len(whole), OUTPUT_ROWS):
+                batch = whole.slice(first, OUTPUT_ROWS)
+                new = pa.array((use(x.as_py()) for x in batch.column(at)), arrow)
+                yield pa.RecordBatch.from_arrays([*[batch.column(k) for k in kept], new], names=[f.name for f in fields])
     return docs.mapInArrow(run, T.StructType(fields))
 
 
