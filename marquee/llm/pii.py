@@ -141,9 +141,9 @@ def train(lines: list[tuple[str, list[str]]], rounds: int = 150, rate: float = 0
 def decode(field: Field, texts: pa.Array) -> tuple[np.ndarray, ...]:
     """Best labels by Viterbi: text number, start and end byte, and label of each word that has one.
 
-    A word whose score for `other` leads by more than two transitions can
-    change is `other` in every best path, so only the runs between such words
-    are decoded, all of them side by side.
+    A word whose score for `other` leads every other label by more than its two
+    transitions can make up is `other` in every best path, so only the runs
+    between such words are decoded, all of them side by side.
     """
     data, offsets = text_bytes(texts)
     starts, ends = word_bounds(data, offsets)
@@ -156,8 +156,13 @@ def decode(field: Field, texts: pa.Array) -> tuple[np.ndarray, ...]:
     before, after = np.zeros_like(shape), np.zeros_like(shape)
     before[1:], after[:-1] = np.where(same, shape[:-1], 0), np.where(same, shape[1:], 0)
     score = field.scores(shape, digits, before, after)
-    sway = 2 * (field.step.max() - field.step.min())
-    open_ = np.flatnonzero(score[:, 1:].max(axis=1) + sway >= score[:, 0])
+    into, out = field.step - field.step[:, :1], (field.step - field.step[0]).T
+    lead = score[:, :1] - score[:, 1:]
+    open_ = np.flatnonzero((lead <= (into.max(axis=0) + out.max(axis=0))[1:]).any(axis=1))
+    for _ in range(3):  # next to a word known to be `other`, only that transition counts
+        alone = np.diff(open_, prepend=-2) > 1, np.diff(open_, append=len(starts) + 1) > 1
+        gain = sum(np.where(edge[:, None], t[0], t.max(axis=0)) for edge, t in zip(alone, (into, out)))
+        open_ = open_[(lead[open_] <= gain[:, 1:]).any(axis=1)]
     if not len(open_):
         return none, none, none, none
     first = np.ones(len(open_), bool)
@@ -252,9 +257,9 @@ def find_pii(docs: DataFrame, field: Field, text: str = "text", masked: bool = T
 
 
 def field_spans(field: Field, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-    """(text number, start byte, end byte, label), found in slices that fit the processor's cache."""
-    for at in range(0, len(texts), 64):
-        for row, *span in zip(*(v.tolist() for v in merged(*decode(field, texts.slice(at, 64))))):
+    """(text number, start byte, end byte, label), found in slices of texts, whose runs are decoded together."""
+    for at in range(0, len(texts), 256):
+        for row, *span in zip(*(v.tolist() for v in merged(*decode(field, texts.slice(at, 256))))):
             yield at + row, *span
 
 
