@@ -23,6 +23,8 @@ RELEASE_KEY = ("title", "tomatometer", "box_office")
 # Role terms that mark crew credits rather than acting parts.
 CREW_TERMS = ("Director", "Music Performer", "Screenwriter", "Producer",
               "Cinematographer", "Production", "Writer")
+# Roles that the crew report lists.
+CREW_ROLES = ("Director", "Guest", "Music Performer", "Screenwriter", "Producer")
 TITLE_COLUMNS = ("id", "title", "cast_name", "tomatometer", "audience_score",
                  "character_name", "box_office", "year")
 
@@ -193,12 +195,50 @@ def drop_index(credits: DataFrame) -> DataFrame:
     return credits.select(*CREDIT_COLUMNS)
 
 
-def filter_crew_roles(filled: DataFrame, terms: Sequence[str] = CREW_TERMS) -> DataFrame:
-    """Drop rows whose character contains any term (case-sensitive substring)."""
+def has_role(role: str | Column, exact: bool = False) -> Column:
+    """Whether a row's character contains the role's text or, if exact, equals it (case-sensitive)."""
+    character = F.coalesce(F.col("character_name"), F.lit(""))
+    return character == role if exact else character.contains(role)
+
+
+def filter_crew_roles(filled: DataFrame, terms: Sequence[str] = CREW_TERMS, exact: bool = False,
+                      inverse: bool = False) -> DataFrame:
+    """Drop rows whose character has any of the terms; `inverse` keeps those rows instead."""
     crew = F.lit(False)
     for t in terms:
-        crew = crew | F.col("character_name").contains(t)
-    return filled.where(~F.coalesce(crew, F.lit(False)))
+        crew = crew | has_role(t, exact)
+    return filled.where(crew if inverse else ~crew)
+
+
+def names_in_order(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Per group of `keys`, the distinct non-empty cast names as a list in export order.
+
+    Repeated names collapse map-side before a group's names are gathered.
+    """
+    first = rows.groupBy(*keys, "cast_name").agg(F.min("src_ord").alias("_at"))
+    named = F.when(F.col("cast_name") != "", F.struct("_at", "cast_name"))
+    lists = first.groupBy(*keys).agg(F.array_sort(F.collect_list(named)).alias("_names"))
+    return lists.select(*keys, F.transform("_names", lambda n: n["cast_name"]).alias(name))
+
+
+def title_crew(credits: DataFrame, roles: Sequence[str] = CREW_ROLES, exact: bool = False) -> DataFrame:
+    """Per title release and role, the people credited with it, in export order.
+
+    Nothing is de-duplicated first, so an actor's second role under a title counts.
+    """
+    named = normalize_credits(credits).where(F.col("cast_name") != "")
+    held = F.array_compact(F.array(*[F.when(has_role(r, exact), F.lit(r)) for r in roles]))
+    return names_in_order(named.withColumn("role", F.explode(held)), [*RELEASE_KEY, "role"], "names")
+
+
+def title_cast(credits: DataFrame) -> DataFrame:
+    """Per title alone: its distinct cast in export order, its releases and its first-listed lead."""
+    n = normalize_credits(credits)
+    facts = n.groupBy(*RELEASE_KEY).agg(F.min(F.struct("src_ord", "cast_name")).alias("_lead"))
+    facts = facts.groupBy("title").agg(F.count(F.lit(1)).alias("releases"), F.min("_lead").alias("_lead"))
+    return names_in_order(n, ["title"], "cast_names").join(facts, "title").select(
+        "title", "cast_names", F.size("cast_names").cast("bigint").alias("actors"), "releases",
+        first_item(F.col("_lead.cast_name")).alias("lead"))
 
 
 def actor_title_counts(credits: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import text as tx
-from marquee.operators.sentiment import label_columns
+from marquee.operators.sentiment import EDGE_PUNCT, label_columns, score_columns
 from marquee.sources.tables import REVIEW_FIELDS
 
 LABEL_COLUMNS = {"review_title": "vader_prediction_rtitle",
@@ -28,12 +28,62 @@ def clean_texts(reviews: DataFrame) -> DataFrame:
         "review_text": tx.strip_vote_footer(F.col("review_text"))})
 
 
-def label_reviews(reviews: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
-    """Complete rows, cleaned, with a polarity label for title and body."""
+def label_reviews(reviews: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
+                  expand: bool = False) -> DataFrame:
+    """Complete rows, cleaned, with a polarity label for title and body.
+
+    With `expand`, contracted negations in both texts are written out first.
+    """
     cleaned = clean_texts(drop_incomplete(reviews)).select("src_ord", *REVIEW_FIELDS)
+    if expand:
+        cleaned = cleaned.withColumns({c: tx.expand_negations(F.col(c)) for c in LABEL_COLUMNS})
     return label_columns(cleaned, ["src_ord"], LABEL_COLUMNS, lexicon, modifiers)
 
 
+def negation_effect(reviews: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Scores of the complete reviews with an n't, as they are and with it written out."""
+    cleaned = clean_texts(drop_incomplete(reviews)).select("src_ord", *LABEL_COLUMNS)
+    some = cleaned.where(F.col("review_title").contains("n't") | F.col("review_text").contains("n't"))
+    both = some.withColumns({f"{c}_expanded": tx.expand_negations(F.col(c)) for c in LABEL_COLUMNS})
+    scores = {"review_title": "title_score", "review_text": "text_score",
+              "review_title_expanded": "title_score_expanded", "review_text_expanded": "text_score_expanded"}
+    changed = [tx.polarity_label(F.col(c)) != tx.polarity_label(F.col(f"{c}_expanded"))
+               for c in ("title_score", "text_score")]
+    return score_columns(both, ["src_ord"], scores, lexicon, modifiers).select(
+        "src_ord", *scores.values(), (changed[0] | changed[1]).alias("label_changed"))
+
+
+def lexicon_gaps(reviews: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Per word that neither table has: the reviews whose body uses it, and how many are positive or negative.
+
+    A word in the tables with its edge punctuation (such as ':d') is known as well.
+    """
+    body = {"review_text": "label"}
+    labelled = label_columns(clean_texts(drop_incomplete(reviews)).select("src_ord", "review_text"),
+                             ["src_ord"], body, lexicon, modifiers)
+    known = lexicon.select("token").union(modifiers.select("token"))
+    raw = F.explode(F.array_distinct(F.split(F.lower("review_text"), tx.WS_CLASS + "+")))
+    words = labelled.select("src_ord", "label", raw.alias("raw")).withColumn(
+        "word", F.regexp_replace("raw", EDGE_PUNCT, "")).where(F.length("word") >= 2)
+    for c in ("raw", "word"):
+        words = words.join(known.select(F.col("token").alias(c)), c, "left_anti")
+    return words.select("src_ord", "word", "label").distinct().groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("label") == "positive").alias("positive"),
+        F.count_if(F.col("label") == "negative").alias("negative"))
+
+
+def language_mix(reviews: DataFrame) -> DataFrame:
+    """Per title url, the reviews with a body and those whose letters are mostly not ASCII."""
+    body = tx.strip_vote_footer(F.col("review_text"))
+    letters = F.length(F.regexp_replace(body, r"\P{L}+", ""))
+    ascii_letters = F.length(F.regexp_replace(body, "[^A-Za-z]+", ""))
+    mixed = reviews.where(~tx.is_missing(F.col("review_text"))).select(
+        F.substring_index("url", "/reviews/", 1).alias("title_url"), (letters > 2 * ascii_letters).alias("_other"))
+    return mixed.groupBy("title_url").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if("_other").alias("non_ascii")).withColumn(
+        "non_ascii_share", F.col("non_ascii") / F.col("reviews"))
+
+
 def stand_in_score(src_ord) -> F.Column:
     return ((src_ord % 2001) - 1000).cast("double") / 10000.0
 
@@ -74,11 +124,16 @@ def top_reviewed_titles(reviews: DataFrame, k: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "title_url", "reviews")
 
 
-def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct authors per url, plus exact rows."""
+def approx_distinct_reviewers(reviews: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct authors per url, plus exact rows.
+
+    The sketch starts as a short list, so urls with few reviews keep little
+    state. It skips empty text, so authors go in as hashes.
+    """
+    author = F.when(F.col("review_author").isNotNull(), F.xxhash64("review_author"))
     return reviews.groupBy("url").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("review_author", rsd).cast("double").alias("reviewers_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(author, log_buckets)).cast("double").alias("reviewers_est"))
 
 
 def approx_review_lengths(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:

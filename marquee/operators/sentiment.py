@@ -45,7 +45,7 @@ NORMALIZE_ALPHA = 15.0
 # Edge characters removed from tokens not found in the lexicon: Python's
 # string.punctuation, as a regex character class.
 _PUNCT = r"[!-/:-@\[-`{-~]"
-_EDGE_PUNCT = "^" + _PUNCT + "+|" + _PUNCT + "+$"
+EDGE_PUNCT = "^" + _PUNCT + "+|" + _PUNCT + "+$"
 
 
 def _dec(x: Decimal) -> Column:
@@ -105,7 +105,7 @@ def _is_caps(t: Column) -> Column:
 
 
 def _punctuated(lexicon: DataFrame) -> DataFrame:
-    return lexicon.where(F.col("token").rlike(_EDGE_PUNCT)).select("token")
+    return lexicon.where(F.col("token").rlike(EDGE_PUNCT)).select("token")
 
 
 def _sum_by_row(hits: DataFrame, keys: Sequence[str], fields: Sequence[str],
@@ -127,7 +127,7 @@ def hit_sums(texts: DataFrame, keys: Sequence[str], fields: Sequence[str],
     tokens = texts.select(*keys, "field",
                           F.posexplode(F.split("text", WS_CLASS + "+")).alias("pos", "raw"))
     tokens = tokens.where(F.col("raw") != "").join(punct, F.lower("raw") == F.col("_rt"), "left")
-    tok = F.when(F.col("_in_lex"), F.col("raw")).otherwise(F.regexp_replace("raw", _EDGE_PUNCT, ""))
+    tok = F.when(F.col("_in_lex"), F.col("raw")).otherwise(F.regexp_replace("raw", EDGE_PUNCT, ""))
     tokens = tokens.select(*keys, "field", "pos", tok.alias("tok")).where(F.length("tok") >= 2)
     tokens = tokens.withColumn("low", F.lower("tok"))
     tokens = (tokens.join(lex, F.col("low") == F.col("_lt"), "left")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,6 +157,36 @@ FILTER_CREW_ROLES_SQL = (f"SELECT * FROM ({FILL_NULLS_SQL}) WHERE NOT ("
                          + ")")
 
 
+def title_crew(spark: SparkSession, base_dir: str, roles: Sequence[str] = ops.CREW_ROLES,
+               exact: bool = False) -> DataFrame:
+    """Directors, producers and other crew of each title release, which the acting-role filter drops."""
+    return ops.title_crew(_credits(spark, base_dir), roles, exact)
+
+
+TITLE_CREW_SQL = f"""
+SELECT title, tomatometer, box_office, role, list(cast_name ORDER BY pos) AS names FROM (
+  SELECT title, tomatometer, box_office, role, cast_name, min(src_ord) AS pos
+  FROM ({q.NORMALIZED_CREDITS}), (SELECT unnest([{", ".join(f"'{r}'" for r in ops.CREW_ROLES)}]) AS role)
+  WHERE contains(character_name, role) AND cast_name <> '' GROUP BY ALL)
+GROUP BY title, tomatometer, box_office, role"""
+
+
+def title_cast_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each title's distinct cast, number of releases and first-listed lead, whatever its scores."""
+    return ops.title_cast(_credits(spark, base_dir))
+
+
+TITLE_CAST_REPORT_SQL = f"""
+WITH n AS ({q.NORMALIZED_CREDITS}),
+first AS (SELECT title, cast_name, min(src_ord) AS pos FROM n GROUP BY ALL),
+cast_lists AS (SELECT title, coalesce(list(cast_name ORDER BY pos) FILTER (WHERE cast_name <> ''), []) AS cast_names
+               FROM first GROUP BY title)
+SELECT title, cast_names, len(cast_names) AS actors, releases, lead
+FROM cast_lists JOIN (SELECT title, count(DISTINCT (tomatometer, box_office)) AS releases,
+                             split_part(arg_min(cast_name, src_ord), ', ', 1) AS lead
+                      FROM n GROUP BY title) USING (title)"""
+
+
 def actor_title_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.actor_title_counts(_credits(spark, base_dir))
 

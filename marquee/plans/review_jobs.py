@@ -26,9 +26,9 @@ def _lexicon(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base_dir, "lexicon"), read_table(spark, base_dir, "modifiers")
 
 
-def labelled_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+def labelled_reviews(spark: SparkSession, base_dir: str, expand: bool = False) -> DataFrame:
     """Labelled reviews as a DataFrame (no files written)."""
-    return ops.label_reviews(_reviews(spark, base_dir), *_lexicon(spark, base_dir))
+    return ops.label_reviews(_reviews(spark, base_dir), *_lexicon(spark, base_dir), expand)
 
 
 def write_labelled_csv(labelled: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -39,15 +39,39 @@ def write_labelled_csv(labelled: DataFrame, path: str, mode: str = "errorifexist
     csvio.write_csv(out, path, mode)
 
 
-def label_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean and label exported reviews; store a table and a headed CSV."""
-    out = fresh_work_path(spark, "labelled_reviews")
-    labelled_reviews(spark, base_dir).write.parquet(f"{out}/table")
+def label_reviews(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                  expand: bool = False) -> DataFrame:
+    """Clean and label exported reviews; store a table and a headed CSV in `out_dir`.
+
+    With `expand`, contracted negations are written out before scoring.
+    """
+    out = out_dir or fresh_work_path(spark, "labelled_reviews")
+    labelled_reviews(spark, base_dir, expand).write.parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     write_labelled_csv(stored, f"{out}/csv")
     return stored
 
 
+def negation_effect(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How writing out contracted negations changes review scores.
+
+    All reviews, labelled by their expanded texts, are stored as headed CSV in `out_dir`.
+    """
+    out = out_dir or fresh_work_path(spark, "expanded_reviews")
+    write_labelled_csv(labelled_reviews(spark, base_dir, expand=True), out)
+    return ops.negation_effect(_reviews(spark, base_dir), *_lexicon(spark, base_dir))
+
+
+def lexicon_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of review bodies that the lexicon lacks, by how often reviews of each label use them."""
+    return ops.lexicon_gaps(_reviews(spark, base_dir), *_lexicon(spark, base_dir))
+
+
+def review_language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each title's reviews, over all editions, that an English lexicon cannot score."""
+    return ops.language_mix(_reviews(spark, base_dir).unionByName(read_table(spark, base_dir, "world_review_rows")))
+
+
 def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled reviews written as headed CSV and read back as text.
 
@@ -294,3 +318,33 @@ SELECT CASE WHEN strpos(url, '/reviews/') > 0 THEN url[:strpos(url, '/reviews/')
        CAST(date_trunc('month', try_strptime(review_date, '%Y-%m-%d')) AS DATE) AS month,
        count(*) AS reviews, count(DISTINCT review_author) AS authors
 FROM review_rows GROUP BY 1, 2"""
+
+REVIEW_LANGUAGE_MIX_SQL = f"""
+SELECT title_url, count(*) AS reviews, count(*) FILTER (WHERE letters > 2 * ascii) AS non_ascii,
+       count(*) FILTER (WHERE letters > 2 * ascii) / count(*) AS non_ascii_share
+FROM (SELECT title_url, length(regexp_replace(body, '\\P{{L}}+', '', 'g')) AS letters,
+             length(regexp_replace(body, '[^A-Za-z]+', '', 'g')) AS ascii
+      FROM (SELECT split_part(url, '/reviews/', 1) AS title_url,
+                   regexp_replace(review_text, '{FOOTER_RE2}', ' ', 'g') AS body
+            FROM (FROM review_rows UNION ALL FROM world_review_rows) WHERE NOT {q.missing('review_text')}))
+GROUP BY title_url"""
+
+_EXPANDED = "SELECT src_ord, replace(review_title, 'n''t', ' not') AS review_title, replace(review_text, 'n''t', ' not') AS review_text"
+NEGATION_EFFECT_SQL = f"""
+SELECT a.src_ord, a.title_score, a.text_score, b.title_score AS title_score_expanded,
+       b.text_score AS text_score_expanded,
+       {label_sql('a.title_score')} <> {label_sql('b.title_score')}
+         OR {label_sql('a.text_score')} <> {label_sql('b.text_score')} AS label_changed
+FROM ({scored_sql(CLEANED_REVIEWS, 'src_ord', 'review_title', 'review_text')}) a
+JOIN ({scored_sql(f"{_EXPANDED} FROM ({CLEANED_REVIEWS})", 'src_ord', 'review_title', 'review_text')}) b USING (src_ord)
+WHERE contains(a.review_title, 'n''t') OR contains(a.review_text, 'n''t')"""
+
+LEXICON_GAPS_SQL = f"""
+WITH known AS (SELECT token FROM lexicon UNION SELECT token FROM modifiers),
+raws AS (SELECT src_ord, vader_prediction_rtext AS label,
+                unnest(string_split_regex(lower(review_text), '{_RE2_WS}')) AS raw FROM ({LABEL_REVIEWS_SQL})),
+words AS (SELECT src_ord, label, regexp_replace(raw, '{_RE2_EDGE_PUNCT}', '', 'g') AS word FROM raws
+          WHERE raw NOT IN (FROM known))
+SELECT word, count(*) AS reviews, count(*) FILTER (WHERE label = 'positive') AS positive,
+       count(*) FILTER (WHERE label = 'negative') AS negative
+FROM (SELECT DISTINCT * FROM words WHERE length(word) >= 2 AND word NOT IN (FROM known)) GROUP BY word"""

@@ -22,6 +22,8 @@ SCHEMAS: dict[str, T.StructType] = {
                            *[(c, _S) for c in CREDIT_TEXT_COLUMNS]),
     "review_rows": _schema(("src_ord", _L), ("source_file", _S),
                            *[(c, _S) for c in REVIEW_FIELDS]),
+    "world_review_rows": _schema(("src_ord", _L), ("source_file", _S),
+                                 *[(c, _S) for c in REVIEW_FIELDS]),
     "page_snapshots": _schema(("page_id", _L), ("page_kind", _S), ("url", _S),
                               ("status", _I), ("html", _S), ("query_title", _S),
                               ("query_cast", _S), ("fetched_at", T.TimestampType())),

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("credit_rows", "review_rows", "page_snapshots", "lexicon", "modifiers")
+TABLES = ("credit_rows", "review_rows", "world_review_rows", "page_snapshots", "lexicon", "modifiers")
 
 
 def data_dir(sf: str) -> str:

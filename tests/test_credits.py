@@ -57,6 +57,22 @@ def test_filter_crew_roles_is_case_sensitive(spark):
     assert sorted(r.character_name for r in kept.collect()) == ["", "Host", "producer"]
 
 
+def test_role_filters(harbor):
+    filled = ops.fill_nulls(harbor)
+    keep = lambda **how: [r.src_ord for r in ops.filter_crew_roles(filled, ["Ho", "Bob"], **how).orderBy("src_ord").collect()]
+    assert keep() == [0, 1, 2, 5] and keep(inverse=True) == [3, 4]
+    assert keep(exact=True) == [0, 1, 2, 4, 5] and keep(exact=True, inverse=True) == [3]
+
+
+def test_title_cast_and_crew(harbor):
+    cast = ops.title_cast(harbor).first()
+    assert tuple(cast) == ("Harbor", ["Zoe Park", "Al Reed", "Max Vale"], 3, 2, "Zoe Park")
+    crew = ops.title_crew(harbor, ["Twin", "Gues", "Ann"]).orderBy("role").collect()
+    assert [(r.tomatometer, r.role, r.names) for r in crew] == [
+        ("91%", "Ann", ["Zoe Park"]), ("100%", "Gues", ["Zoe Park"]), ("91%", "Twin", ["Zoe Park"])]
+    assert ops.title_crew(harbor, ["Gues"], exact=True).isEmpty()
+
+
 def test_lead_cast(spark):
     titles = spark.createDataFrame(
         [(0, "a", "Zoe Park, Al Reed"), (1, "b", "Sam Lee, Jr., Al Reed"), (2, "c", "")],
@@ -87,7 +103,7 @@ SQL_JOBS = ["build_titles", "dedup_credits", "group_credits", "first_values", "s
             "cast_by_title", "head_rows", "non_null_counts", "rename_columns", "drop_index",
             "fill_nulls", "filter_crew_roles", "actor_title_counts", "validate_credit_rows",
             "union_shards", "lead_cast", "csv_scan", "worklist_scan", "csv_sink_indexed",
-            "score_drift_titles"]
+            "score_drift_titles", "title_crew", "title_cast_report"]
 
 
 @pytest.mark.parametrize("name", SQL_JOBS)

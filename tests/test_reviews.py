@@ -13,7 +13,7 @@ from support import assert_same, data_dir, duck, rows_of_spark
 
 SQL_JOBS = ["polarity_label", "drop_incomplete", "flatten_newlines", "strip_vote_footer",
             "expand_negations", "cap_reviews", "dedup_reviews", "top_reviewed_titles",
-            "review_months"]
+            "review_months", "review_language_mix", "negation_effect", "lexicon_gaps"]
 
 
 @pytest.mark.parametrize("name", SQL_JOBS)
