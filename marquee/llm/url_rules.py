@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import small_side, store
+from .common import bind, small_side, store
 from .components import connected_components
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -17,13 +19,60 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), UPPER, LOWER), part(2)
 
 
+def unescaped(value: Column) -> Column:
+    """An HTML attribute value with its character references, such as &amp;, decoded."""
+    names = F.str_to_map(F.lit("\x01".join(f"{name}\x02{char}" for name, char in html5.items())), F.lit("\x01"), F.lit("\x02"))
+
+    def decoded(piece: Column) -> Column:
+        part = lambda rule: F.regexp_extract(piece, rule, 1)
+        code = F.coalesce(F.conv(F.nullif(part(r"^&#[xX]0*([0-9A-Fa-f]{1,6})(?![0-9A-Fa-f])"), F.lit("")), 16, 10),
+                          F.nullif(part(r"^&#0*([0-9]{1,7})(?![0-9])"), F.lit(""))).cast("int")
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        name = part(r"^&([A-Za-z0-9]+(?:;|(?![A-Za-z0-9=])))")
+        return (F.when(valid, F.concat(F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"),
+                                       F.regexp_replace(piece, r"^&#[xX]?[0-9A-Fa-f]+;?", "")))
+                .otherwise(F.coalesce(F.concat(F.try_element_at(names, name), F.substring(piece, F.length(name) + 2, F.length(piece))),
+                                      piece)))
+    return F.array_join(F.transform(F.split(value, "(?=&)"), decoded), "")
+
+
+def resolved(base: Column, address: Column) -> Column:
+    """The URL that `address` means on a page at the URL `base`, without "." and ".." in its path."""
+    def absolute(base: Column, address: Column) -> Column:
+        upto = lambda rule: F.regexp_extract(base, rule, 0)
+        folder = F.regexp_extract(base, r"^[^:/?#]+://[^/?#]*(?:[^?#]*/)?", 0)
+        return (F.when(address.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), address)
+                .when(address.startswith("//"), F.concat(upto("^[^:/?#]+:"), address))
+                .when(address.startswith("/"), F.concat(upto("^[^:/?#]+://[^/?#]*"), address))
+                .when(address.startswith("?"), F.concat(upto("^[^?#]*"), address))
+                .when(address.startswith("#") | (address == ""), F.concat(upto("^[^#]*"), address))
+                .otherwise(F.concat(folder, F.when(folder.endswith("/") & ~folder.endswith("://"), "").otherwise("/"), address)))
+
+    def without_dots(url: Column) -> Column:
+        part = lambda k: F.regexp_extract(url, r"(?s)^([^:/?#]+:(?://[^/?#]*)?)([^?#]*)(.*)$", k)
+        names = F.split(F.regexp_replace(part(2), r"(/\.\.?)$", "$1/"), "/")
+        path = F.aggregate(names, F.array().cast("array<string>"), lambda done, name: (
+            F.when(name == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+            .when(name == ".", done).otherwise(F.concat(done, F.array(name)))))
+        return F.concat(part(1), F.array_join(path, "/"), part(3))
+    return bind(F.struct(base.alias("base"), address.alias("address")),
+                lambda both: bind(absolute(both["base"], both["address"]), without_dots))
+
+
 def canonical_links(pages: DataFrame) -> DataFrame:
-    """(url, other): the absolute address that a page names as its canonical one or refreshes to."""
+    """(url, other): the address that a page names as its canonical one or refreshes to.
+
+    Relative addresses start from the page's <base>, or else from its own url.
+    """
+    pages = pages.where(F.col("html").rlike("(?i)canonical|refresh"))
     tag = F.regexp_extract("html", r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", 0)
     move = F.regexp_extract("html", r"(?is)<meta\b[^>]*http-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0)
+    base = F.regexp_extract("html", r"(?is)<base\b[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     other = F.explode(F.array(F.regexp_extract(tag, r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1),
                               F.regexp_extract(move, r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)))
-    return pages.select("url", other.alias("other")).where("other like '%://%'")
+    named = pages.select("url", base.alias("base"), other.alias("other")).where("other <> ''")
+    start = resolved(F.col("url"), unescaped(F.col("base")))
+    return named.select("url", resolved(start, unescaped(F.col("other"))).alias("other")).where("other like '%://%'")
 
 
 def ruled(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from html import unescape
+from urllib.parse import urljoin
+
 import numpy as np
+from pyspark.sql import functions as F
 
 from marquee.llm import near_vectors, url_rules, warc
 from marquee.session import fresh_work_path
@@ -39,6 +43,27 @@ def test_rules_follow_aliases_and_allow_wins(spark):
                    5: (None, "allow"), 6: (None, "allow"), 7: (None, "allow")}
 
 
+def test_relative_and_escaped_links_make_aliases(spark):
+    rules = spark.createDataFrame([("bad.example", "/x", "block")], "host string, path string, verdict string")
+    link, move = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    rows = [(1, "http://bad.example/x?a=1&b=2", ""), (2, "http://bad.example/old/p", link.format("/x?a=1&amp;b=2")),
+            (3, "http://bad.example/old/q", move.format("../x?a=1&#38;b=2")), (4, "http://bad.example/r", link.format("y")),
+            (5, "http://c.example/", '<base href="//bad.example/x/">' + link.format("z")), (6, "http://c.example/s", link.format("#top"))]
+    got = url_rules.judge_urls(spark, spark.createDataFrame(rows, PAGES), rules).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {1, 2, 3, 5}
+
+
+def test_addresses_resolve_like_the_standard_library(spark):
+    bases = ["http://a.example/b/c/d;p?q=1#f", "https://a.example", "http://a.example/b/"]
+    links = ["g", "./g/.", "../g", "../../../g", "/g/../h?x=../y", "//h.example/g", "?y=1&amp;z", "g#s/../x", "http://h.example/k", "..",
+             "mailto:x", "/&eacute;&#233;&#xE9;&#x1F600;&copy=1&lt", "/a&b&nosuch;&#0000038;"]
+    rows = [(b, x) for b in bases for x in links]
+    got = spark.createDataFrame(rows, "base string, link string").select(
+        "base", "link", url_rules.resolved(F.col("base"), url_rules.unescaped(F.col("link"))).alias("url")).collect()
+    plain = lambda x: unescape(x.replace("&copy=", "&amp;copy="))  # in attributes "&copy=" is no reference
+    assert {(r.base, r.link): r.url for r in got} == {(b, x): urljoin(b, plain(x)) for b, x in rows}
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(300, 32))
