@@ -269,12 +269,16 @@ def joined(links: np.ndarray) -> np.ndarray:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near copies: of each group the row of smallest doc_id, once.
 
-    Of rows that share that doc_id one stays. Rows without a doc_id stay unless
-    an exact copy has one.
+    A missing doc_id counts as the largest. Where some are missing or repeated,
+    rows are told apart by numbers of their own, so that different texts under
+    one doc_id do not remove each other.
     """
-    groups = near_groups(spark, docs, width, percent)
-    gone = store(spark, groups.where("not kept and doc_id is not null").select("doc_id").distinct(), "near-gone")
-    stay = docs.join(small_side(gone), "doc_id", "left_anti")
-    repeated = groups.groupBy("doc_id").count().where("doc_id is not null and count > 1")
-    return stay if repeated.isEmpty() else stay.where("doc_id is null").union(
-        stay.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        gone = store(spark, near_groups(spark, docs, width, percent).where("not kept").select("doc_id"), "near-gone")
+        return docs.join(small_side(gone), "doc_id", "left_anti")
+    rows = store(spark, docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "near-rows")
+    groups = near_groups(spark, rows.select(F.col("row").alias("doc_id"), "doc.text"), width, percent)
+    first = (groups.select(F.col("doc_id").alias("row"), "component_id")
+             .join(rows.select("row", F.col("doc.doc_id").alias("id")), "row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row")).alias("first")))
+    return rows.join(store(spark, first.select("first.row"), "near-first"), "row", "left_semi").select("doc.*")

@@ -76,6 +76,15 @@ def test_near_groups_equal_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
 
 
+def test_only_near_copies_remove_each_other(spark):
+    other, third = PLAIN.replace("word", "term"), PLAIN.replace("word", "name")
+    rows = [(1, PLAIN, "a"), (3, PLAIN + " end", "b"), (3, other, "c"), (3, third, "d"), (3, third, "d"), (None, other, "e"), (None, "", "f")]
+    left = near_text.one_of_each_group(spark, docs(spark, rows)).collect()
+    assert sorted(r.source for r in left) == ["a", "c", "d", "f"]
+    left = near_text.one_of_each_group(spark, docs(spark, rows[:2] + [(4, other, "c")])).collect()
+    assert sorted(r.source for r in left) == ["a", "c"]
+
+
 def test_mix_reaches_the_target_shares(spark):
     rows = [(k, f"{k:05d}" * 4, "big" if k % 10 else "small") for k in range(20_000)]
     weights = spark.createDataFrame([("big", 1.0), ("small", 1.0), ("none", 5.0)], "source string, weight double")
