@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_pairs, importance, line_quality, mixing, near_text, near_vectors, pii, secrets, warc
+from . import byte_pairs, importance, line_quality, main_text, mixing, near_text, near_vectors, pii, secrets, url_rules, warc
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -62,6 +62,22 @@ def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         "n_lines_removed", "lost_share")
 
 
+# Which addresses to crawl: host, path and verdict; a longer rule goes before a shorter one.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page by its own address and those that its html names as the same page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(spark, table(spark, base_dir, "pages"), rules)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and other furniture."""
+    return main_text.main_texts(table(spark, base_dir, "pages").select("page_id", "url", "html"))
+
+
 def ranks(spark: SparkSession) -> bytes:
     """The rank file in the folder that TOKENIZER_DIR names."""
     return byte_pairs.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))

@@ -8,7 +8,7 @@ from urllib.parse import urljoin
 import numpy as np
 from pyspark.sql import functions as F
 
-from marquee.llm import near_vectors, url_rules, warc
+from marquee.llm import jobs, near_vectors, url_rules, warc
 from marquee.session import fresh_work_path
 
 PAGES = "page_id long, url string, html string"
@@ -43,6 +43,15 @@ def test_rules_follow_aliases_and_allow_wins(spark):
                    5: (None, "allow"), 6: (None, "allow"), 7: (None, "allow")}
 
 
+def test_pages_without_links_are_judged_by_their_own_rule(spark, tmp_path):
+    hosts = [("http://a.example.com/en/x", "block"), ("http://www.example.com/en/x", "allow"), ("https://b.net/es/1", "block"),
+             ("https://b.net/en/1", "allow"), ("https://c.org/fr/", "allow")]
+    rows = [(k, url, "<p>text</p>") for k, (url, _) in enumerate(hosts)]
+    spark.createDataFrame(rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    got = jobs.judged_urls(spark, str(tmp_path)).collect()
+    assert {r.page_id: r.verdict for r in got} == {k: verdict for k, (_, verdict) in enumerate(hosts)}
+
+
 def test_relative_and_escaped_links_make_aliases(spark):
     rules = spark.createDataFrame([("bad.example", "/x", "block")], "host string, path string, verdict string")
     link, move = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
