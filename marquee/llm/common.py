@@ -39,6 +39,12 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def spare_names(df: DataFrame, count: int) -> list[str]:
+    """Names for helper columns that no column of `df` has, in any case."""
+    taken = {c.lower() for c in df.columns}
+    return [name for k in range(count + len(taken)) if (name := f"_{k}") not in taken][:count]
+
+
 def words(text: Column) -> Column:
     """The words of a text: maximal runs without white space."""
     return F.array_remove(F.split(text, f"[{SPACE_CLASS}]+"), "")

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import SPACE_CLASS, bind, words
+from .common import SPACE_CLASS, bind, spare_names, words
 
 WINDOW = 5
 
@@ -80,24 +80,25 @@ def clean_lines(docs: DataFrame, max_lost: float = 0.3, text: str = "text") -> D
         F.size(w).cast("long").alias("n_words"),
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         repeated_words(w).cast("long").alias("n_repeat_words")))
+    count, clean = spare_names(docs, 2)
     measured = docs.withColumns({
-        "_counts": counts,
+        count: counts,
         "n_symbols": F.length(F.regexp_replace(body, "[^#*$%&|<>]+", "")).cast("long"),
         "n_dup_lines": bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "_clean": bind(F.split(body, "\n"), lambda every: bind(
+        clean: bind(F.split(body, "\n"), lambda every: bind(
             F.filter(every, lambda x: ~bad_line(x)), lambda good: F.struct(
                 F.array_join(good, "\n").alias("text"),
                 (F.size(every) - F.size(good)).cast("long").alias("removed")))),
     })
-    lost = 1 - visible(F.col("_clean.text")) / F.col("_counts.word_chars")
+    lost = 1 - visible(F.col(f"{clean}.text")) / F.col(f"{count}.word_chars")
     return measured.withColumns({
-        **{c: F.col(f"_counts.{c}") for c in ("n_words", "word_chars", "n_repeat_words")},
-        "clean_text": F.col("_clean.text"),
-        "n_lines_removed": F.col("_clean.removed"),
-        "lost_share": F.when((F.col("_clean.removed") > 0) & (F.col("_counts.word_chars") > 0), lost).otherwise(0.0),
-        "base_failed": ((F.col("_counts.n_words") < 10)
-                        | (100 * F.col("_counts.n_repeat_words") > 20 * F.col("_counts.n_words"))),
-    }).drop("_counts", "_clean").withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= max_lost))
+        **{c: F.col(f"{count}.{c}") for c in ("n_words", "word_chars", "n_repeat_words")},
+        "clean_text": F.col(f"{clean}.text"),
+        "n_lines_removed": F.col(f"{clean}.removed"),
+        "lost_share": F.when((F.col(f"{clean}.removed") > 0) & (F.col(f"{count}.word_chars") > 0), lost).otherwise(0.0),
+        "base_failed": ((F.col(f"{count}.n_words") < 10)
+                        | (100 * F.col(f"{count}.n_repeat_words") > 20 * F.col(f"{count}.n_words"))),
+    }).drop(count, clean).withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= max_lost))
 
 
 def kept_documents(docs: DataFrame, max_lost: float = 0.3, text: str = "text") -> DataFrame:

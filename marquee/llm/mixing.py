@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import bind, small_side, store
+from .common import bind, small_side, spare_names, store
 
 # A mean above this is split into several draws, whose sum has the same distribution.
 MEAN_PER_DRAW = 8.0
@@ -55,22 +55,24 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: DataFrame, seed:
     negative or zero weight, or without characters are left out. Identical rows
     get identical counts.
     """
+    docs = docs.drop("copy")
+    group, mean, count, place = spare_names(docs, 4)
     size = F.sum(F.coalesce(F.length("text"), F.lit(0))).cast("double").alias("size")
     sizes = docs.groupBy("source").agg(size)
     target = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
     known = store(spark, sizes.join(target, sizes["source"].eqNullSafe(target["source"]))
-                  .select(sizes["source"].alias("_source"), "size", "weight").where("size > 0"), "mix-sources")
+                  .select(sizes["source"], "size", "weight").where("size > 0"), "mix-sources")
     total = known.agg(F.sum("size").alias("all"), F.sum("weight").alias("of")).first()
-    means = known.select("_source", (F.col("weight") / F.lit(total["of"] or 1.0) * F.lit(total["all"] or 0.0)
-                                     * F.lit(budget) / F.col("size")).alias("_mean"))
+    means = known.select(F.col("source").alias(group), (F.col("weight") / F.lit(total["of"] or 1.0) * F.lit(total["all"] or 0.0)
+                                                        * F.lit(budget) / F.col("size")).alias(mean))
     key = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
-    draws = F.ceil(F.col("_mean") / MEAN_PER_DRAW)
-    counted = docs.drop("copy").join(small_side(means), docs["source"].eqNullSafe(means["_source"])).withColumn(
-        "_count", bind(key, lambda k: F.aggregate(
+    draws = F.ceil(F.col(mean) / MEAN_PER_DRAW)
+    counted = docs.join(small_side(means), docs["source"].eqNullSafe(means[group])).withColumn(
+        count, bind(key, lambda k: F.aggregate(
             F.sequence(F.lit(1).cast("long"), draws), F.lit(0),
-            lambda n, i: n + poisson(F.col("_mean") / draws, uniform(k, i)))))
-    copies = counted.select(*[f"`{c}`" for c in docs.columns if c != "copy"], F.explode(
-        F.when(F.col("_count") > 0, F.sequence(F.lit(1), F.col("_count")))).alias("copy"))
-    place = F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.xxhash64("text"), F.col("copy"))
-    return (copies.withColumn("_place", place).repartition("_place")
-            .sortWithinPartitions("_place").drop("_place"))
+            lambda n, i: n + poisson(F.col(mean) / draws, uniform(k, i)))))
+    copies = counted.select(*[f"`{c}`" for c in docs.columns], F.explode(
+        F.when(F.col(count) > 0, F.sequence(F.lit(1), F.col(count)))).alias("copy"))
+    by_hash = F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.xxhash64("text"), F.col("copy"))
+    return (copies.withColumn(place, by_hash).repartition(place)
+            .sortWithinPartitions(place).drop(place))

@@ -159,8 +159,7 @@ def prefix_trie(spark: SparkSession, turns: DataFrame, ids: DataFrame | None = N
         ((F.col("n_convs") - 1) * F.col("last_words")).alias("saved_tokens")), "trie-shared")
     totals = subtree_sums(spark, shared.where("depth > 0").select("node", "above", "n_leaves", "saved_tokens"),
                           shared.agg(F.max("depth")).first()[0] or 0)
-    root = shared.agg(F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("saved_tokens"))
-    root = shared.where("depth = 0").select("node").join(F.broadcast(root))
+    root = shared.agg(F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("saved_tokens")).withColumn("node", F.lit(ROOT))
     summed = store(spark, shared.select("node", "conv_id", "n_children").join(totals.unionByName(root), "node"), "trie-sums")
 
     parents = summed.select(F.col("node").alias("parent"), F.col("conv_id").alias("upper"), "n_children")

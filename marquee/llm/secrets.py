@@ -16,7 +16,7 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import bind, small_side, store
+from .common import bind, small_side, spare_names, store
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 # At most this many spellings of one place in an expression are told apart.
@@ -111,6 +111,25 @@ def trigram_query(pattern: str) -> list[list[frozenset[str]]]:
     return found
 
 
+def running_sums(numbers: Column) -> Column:
+    """Each number added to all before it.
+
+    The list is summed in blocks of about the square root of its length, because
+    a list that grows within `aggregate` is copied at every step.
+    """
+    def append(done: Column, x: Column) -> Column:
+        return F.array_append(done, F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)) + x)
+
+    def blocks(x: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(x))).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(x) - 1, F.lit(0)), size), lambda at: F.slice(x, at + 1, size))
+    none = F.array().cast("array<int>")
+    total = lambda block: F.aggregate(block, F.lit(0), lambda n, x: n + x)
+    return bind(bind(numbers, blocks), lambda each: bind(
+        F.aggregate(F.transform(each, total), none, append), lambda before: F.flatten(F.transform(
+            each, lambda block, k: F.transform(F.aggregate(block, none, append), lambda x: x + F.coalesce(F.get(before, k - 1), F.lit(0)))))))
+
+
 def spans(text: Column, rule: Rule) -> Column:
     """(start, end) of the rule's matches, in code points, end exclusive.
 
@@ -121,10 +140,7 @@ def spans(text: Column, rule: Rule) -> Column:
     pieces = F.split(F.regexp_replace(text, F.lit(pattern), F.lit(f"{MARK}$1{MARK}$2{MARK}")), MARK)
 
     def cut(p: Column) -> Column:
-        ends = F.aggregate(p, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("ends")),
-                           lambda s, x: F.struct((s["at"] + F.length(x)).alias("at"),
-                                                 F.array_append(s["ends"], s["at"] + F.length(x)).alias("ends")))
-        return bind(ends["ends"], lambda e: F.filter(F.transform(
+        return bind(running_sums(F.transform(p, F.length)), lambda e: F.filter(F.transform(
             F.sequence(F.lit(0), F.size(e) - 4, F.lit(3)),
             lambda i: F.struct(F.get(e, i).alias("start"), F.get(e, i + 2).alias("end"),
                                (F.get(e, i + 2) - F.get(e, i + 1)).alias("long"))), lambda x: x["long"] >= rule.least))
@@ -162,22 +178,23 @@ def find_secrets(spark: SparkSession, docs: DataFrame,
     alike. A column named `secrets` is replaced.
     """
     indexed = [r for r in rules if trigram_query(r.lead + r.value)]
+    body, key, scanned, found = spare_names(docs, 4)
     plain = F.replace(F.coalesce(F.col(text), F.lit("")), F.lit(MARK), F.lit(OTHER))
-    keyed = docs.withColumn("_text", plain).withColumn("_key", F.unhex(F.sha2("_text", 256)))
-    texts = keyed.select(F.col("_key").alias("key"), F.col("_text").alias("text"))
+    keyed = docs.withColumn(body, plain).withColumn(key, F.unhex(F.sha2(body, 256)))
+    texts = keyed.select(F.col(key).alias("key"), F.col(body).alias("text"))
     hits = small_side(store(spark, candidates(spark, texts, indexed), "secret-candidates"))
     none = F.array().cast(SPANS)
-    found = store(spark, texts.join(hits, "key").select("key", F.concat(*[
+    matched = store(spark, texts.join(hits, "key").select("key", F.concat(*[
         F.when(F.array_contains("kinds", r.kind), spans(F.col("text"), r)).otherwise(none) for r in indexed]
     ).alias("found")).where(F.size("found") > 0).groupBy("key").agg(F.first("found").alias("found")), "secret-spans")
-    scanned = [spans(F.col("_text"), r) for r in rules if r not in indexed]
-    rest = keyed.withColumn("_scanned", F.concat(none, *scanned)).drop("_text", "secrets")
+    always = [spans(F.col(body), r) for r in rules if r not in indexed]
+    rest = keyed.withColumn(scanned, F.concat(none, *always)).drop(body, "secrets")
     order = F.create_map(*[F.lit(x) for k, r in enumerate(rules) for x in (r.kind, k)])
-    every = F.transform(F.concat("_scanned", F.coalesce("found", none)), lambda x: F.struct(
+    every = F.transform(F.concat(scanned, F.coalesce(found, none)), lambda x: F.struct(
         x["start"].alias("start"), F.element_at(order, x["kind"]).alias("rank"),
         x["end"].alias("end"), x["kind"].alias("kind")))
-    return (rest.join(small_side(found).withColumnRenamed("key", "_key"), "_key", "left")
-            .withColumn("secrets", F.array_sort(every)).drop("_key", "_scanned", "found"))
+    return (rest.join(small_side(matched).toDF(key, found), key, "left")
+            .withColumn("secrets", F.array_sort(every)).drop(key, scanned, found))
 
 
 def listed(found: Column) -> Column:

@@ -17,8 +17,12 @@ ODD = [(None, None, None), (1, None, "a"), (2, "", None), (3, PLAIN, "a"), (3, P
        (5, "x" * 200_000, "b"), (6, "é ü  😀 " * 20, "b")]
 
 
+# Columns of a caller that carry names which an operator might use for its own.
+MINE = ("found", "key", "size", "weight", "row", "_0", "_1", "_2", "_count", "_mean", "_clean", "_text")
+
+
 def docs(spark, rows=ODD):
-    return spark.createDataFrame(rows, DOCS).withColumns({"kept": F.lit("mine"), "_count": F.lit(1)})
+    return spark.createDataFrame(rows, DOCS).withColumns({"kept": F.lit("mine"), **{c: F.lit(c) for c in MINE}})
 
 
 @pytest.mark.parametrize("rows", [ODD, []])
@@ -36,6 +40,21 @@ def test_every_text_operator_takes_odd_rows(spark, rows):
     assert near_text.one_of_each_group(spark, df).columns == df.columns
 
 
+def test_columns_of_the_caller_stay(spark):
+    df = docs(spark, [(1, PLAIN + " token=abcdefgh12345678", "a")])
+    for out in (secrets.find_secrets(spark, df), mixing.mix_sources(spark, df, mixing.tempered_weights(df), budget=9.0),
+                line_quality.clean_lines(df), line_quality.kept_documents(df), pii.find_pii(df, pii.Field()),
+                near_text.one_of_each_group(spark, df)):
+        row = out.first()
+        assert [row[c] for c in MINE] == list(MINE) and out.columns[:3] == ["doc_id", "text", "source"]
+
+
+def test_texts_full_of_secrets_take_time_in_proportion(spark):
+    many = 20_000
+    row = secrets.find_secrets(spark, docs(spark, [(1, "0123456789abcdef " * many, "a")])).first()
+    assert [(s.start, s.end) for s in row.secrets] == [(17 * k, 17 * k + 16) for k in range(many)]
+
+
 def test_line_quality_counts(spark):
     rng = random.Random(3)
     texts = ["\n".join(" ".join(rng.choice("ab#") + rng.choice("cd") for _ in range(rng.randint(0, 9)))
