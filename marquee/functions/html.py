@@ -221,10 +221,10 @@ def reviews_fields(root: Node) -> dict:
 
 _STR = pa.string()
 _CELL_ROWS = pa.list_(pa.list_(_STR))
-_PASSED = ("page_id", "page_kind", "url", "query_title", "query_cast", "fetched_us")
+_PASSED = ("page_id", "page_kind", "url", "query_title", "query_cast", "fetched_us", "problem")
 PAGE_FIELDS = pa.schema([
     ("page_id", pa.int64()), ("page_kind", _STR), ("url", _STR), ("query_title", _STR),
-    ("query_cast", _STR), ("fetched_us", pa.int64()),
+    ("query_cast", _STR), ("fetched_us", pa.int64()), ("problem", _STR),
     ("parse_error", _STR),
     ("names", pa.list_(_STR)), ("range_text", _STR),
     ("bio_name", _STR), ("has_img", pa.bool_()), ("picture", _STR),
@@ -239,7 +239,7 @@ PAGE_FIELDS = pa.schema([
 # Spark DDL of PAGE_FIELDS, for mapInArrow.
 PAGE_FIELDS_DDL = (
     "page_id bigint, page_kind string, url string, query_title string, query_cast string, "
-    "fetched_us bigint, parse_error string, names array<string>, range_text string, "
+    "fetched_us bigint, problem string, parse_error string, names array<string>, range_text string, "
     "bio_name string, has_img boolean, picture string, bday_raw string, place_raw string, "
     "movie_rows array<array<string>>, tv_rows array<array<string>>, "
     "hits array<struct<hit_title:string,title_id:string>>, advertised_text string, "

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.functions import html as page_pass
 from marquee.functions import text as tx
 from marquee.operators.indexing import dense_index
+from marquee.session import stored
 
 CREDIT_NAMES = ("tomatometer", "audience_score", "title", "character_name",
                 "box_office", "year", "cast_name")
@@ -57,10 +58,22 @@ def current_pages(snapshots: DataFrame, kind: str | None = None) -> DataFrame:
     return pages.join(current_page_ids(snapshots), "page_id", "left_semi")
 
 
+def fetch_problem() -> Column:
+    """Why a snapshot holds no page to extract from, or null."""
+    return (F.when(F.col("status") == 404, "not_found")
+            .when(F.col("status").isNull() | (F.col("status") != 200), "failed")
+            .when(F.col("html").isNull(), "empty"))
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Run the page pass; the result keeps the page's url, kind and query."""
+    """Run the page pass; the result keeps the page's url, kind and query.
+
+    Snapshots without a page keep their row, with the reason in `problem`.
+    """
+    problem = fetch_problem()
     inputs = pages.select("page_id", "page_kind", "url", "query_title", "query_cast",
-                          F.unix_micros("fetched_at").alias("fetched_us"), "html")
+                          F.unix_micros("fetched_at").alias("fetched_us"), problem.alias("problem"),
+                          F.when(problem.isNull(), F.col("html")).alias("html"))
     parsed = inputs.mapInArrow(page_pass.parse_batches, page_pass.PAGE_FIELDS_DDL)
     return parsed.withColumn("fetched_at", F.timestamp_micros("fetched_us")).drop("fetched_us")
 
@@ -95,7 +108,7 @@ def cap_actors(parsed: DataFrame, limit: int = 250_000) -> DataFrame:
 
 def actor_list(parsed: DataFrame, limit: int = 250_000) -> DataFrame:
     """Ranked actor names and slugs from the kept listing pages."""
-    capped = cap_actors(parsed, limit)
+    capped = stored(cap_actors(parsed, limit), "listed-actors")  # numbering reads its input twice
     ranked = dense_index(capped, ["range_end", "link_pos", "page_id"], "rank", start=1)
     return ranked.select("rank", "name", tx.actor_slug(F.col("name")).alias("slug"))
 
@@ -103,7 +116,7 @@ def actor_list(parsed: DataFrame, limit: int = 250_000) -> DataFrame:
 # --- profile pages -------------------------------------------------------------
 
 def _complete(p: DataFrame) -> Column:
-    return (F.col("bio_name").isNotNull() & F.col("has_img") & F.col("picture").isNotNull()
+    return (F.col("bio_name").isNotNull() & F.coalesce("has_img", F.lit(False)) & F.col("picture").isNotNull()
             & F.col("bday_raw").isNotNull() & F.col("place_raw").isNotNull())
 
 
@@ -173,7 +186,7 @@ def credit_rows_of_pages(parsed: DataFrame, independent_tables: bool = False,
 def union_credits(credits: DataFrame) -> DataFrame:
     """Film rows then TV rows per page, numbered by `seq` in that order."""
     order = F.when(F.col("table_kind") == "movie", 0).otherwise(1)
-    withorder = credits.withColumn("_kind_order", order)
+    withorder = stored(credits, "page-credits").withColumn("_kind_order", order)
     seq = dense_index(withorder, ["page_id", "_kind_order", "row_pos"], "seq")
     return seq.select("seq", "page_id", "table_kind", "row_pos", *CREDIT_NAMES)
 
@@ -229,6 +242,14 @@ def reviews_of_pages(parsed: DataFrame, *also: str) -> DataFrame:
 
 # --- page outcomes -------------------------------------------------------------
 
+def unused_pages(parsed: DataFrame) -> DataFrame:
+    """Parsed snapshots that give no rows, with the reason: the fetch, a page that
+    cannot be parsed, or a profile page that lacks a field."""
+    reason = F.coalesce("problem", F.when(F.col("parse_error").isNotNull(), "unparsable"),
+                        F.when((F.col("page_kind") == "profile") & ~_complete(parsed), "incomplete"))
+    return parsed.select("page_id", "url", reason.alias("reject_reason")).where(F.col("reject_reason").isNotNull())
+
+
 def rejected_pages(snapshots: DataFrame, parsed_profiles: DataFrame) -> DataFrame:
     """Every snapshot not used for extraction, with the first reason that applies."""
     current = (current_page_ids(snapshots).join(snapshots.select("page_id", "url"), "page_id")

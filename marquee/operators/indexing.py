@@ -19,7 +19,10 @@ from marquee.session import work_root
 
 def dense_index(df: DataFrame, order: Sequence[Column | str], name: str,
                 start: int = 0) -> DataFrame:
-    """Add `name` = start + position of the row in `order` (must be total)."""
+    """Add `name` = start + position of the row in `order` (must be total).
+
+    Range partitioning samples `df` first, so store it if it is costly to make.
+    """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     work_root(df.sparkSession)  # makes sure checkpoints have a shared folder
     ordered = (df.repartitionByRange(*cols)

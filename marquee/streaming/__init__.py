@@ -1 +1 @@
-"""Incremental jobs: Structured Streaming ingest and versioned merges."""
+"""Incremental jobs: Structured Streaming ingest and merges of late deliveries."""

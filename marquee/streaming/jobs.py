@@ -1,26 +1,25 @@
-"""Streaming ingest, streaming labelling and versioned merges.
+"""Streaming ingest, streaming labelling and merges of late deliveries.
 
-Each job keeps its progress under an output folder: the stream checkpoint
-(consumed offsets and aggregation state) and the tables it writes.  Running
-a job again on the same folder resumes where it stopped and adds nothing for
-input it has already consumed.
+Each job keeps its progress and tables under an output folder.  Running a job
+again on the same folder resumes where it stopped and adds nothing for input
+it has already consumed.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import credits as cr
 from marquee.operators import extract as ex
 from marquee.operators import reviews as rv
+from marquee.operators.sentiment import label_columns
 from marquee.session import fresh_work_path
 from marquee.sources import csv as csvio
+from marquee.sources.publish import publish_tables, read_published
 from marquee.sources.tables import read_table
-from marquee.streaming.tables import (
-    BatchTable, MergeOnReadTable, VersionedTable, run_batches, stream_table)
+from marquee.streaming.sinks import (
+    append_once, batch_rows, keep_rows, run_batches, stream_kept, stream_table)
 
 REVIEW_ROW_SCHEMA = ("page_id bigint, review_pos int, url string, movie_name string, "
                      "review_title string, review_text string, review_author string, "
@@ -28,27 +27,24 @@ REVIEW_ROW_SCHEMA = ("page_id bigint, review_pos int, url string, movie_name str
 REJECTED_SCHEMA = "page_id bigint, url string, reject_reason string"
 
 
-def _status_reason():
-    return (F.when(F.col("status") == 404, "not_found")
-            .when(F.col("status").isNull() | (F.col("status") != 200), "failed")
-            .when(F.col("html").isNull(), "empty"))
-
+def parse_stream(spark: SparkSession, base_dir: str, kind: str, out_dir: str) -> DataFrame:
+    """Parse the snapshots of one kind as they arrive and keep the fields in `out_dir`.
 
-def ingest_reviews(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Stream snapshots; append the reviews of every usable reviews snapshot."""
-    reviews = BatchTable(spark, f"{out_dir}/reviews", REVIEW_ROW_SCHEMA)
-    rejected = BatchTable(spark, f"{out_dir}/rejected", REJECTED_SCHEMA)
+    Returns the kept pages as a stream, so that every table made from them
+    starts from one page pass.
+    """
+    pages = stream_table(spark, base_dir, "page_snapshots").where(F.col("page_kind") == kind)
+    parsed = ex.parse_pages(pages)
+    keep_rows(parsed, f"{out_dir}/pages")
+    return stream_kept(spark, f"{out_dir}/pages", parsed.schema)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.where(F.col("page_kind") == "reviews")
-        ok = pages.where(ex.usable_filter(F.col("status"), F.col("html")))
-        reviews.write(ex.reviews_of_pages(ex.parse_pages(ok)).drop("date_raw"), batch_id)
-        bad = pages.select("page_id", "url", _status_reason().alias("reject_reason"))
-        rejected.write(bad.where(F.col("reject_reason").isNotNull()), batch_id)
 
-    run_batches(stream_table(spark, base_dir, "page_snapshots"), handle,
-                f"{out_dir}/_checkpoint")
-    return reviews.read()
+def ingest_reviews(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Stream snapshots; append the reviews of every usable reviews snapshot, and report the others."""
+    pages = parse_stream(spark, base_dir, "reviews", out_dir)
+    keep_rows(ex.reviews_of_pages(pages).drop("date_raw"), f"{out_dir}/reviews")
+    keep_rows(ex.unused_pages(pages), f"{out_dir}/rejected")
+    return spark.read.schema(REVIEW_ROW_SCHEMA).parquet(f"{out_dir}/reviews")
 
 
 def incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,23 +59,11 @@ CREDIT_ROW_SCHEMA = ("page_id bigint, table_kind string, row_pos int, url string
 def ingest_profile_credits(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Stream snapshots; append the film and TV credit rows of every usable
     profile snapshot, and report the profile snapshots that yield none."""
-    credits = BatchTable(spark, f"{out_dir}/credits", CREDIT_ROW_SCHEMA)
-    rejected = BatchTable(spark, f"{out_dir}/rejected", REJECTED_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.where(F.col("page_kind") == "profile")
-        parsed = ex.parse_pages(pages.where(ex.usable_filter(F.col("status"), F.col("html"))))
-        credits.write(ex.credit_rows_of_pages(parsed).select(
-            "page_id", "table_kind", "row_pos", "url", *ex.CREDIT_NAMES), batch_id)
-        complete = ex.actor_bios(parsed).select("page_id", F.lit(True).alias("_ok"))
-        reason = F.coalesce(_status_reason(), F.when(F.col("_ok").isNull(), "incomplete"))
-        bad = pages.join(complete, "page_id", "left").select(
-            "page_id", "url", reason.alias("reject_reason"))
-        rejected.write(bad.where(F.col("reject_reason").isNotNull()), batch_id)
-
-    run_batches(stream_table(spark, base_dir, "page_snapshots"), handle,
-                f"{out_dir}/_checkpoint")
-    return credits.read()
+    pages = parse_stream(spark, base_dir, "profile", out_dir)
+    keep_rows(ex.credit_rows_of_pages(pages).select("page_id", "table_kind", "row_pos", "url", *ex.CREDIT_NAMES),
+              f"{out_dir}/credits")
+    keep_rows(ex.unused_pages(pages), f"{out_dir}/rejected")
+    return spark.read.schema(CREDIT_ROW_SCHEMA).parquet(f"{out_dir}/credits")
 
 
 def stream_profile_credits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,48 +79,79 @@ def label_review_stream(spark: SparkSession, base_dir: str, out_dir: str) -> Dat
     """Label exported reviews batch by batch as they arrive."""
     lexicon = read_table(spark, base_dir, "lexicon")
     modifiers = read_table(spark, base_dir, "modifiers")
-
-    labelled = BatchTable(spark, f"{out_dir}/labelled", LABELLED_SCHEMA)
+    labelled = f"{out_dir}/labelled"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        labelled.write(rv.label_reviews(batch, lexicon, modifiers), batch_id)
+        append_once(rv.label_reviews(batch, lexicon, modifiers), labelled, LABELLED_SCHEMA, batch_id, ["src_ord"])
 
-    run_batches(stream_table(spark, base_dir, "review_rows"), handle, f"{out_dir}/_checkpoint")
-    return labelled.read()
+    run_batches(stream_table(spark, base_dir, "review_rows"), handle, f"{labelled}.checkpoint")
+    return batch_rows(spark, labelled, LABELLED_SCHEMA).drop("batch_id")
 
 
 def stream_label_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return label_review_stream(spark, base_dir, fresh_work_path(spark, "label_stream"))
 
 
+PAGE_REVIEWS_SCHEMA = ("page_id bigint, url string, fetched_at timestamp, reviews array<struct<review_pos:int,"
+                       "url:string,review_title:string,review_text:string,title_label:string,text_label:string>>")
+
+
+def labelled_pages(pages: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """One row per reviews page with all its complete reviews, labelled; a page without any keeps its row."""
+    key, labels = ["page_id", "review_pos"], {"review_title": "title_label", "review_text": "text_label"}
+    pages = pages.dropDuplicates(["page_id"])
+    reviews = ex.reviews_of_pages(pages).withColumn("review_date", F.col("review_date").cast("string"))
+    complete = rv.clean_texts(rv.drop_incomplete(reviews)).select(*key, "url", *labels)
+    rows = label_columns(complete, key, labels, lexicon, modifiers)
+    per_page = rows.groupBy("page_id").agg(F.array_sort(F.collect_list(
+        F.struct("review_pos", "url", "review_title", "review_text", "title_label", "text_label"))).alias("reviews"))
+    return pages.select("page_id", "url", "fetched_at").join(per_page, "page_id", "left")
+
+
+def current_review_stream(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """The labelled reviews of every title page as it was fetched last.
+
+    A page is stored as one row that holds all its reviews, so a newer fetch
+    replaces the reviews of an older one at once, even by none. Which fetch is
+    the newest is decided over the stored pages, whatever order they came in.
+    """
+    lexicon = read_table(spark, base_dir, "lexicon")
+    modifiers = read_table(spark, base_dir, "modifiers")
+    path = f"{out_dir}/page_reviews"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append_once(labelled_pages(batch, lexicon, modifiers), path, PAGE_REVIEWS_SCHEMA, batch_id, ["page_id"])
+
+    pages = parse_stream(spark, base_dir, "reviews", out_dir)
+    run_batches(pages.where("problem is null and parse_error is null"), handle, f"{path}.checkpoint")
+    kept = batch_rows(spark, path, PAGE_REVIEWS_SCHEMA)
+    # A page that was delivered twice is stored in two batches; one of them counts.
+    newest = kept.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", "batch_id")).alias("at"))
+    current = kept.join(newest.select("at.page_id", "at.batch_id"), ["page_id", "batch_id"], "left_semi")
+    return current.select("page_id", F.explode("reviews").alias("r")).select(
+        "page_id", "r.review_pos", "r.url", "r.review_title", "r.review_text",
+        F.col("r.title_label").alias("vader_prediction_rtitle"), F.col("r.text_label").alias("vader_prediction_rtext"))
+
+
+def stream_current_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    return current_review_stream(spark, base_dir, fresh_work_path(spark, "current_reviews"))
+
+
 def fetch_day(ts_col: str) -> F.Column:
     """UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts_col) / 86_400_000_000).cast("int"))
 
 
 def count_fetches_daily(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Running fetch counts per (UTC day, kind, status).
+    """Fetch counts per (UTC day, kind, status).
 
-    The counts live in the stream's aggregation state; with no watermark a
-    snapshot that arrives after much later ones still updates its own day.
-    Each batch publishes the whole (small) count table.
+    The stream keeps three narrow columns of every snapshot; a late one counts
+    in its own day, since the counts are taken over all that is kept.
     """
-    counts = (stream_table(spark, base_dir, "page_snapshots")
-              .groupBy(fetch_day("fetched_at").alias("day"), "page_kind", "status")
-              .agg(F.count(F.lit(1)).alias("fetches")))
-    table = VersionedTable(spark, f"{out_dir}/daily")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_tag(str(batch_id)):
-            table.publish(batch, str(batch_id))
-
-    q = (counts.writeStream.outputMode("complete").foreachBatch(handle)
-         .option("checkpointLocation", f"{out_dir}/_checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    latest = table.read()
-    return latest if latest is not None else spark.createDataFrame(
-        [], "day date, page_kind string, status int, fetches bigint")
+    snapshots = stream_table(spark, base_dir, "page_snapshots")
+    keep_rows(snapshots.select(fetch_day("fetched_at").alias("day"), "page_kind", "status"), f"{out_dir}/fetches")
+    fetches = spark.read.schema("day date, page_kind string, status int").parquet(f"{out_dir}/fetches")
+    return fetches.groupBy("day", "page_kind", "status").agg(F.count(F.lit(1)).alias("fetches"))
 
 
 def stream_fetch_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,129 +163,71 @@ SUMMARY_SCHEMA = ("url string, reviews bigint, positive bigint, neutral bigint,
 _SUMMARY_COUNTS = ("reviews", "positive", "neutral", "negative", "title_positive")
 
 
-def sum_counts(rows: DataFrame) -> DataFrame:
-    """Per url, the sums of the review and sentiment counts."""
-    return rows.groupBy("url").agg(*[F.sum(c).cast("bigint").alias(c) for c in _SUMMARY_COUNTS])
-
-
 def title_sentiment_stream(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Per-title review and sentiment counts, updated batch by batch.
 
-    Each batch appends its per-title counts once (by batch id); reading sums
-    them per title, with map-side partial sums, and older batches are folded
-    into a compacted base every few batches.
+    Each batch appends its own counts once; a title's counts are their sums.
     """
     lexicon = read_table(spark, base_dir, "lexicon")
     modifiers = read_table(spark, base_dir, "modifiers")
-    table = MergeOnReadTable(spark, f"{out_dir}/summary", SUMMARY_SCHEMA, sum_counts)
+    path = f"{out_dir}/summary"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_tag(str(batch_id)):
-            table.upsert(rv.title_sentiment_summary(rv.label_reviews(batch, lexicon, modifiers)),
-                         batch_id)
+        counts = rv.title_sentiment_summary(rv.label_reviews(batch, lexicon, modifiers))
+        append_once(counts, path, SUMMARY_SCHEMA, batch_id, ["url"])
 
-    run_batches(stream_table(spark, base_dir, "review_rows"), handle, f"{out_dir}/_checkpoint")
-    return table.read()
+    run_batches(stream_table(spark, base_dir, "review_rows"), handle, f"{path}.checkpoint")
+    return batch_rows(spark, path, SUMMARY_SCHEMA).groupBy("url").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in _SUMMARY_COUNTS])
 
 
 def stream_title_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     return title_sentiment_stream(spark, base_dir, fresh_work_path(spark, "title_sentiment"))
 
 
-MERGED_COLUMNS = ("url", "page_id", "page_kind", "status", "fetched_at", "html")
-
-
-def merge_snapshots(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert: per url keep the usable snapshot fetched last (ties: page_id).
-
-    Unusable snapshots never replace a stored one, and a late-arriving older
-    fetch loses to the stored newer one; merging a batch twice is a no-op.
-    """
-    fresh = batch.where(ex.usable_filter(F.col("status"), F.col("html"))).select(*MERGED_COLUMNS)
-    both = fresh if current is None else current.select(*MERGED_COLUMNS).unionByName(fresh)
-    w = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    return (both.withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1).drop("_rn"))
-
-
 MERGED_SCHEMA = ("url string, page_id bigint, page_kind string, status int, "
                  "fetched_at timestamp, html string")
 
 
 def merge_snapshot_stream(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Upsert streamed snapshots into the current-snapshot table.
+    """The current snapshot of every url over all that have arrived: the usable one fetched last.
 
-    Each batch appends its usable snapshots, reduced to one per url, as a
-    delta; reading keeps the latest per url over the base and the deltas, and
-    a compaction every few batches writes that as the new base.
+    Every usable snapshot is stored once. The current ones are chosen by narrow
+    columns and the place of their row, so no page body is moved, and a snapshot
+    that was delivered twice gives one row.
     """
-    table = MergeOnReadTable(spark, f"{out_dir}/current", MERGED_SCHEMA,
-                             lambda rows: merge_snapshots(None, rows))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_tag(str(batch_id)):
-            table.upsert(batch, batch_id)
-
-    run_batches(stream_table(spark, base_dir, "page_snapshots"), handle,
-                f"{out_dir}/_checkpoint")
-    return table.read()
+    usable = stream_table(spark, base_dir, "page_snapshots").where(ex.usable_filter(F.col("status"), F.col("html")))
+    keep_rows(usable.select("url", "page_id", "page_kind", "status", "fetched_at", "html"), f"{out_dir}/snapshots")
+    kept = spark.read.schema(MERGED_SCHEMA).parquet(f"{out_dir}/snapshots").select(
+        "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    newest = kept.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", "file", "row")).alias("at"))
+    return kept.join(newest.select("at.file", "at.row"), ["file", "row"], "left_semi").drop("file", "row")
 
 
 def merge_page_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_snapshot_stream(spark, base_dir, fresh_work_path(spark, "merged_snapshots"))
 
 
-def merge_credit_export(spark: SparkSession, rows: DataFrame, source_file: str,
-                        store: str) -> DataFrame:
-    """Merge one delivered export file and publish the new titles table.
+def merge_exports(spark: SparkSession, delivered: DataFrame, store: str) -> DataFrame:
+    """Merge delivered export files (credit rows) and publish the titles table over all received so far.
 
-    The file's rows are stored in a new folder.  Only the title releases the
-    file touches are rolled up again, from the rows of every delivery with
-    those release keys (so a late file with earlier export positions still
-    wins de-duplication); the other releases keep their stored rows.  The
-    release table is published as a version whose log entry records the
-    file's folder, then ids are assigned over all releases and the titles
-    table is published whole, with its CSV.  A delivery interrupted before
-    its release version is logged leaves a folder nothing refers to; a file
-    already merged is skipped.
+    Any number of files can be merged at once. Rows received before are left
+    out, so a file may come again; the titles are published whole in `store`,
+    as headed CSV with a leading index, also when an earlier call was stopped
+    before it did so.
     """
-    releases = VersionedTable(spark, f"{store}/releases")
-    titles = VersionedTable(spark, f"{store}/titles")
-    if titles.has_tag(source_file):
-        return titles.read()
-    if not releases.has_tag(source_file):
-        path = f"{store}/received/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        fresh = cr.normalize_credits(spark.read.schema(rows.schema).parquet(path))
-        touched = fresh.select(*cr.RELEASE_KEY).distinct()
-        received = cr.normalize_credits(
-            spark.read.schema(rows.schema).parquet(*releases.input_paths(), path))
-        affected = received.join(touched, list(cr.RELEASE_KEY), "left_semi")
-        rolled = cr.roll_up_titles(cr.dedup_credits(affected))
-        previous = releases.read()
-        if previous is not None:
-            rolled = previous.join(touched, list(cr.RELEASE_KEY), "left_anti").unionByName(rolled)
-        releases.publish(rolled, source_file, input_path=path)
-    v = titles.publish(cr.index_titles(releases.read()), source_file)
-    stored = titles.read(v)
-    csvio.write_csv_with_index_column(stored, f"{store}/titles_csv/v={v}-{uuid.uuid4().hex}", "id",
-                                      [c for c in cr.TITLE_COLUMNS if c != "id"])
-    return stored
+    path = f"{store}/received"
+    delivered.limit(0).write.mode("ignore").parquet(path)
+    before = spark.read.schema(delivered.schema).parquet(path)
+    delivered.join(before.select("src_ord"), "src_ord", "left_anti").select(*delivered.columns).write.mode("append").parquet(path)
+    titles = cr.build_titles(spark.read.schema(delivered.schema).parquet(path))
+    publish_tables(spark, store, {"titles": titles.withColumnRenamed("id", "")})
+    return read_published(spark, store, "titles", csvio.TITLES_CSV_SCHEMA).fillna("")
 
 
 def merge_credit_exports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Deliver each export file of the credit table in turn and merge it."""
-    store = fresh_work_path(spark, "credit_exports")
-    credits = read_table(spark, base_dir, "credit_rows")
-    # One row per export file: a short list of names, not table data.
-    files = [r["source_file"] for r in
-             credits.select("source_file").distinct().orderBy("source_file").collect()]
-    latest = None
-    for name in files:
-        latest = merge_credit_export(spark, credits.where(F.col("source_file") == name), name, store)
-    if latest is None:
-        return cr.build_titles(credits)
-    return latest
+    """Merge all export files that wait in the credit table."""
+    return merge_exports(spark, read_table(spark, base_dir, "credit_rows"), fresh_work_path(spark, "credit_exports"))
 
 
 # --- DuckDB statements of the final results ------------------------------------
