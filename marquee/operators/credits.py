@@ -276,6 +276,37 @@ def lead_cast(titles: DataFrame) -> DataFrame:
     return titles.select("id", "title", first_item(F.col("cast_name")).alias("lead_cast"))
 
 
+def name_key(title: Column) -> Column:
+    """A title in lower case with single spaces, so that spelling variants are equal."""
+    return F.trim(F.regexp_replace(F.lower(title), WS_CLASS + "+", " "))
+
+
+def start_year(year: Column) -> Column:
+    """The first four digits in a row, or null."""
+    return F.nullif(F.regexp_extract(year, "[0-9]{4}", 0), F.lit(""))
+
+
+def link_releases(titles: DataFrame, keys: Sequence[Column] | None = None) -> DataFrame:
+    """Each title release (id) with its film: the releases whose `keys` are all equal.
+
+    The keys are by default the name and the start year; null equals only null.
+    film_id is the smallest id of the film and releases their number. A release
+    without a name is a film of its own.
+    """
+    keys = [name_key(F.col("title")), start_year(F.col("year"))] if keys is None else list(keys)
+    named = titles.select("id", F.when(name_key(F.col("title")) != "", F.struct(*[
+        k.alias(f"k{i}") for i, k in enumerate(keys)])).alias("film"))
+    # A text with a mark for nulls makes the join a plain equality, also for releases without a name.
+    named = named.select("id", F.coalesce(F.to_json("film", {"ignoreNullFields": "false"}), F.col("id").cast("string")).alias("film"))
+    films = named.groupBy("film").agg(F.min("id").alias("film_id"), F.count(F.lit(1)).alias("releases"))
+    return named.join(films, "film").select("id", "film_id", "releases")
+
+
+def percent(score: Column) -> Column:
+    """A score such as '91%' as a number; anything else is null."""
+    return F.when(score.rlike("^[0-9]{1,3}%\\z"), F.rtrim(score, F.lit("%")).try_cast("int"))
+
+
 def score_drift(credits: DataFrame) -> DataFrame:
     """Per title with more than one (tomatometer, box_office): the counts of
     releases, distinct scores, distinct box-office values and credit rows."""

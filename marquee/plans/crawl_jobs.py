@@ -11,7 +11,8 @@ from marquee.operators import extract as ex
 from marquee.operators import reviews as rv
 from marquee.operators.sentiment import label_columns
 from marquee.plans.credit_jobs import titles_table, write_titles
-from marquee.session import fresh_work_path
+from marquee.plans.review_jobs import labelled_reviews
+from marquee.session import fresh_work_path, stored
 from marquee.sources import csv as csvio
 from marquee.sources.tables import read_table
 
@@ -169,6 +170,63 @@ def label_crawled_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
         *CRAWL_KEY, "review_title", "review_text", *CRAWL_LABELS.values())
 
 
+def crawl_plan(work: DataFrame, parsed: DataFrame, cap: int = REVIEW_CAP) -> DataFrame:
+    """What the next review crawl has to do for each work-list title.
+
+    search: no search page; skip: the search found nothing; fetch: no reviews
+    page; load_more: the page advertises more reviews than were loaded, and
+    fewer than `cap` were; done: none of these. Of several reviews pages the
+    one with the most loaded reviews counts.
+    """
+    searched = (parsed.where(F.col("page_kind") == "search")
+                .select(F.col("query_title").alias("title"), F.col("query_cast").alias("lead_cast"))
+                .distinct().withColumn("_searched", F.lit(True)))
+    resolved = resolve(work, ex.search_hits(parsed)).select("id", "title_id")
+    best = F.max(F.struct("loaded", "page_id", "advertised")).alias("_page")
+    pages = (ex.review_totals(parsed).join(parsed.select("page_id", "url"), "page_id")
+             .select(_title_ids("url").alias("_key"), "loaded", "page_id", "advertised").groupBy("_key").agg(best))
+    w = (work.join(searched, ["title", "lead_cast"], "left").join(resolved, "id", "left")
+         # Most rows have no title id; a key of their own keeps them out of one null partition.
+         .withColumn("_key", F.coalesce("title_id", F.concat(F.lit("#"), "id"))).join(pages, "_key", "left"))
+    loaded, advertised = F.col("_page.loaded"), F.col("_page.advertised")
+    action = (F.when(F.col("_searched").isNull(), "search").when(F.col("title_id").isNull(), "skip")
+              .when(F.col("_page").isNull(), "fetch")
+              .when((loaded < advertised) & (loaded < cap), "load_more").otherwise("done"))
+    return w.select("id", "title", "lead_cast", "title_id", action.alias("action"), loaded.alias("loaded"),
+                    advertised.alias("advertised"))
+
+
+def _title_ids(url: str, end: str = "/"):
+    """Every title id that an address names, one row each."""
+    return F.explode(F.array_distinct(F.regexp_extract_all(url, F.lit(f"/title/(tt[0-9]+)(?:{end})"), 1)))
+
+
+def review_crawl_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    snaps = _snapshots(spark, base_dir)
+    pages = ex.current_pages(snaps).where(F.col("page_kind").isin("search", "reviews"))
+    work = stored(cr.lead_cast(titles_table(spark, base_dir)), "work-list")
+    return crawl_plan(work, stored(ex.parse_pages(pages), "parsed-pages"))
+
+
+def critics_and_reviewers(resolved: DataFrame, titles: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Critics and audience scores of each resolved title beside the sentiment of its exported reviews.
+
+    Releases with one title id each get all its reviews; titles without any are absent.
+    """
+    per_title = labelled.select(_title_ids("url", "/|$").alias("title_id"), "vader_prediction_rtext").groupBy("title_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("vader_prediction_rtext") == "positive").alias("_positive"))
+    scores = titles.select("id", *[cr.percent(F.col(c)).alias(c) for c in ("tomatometer", "audience_score")])
+    return resolved.join(per_title, "title_id").join(scores, "id").select(
+        "id", "title", "title_id", "tomatometer", "audience_score", "reviews",
+        (F.col("_positive") / F.col("reviews")).alias("positive_share"))
+
+
+def critics_vs_reviewers(spark: SparkSession, base_dir: str) -> DataFrame:
+    titles = stored(titles_table(spark, base_dir), "titles")
+    hits = ex.search_hits(ex.parsed_current(_snapshots(spark, base_dir), "search"))
+    return critics_and_reviewers(resolve(cr.lead_cast(titles), hits), titles, labelled_reviews(spark, base_dir))
+
+
 def titles_with_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     titles = titles_table(spark, base_dir)
     per_work = labelled_crawl(spark, base_dir, titles).groupBy(F.col("work_id").alias("id")).agg(

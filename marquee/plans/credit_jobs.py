@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import credits as ops
 from marquee.plans import sqltext as q
-from marquee.session import fresh_work_path
+from marquee.session import fresh_work_path, stored
 from marquee.sources import csv as csvio
 from marquee.sources.tables import CREDIT_TEXT_COLUMNS, read_table
 
@@ -198,19 +198,16 @@ SELECT cast_name, count(*) AS credits,
 FROM ({q.NORMALIZED_CREDITS}) WHERE cast_name <> '' GROUP BY cast_name"""
 
 
-def validate_credit_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flag every credit row; write clean and quarantined rows as two tables.
+def validate_credit_rows(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Flag every credit row; store clean rows unchanged and the others with their reason.
 
-    One write, partitioned by outcome: `quality=clean` holds the clean rows
-    and `quality=quarantine` the others with their reason, so each src_ord
-    lands in exactly one of the two folders.
+    `clean` and `quarantine` in `out_dir` are the two tables.
     """
-    out = fresh_work_path(spark, "validated_credits")
-    flagged = ops.flag_credit_rows(_credits(spark, base_dir))
-    (flagged.withColumn("quality", F.when(F.col("valid"), "clean").otherwise("quarantine"))
-     .drop("valid").write.partitionBy("quality").parquet(out))
-    stored = spark.read.parquet(out)
-    return stored.select("src_ord", (F.col("quality") == "clean").alias("valid"), "reason")
+    out = out_dir or fresh_work_path(spark, "validated_credits")
+    flagged = stored(ops.flag_credit_rows(_credits(spark, base_dir)), "flagged-credits")
+    flagged.where("valid").drop("valid", "reason").write.parquet(f"{out}/clean")
+    flagged.where("not valid").drop("valid").write.parquet(f"{out}/quarantine")
+    return flagged.select("src_ord", "valid", "reason")
 
 
 VALIDATE_CREDIT_ROWS_SQL = f"""
@@ -275,6 +272,20 @@ CSV_SINK_INDEXED_SQL = ("SELECT row_number() OVER (ORDER BY src_ord) - 1 AS idx,
                         + " FROM credit_rows")
 
 
+def link_title_releases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The film that each title release belongs to, whatever its scores and spelling."""
+    return ops.link_releases(titles_table(spark, base_dir))
+
+
+# Unicode white space spelled out for RE2, whose \\s is ASCII only.
+_WHITE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+LINK_TITLE_RELEASES_SQL = f"""
+WITH k AS (SELECT id, trim(regexp_replace(lower(title), '{_WHITE}', ' ', 'g')) AS name,
+                  nullif(regexp_extract(year, '[0-9][0-9][0-9][0-9]'), '') AS start FROM ({q.TITLES}))
+SELECT id, min(id) OVER w AS film_id, count(*) OVER w AS releases
+FROM k WINDOW w AS (PARTITION BY name, start, CASE WHEN name = '' THEN id END)"""
+
+
 def score_drift_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Titles whose critics score or box office differs between export rows.
 

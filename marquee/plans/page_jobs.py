@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import text as tx
+from marquee.operators import credits as cr
 from marquee.operators import extract as ex
-from marquee.session import fresh_work_path
+from marquee.session import fresh_work_path, stored
 from marquee.sources import csv as csvio
 from marquee.sources.tables import read_table
 
@@ -320,6 +323,57 @@ def build_filmography(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored
 
 
+def refetch_plan(matched: DataFrame, snaps: DataFrame, parsed_profiles: DataFrame, max_age_days: float = 60,
+                 as_of: datetime | None = None) -> DataFrame:
+    """Whether each listed actor's profile page has to be fetched again, and why.
+
+    Pages that the site lacks and those at most `max_age_days` old are left
+    alone. `as_of` is the time from which ages count, by default that of the
+    latest fetch.
+    """
+    latest = F.lit(as_of) if as_of else F.lit(snaps.agg(F.max("fetched_at")).first()[0])
+    missing = missing_of(matched, snaps, parsed_profiles).select("rank", "reason")
+    # Ranks without a page get a key of their own, which keeps them out of one null partition.
+    fetched = snaps.select(F.col("page_id").alias("_key"), F.col("fetched_at").alias("last_fetched_at"))
+    m = (matched.withColumn("_key", F.coalesce("page_id", -F.col("rank"))).join(fetched, "_key", "left")
+         .join(missing, "rank", "left"))
+    old = F.unix_micros(latest.cast("timestamp")) - F.unix_micros("last_fetched_at") > F.lit(max_age_days * 86_400_000_000)
+    reason = F.coalesce("reason", F.when(old, "stale").otherwise("fresh"))
+    return m.select("rank", "slug", "profile_url", "last_fetched_at", reason.alias("reason"),
+                    (~reason.isin("not_found", "fresh")).alias("refetch"))
+
+
+def profile_refetch_plan(spark: SparkSession, base_dir: str, max_age_days: float = 60) -> DataFrame:
+    matched, snaps, parsed = _crawl_inputs(spark, base_dir)
+    return refetch_plan(stored(matched, "matched-actors"), snaps, parsed, max_age_days)
+
+
+def careers_of(bios: DataFrame, filmography: DataFrame) -> DataFrame:
+    """Per biography: credits, titles, active years and mean critics score.
+
+    Rows without a cast name have their values in the wrong columns, so they
+    count as credits only.
+    """
+    sound = F.col("cast_name").isNotNull()
+    years = F.transform(F.regexp_extract_all("year", F.lit("(?<![0-9])[0-9]{4}(?![0-9])"), 0), lambda y: y.cast("int"))
+    score = F.when(sound, cr.percent(F.col("tomatometer")))
+    per_rank = filmography.groupBy("rank").agg(
+        F.count(F.lit(1)).alias("credits"), F.count_distinct(F.when(sound, F.col("title"))).alias("titles"),
+        F.min(F.when(sound, F.array_min(years))).alias("first_year"), F.max(F.when(sound, F.array_max(years))).alias("last_year"),
+        F.count(score).alias("scored"), F.avg(score).alias("mean_tomatometer"))
+    none = [F.coalesce(c, F.lit(0)).alias(c) for c in ("credits", "titles")]
+    return bios.select("rank", "name", "birth_date").join(per_rank, "rank", "left").select(
+        "rank", "name", "birth_date", *none, "first_year", "last_year",
+        F.coalesce("scored", F.lit(0)).alias("scored"), "mean_tomatometer")
+
+
+def actor_careers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Career summaries of all listed actors with a complete profile page."""
+    matched, _, parsed = _crawl_inputs(spark, base_dir)
+    matched, parsed = stored(matched, "matched-actors"), stored(parsed, "parsed-profiles")
+    return careers_of(bios_of(matched, parsed), filmography_of(matched, parsed))
+
+
 def run_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row of counts for a crawl-extraction run.
 

@@ -24,11 +24,13 @@ SCHEMAS: dict[str, T.StructType] = {
                            *[(c, _S) for c in REVIEW_FIELDS]),
     "world_review_rows": _schema(("src_ord", _L), ("source_file", _S),
                                  *[(c, _S) for c in REVIEW_FIELDS]),
-    "page_snapshots": _schema(("page_id", _L), ("page_kind", _S), ("url", _S),
-                              ("status", _I), ("html", _S), ("query_title", _S),
-                              ("query_cast", _S), ("fetched_at", T.TimestampType())),
+    **{name: _schema(("page_id", _L), ("page_kind", _S), ("url", _S),
+                     ("status", _I), ("html", _S), ("query_title", _S),
+                     ("query_cast", _S), ("fetched_at", T.TimestampType()))
+       for name in ("page_snapshots", "recrawl_snapshots")},
     "lexicon": _schema(("token", _S), ("valence", T.DecimalType(4, 2))),
     "modifiers": _schema(("token", _S), ("kind", _S)),
+    "idioms": _schema(("phrase", _S), ("valence", T.DecimalType(4, 2))),
 }
 
 
