@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import text as tx
-from marquee.operators.sentiment import EDGE_PUNCT, label_columns, score_columns
+from marquee.operators.sentiment import EDGE_PUNCT, idiom_matches, label_columns, score_columns
+from marquee.session import stored
 from marquee.sources.tables import REVIEW_FIELDS
 
 LABEL_COLUMNS = {"review_title": "vader_prediction_rtitle",
@@ -29,15 +30,16 @@ def clean_texts(reviews: DataFrame) -> DataFrame:
 
 
 def label_reviews(reviews: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
-                  expand: bool = False) -> DataFrame:
+                  expand: bool = False, idioms: DataFrame | None = None) -> DataFrame:
     """Complete rows, cleaned, with a polarity label for title and body.
 
-    With `expand`, contracted negations in both texts are written out first.
+    With `expand`, contracted negations in both texts are written out first;
+    with `idioms`, set phrases are scored as a whole.
     """
     cleaned = clean_texts(drop_incomplete(reviews)).select("src_ord", *REVIEW_FIELDS)
     if expand:
         cleaned = cleaned.withColumns({c: tx.expand_negations(F.col(c)) for c in LABEL_COLUMNS})
-    return label_columns(cleaned, ["src_ord"], LABEL_COLUMNS, lexicon, modifiers)
+    return label_columns(cleaned, ["src_ord"], LABEL_COLUMNS, lexicon, modifiers, idioms)
 
 
 def negation_effect(reviews: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
@@ -53,6 +55,22 @@ def negation_effect(reviews: DataFrame, lexicon: DataFrame, modifiers: DataFrame
         "src_ord", *scores.values(), (changed[0] | changed[1]).alias("label_changed"))
 
 
+def idiom_effect(reviews: DataFrame, lexicon: DataFrame, modifiers: DataFrame, idioms: DataFrame) -> DataFrame:
+    """Scores of the complete reviews that hold a set phrase, word by word and with phrases as a whole."""
+    cleaned = clean_texts(drop_incomplete(reviews)).select("src_ord", *LABEL_COLUMNS)
+    texts = cleaned.repartition("src_ord").select("src_ord", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("field"), F.col(c).alias("text")) for c in LABEL_COLUMNS])).alias("t"))
+    tokens = texts.select("src_ord", "t.field", F.posexplode(F.split("t.text", tx.WS_CLASS + "+")).alias("pos", "raw"))
+    holding = idiom_matches(tokens.where("raw <> ''"), ["src_ord"], idioms).select("src_ord").distinct()
+    some = stored(cleaned.join(holding, "src_ord", "left_semi"), "idiom-reviews")
+    plain = {"review_title": "title_score", "review_text": "text_score"}
+    whole = {c: f"{name}_idioms" for c, name in plain.items()}
+    both = (score_columns(some, ["src_ord"], plain, lexicon, modifiers).drop(*LABEL_COLUMNS)
+            .join(score_columns(some, ["src_ord"], whole, lexicon, modifiers, idioms).drop(*LABEL_COLUMNS), "src_ord"))
+    changed = [tx.polarity_label(F.col(plain[c])) != tx.polarity_label(F.col(whole[c])) for c in plain]
+    return both.select("src_ord", *plain.values(), *whole.values(), (changed[0] | changed[1]).alias("label_changed"))
+
+
 def lexicon_gaps(reviews: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     """Per word that neither table has: the reviews whose body uses it, and how many are positive or negative.
 

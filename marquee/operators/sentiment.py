@@ -13,7 +13,8 @@ method (ICWSM 2014), with the lexicon and modifier words given as tables:
 * hits before the first 'but' count half, hits after it one and a half;
 * a non-zero sum grows in magnitude by 0.292 per '!' (at most four) and, for
   '?', 0.18 each when two or three, 0.96 when more;
-* compound = s / sqrt(s² + 15), rounded to four places; no hits gives 0.
+* compound = s / sqrt(s² + 15), rounded to four places; no hits gives 0;
+* optionally, a set phrase counts as one token with a valence of its own.
 
 The rows are hash-partitioned once by their key.  Tokens are exploded inside
 those partitions, looked up in the lexicon and the modifiers, given their three
@@ -108,6 +109,46 @@ def _punctuated(lexicon: DataFrame) -> DataFrame:
     return lexicon.where(F.col("token").rlike(EDGE_PUNCT)).select("token")
 
 
+def idiom_matches(tokens: DataFrame, keys: Sequence[str], idioms: DataFrame) -> DataFrame:
+    """The set phrases of each text: (keys, field, start, words, idiom), where `idiom` is the valence.
+
+    `tokens` has the keys, field, pos and raw. From the left, the longest phrase
+    that begins at a token is taken and the search goes on behind it. The words
+    of a phrase may be in any case and have punctuation at their edges.
+    """
+    longest = idioms.agg(F.max(F.size(F.split("phrase", " ")))).first()[0] or 1
+    part = [*keys, "field"]
+    seq = Window.partitionBy(*part).orderBy("pos")
+    words = tokens.select(*part, "pos", F.regexp_replace(F.lower("raw"), EDGE_PUNCT, "").alias("w0"))
+    words = words.select("*", *[F.lead("w0", k).over(seq).alias(f"w{k}") for k in range(1, longest)])
+    # Only tokens that begin some phrase are looked up with what follows them.
+    begins = idioms.select(F.substring_index("phrase", " ", 1).alias("w0")).distinct()
+    runs = F.array(*[F.concat_ws(" ", *[f"w{k}" for k in range(n)]) for n in range(1, longest + 1)])
+    begun = words.join(begins, "w0", "left_semi").select(*part, "pos", F.explode(F.array_distinct(runs)).alias("phrase"))
+    found = begun.join(idioms.select("phrase", F.col("valence").alias("idiom")), "phrase")
+    size = F.size(F.split("phrase", " "))
+    per_text = found.groupBy(*part).agg(F.array_sort(F.collect_list(
+        F.struct("pos", (-size).alias("order"), size.alias("words"), "idiom"))).alias("found"))
+    taken = F.aggregate("found", F.filter("found", lambda _: F.lit(False)), lambda done, x: F.when(
+        x["pos"] >= F.coalesce(F.try_element_at(done, F.lit(-1))["pos"] + F.try_element_at(done, F.lit(-1))["words"], F.lit(0)),
+        F.array_append(done, x)).otherwise(done))
+    return per_text.select(*part, F.explode(taken).alias("m")).select(*part, F.col("m.pos").alias("start"), "m.words", "m.idiom")
+
+
+def _join_idioms(tokens: DataFrame, keys: Sequence[str], idioms: DataFrame) -> DataFrame:
+    """Replace the tokens of each set phrase by its first one, with the phrase's valence
+    in `idiom` and whether all its words are in capitals in `idiom_caps`."""
+    part = [*keys, "field"]
+    covered = idiom_matches(tokens, keys, idioms).select(*part, "start", "idiom", F.explode(F.sequence(
+        F.col("start"), F.col("start") + F.col("words") - 1)).alias("pos"))
+    marked = tokens.join(covered, [*part, "pos"], "left")
+    whole = Window.partitionBy(*part, "start")
+    caps = F.min(_is_caps(F.regexp_replace("raw", EDGE_PUNCT, ""))).over(whole)
+    rest = marked.where("start is null").select(*part, "pos", "raw", "idiom", F.lit(None).cast("boolean").alias("idiom_caps"))
+    first = marked.where("start is not null").withColumn("idiom_caps", caps).where("pos = start")
+    return rest.unionByName(first.select(*rest.columns))
+
+
 def _sum_by_row(hits: DataFrame, keys: Sequence[str], fields: Sequence[str],
                 value: Column) -> DataFrame:
     return hits.groupBy(*keys).agg(*[
@@ -116,7 +157,7 @@ def _sum_by_row(hits: DataFrame, keys: Sequence[str], fields: Sequence[str],
 
 
 def hit_sums(texts: DataFrame, keys: Sequence[str], fields: Sequence[str],
-             lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+             lexicon: DataFrame, modifiers: DataFrame, idioms: DataFrame | None = None) -> DataFrame:
     """Per row: the decimal hit sum of each field, predecessors by a window.
 
     `texts` should be partitioned by the keys so that nothing below shuffles.
@@ -126,13 +167,20 @@ def hit_sums(texts: DataFrame, keys: Sequence[str], fields: Sequence[str],
     mods = modifiers.select(F.col("token").alias("_mt"), F.col("kind").alias("_kind"))
     tokens = texts.select(*keys, "field",
                           F.posexplode(F.split("text", WS_CLASS + "+")).alias("pos", "raw"))
-    tokens = tokens.where(F.col("raw") != "").join(punct, F.lower("raw") == F.col("_rt"), "left")
+    tokens = tokens.where(F.col("raw") != "")
+    valence, caps, phrase, extra = F.col("_lv"), _is_caps(F.col("tok")), F.lit(False), []
+    if idioms is not None:
+        tokens = _join_idioms(tokens, keys, idioms)
+        valence, caps, extra = F.coalesce("idiom", "_lv"), F.coalesce("idiom_caps", caps), ["idiom", "idiom_caps"]
+        phrase = F.col("idiom").isNotNull()
+    tokens = tokens.join(punct, F.lower("raw") == F.col("_rt"), "left")
     tok = F.when(F.col("_in_lex"), F.col("raw")).otherwise(F.regexp_replace("raw", EDGE_PUNCT, ""))
-    tokens = tokens.select(*keys, "field", "pos", tok.alias("tok")).where(F.length("tok") >= 2)
-    tokens = tokens.withColumn("low", F.lower("tok"))
+    tokens = tokens.select(*keys, "field", "pos", *extra, tok.alias("tok")).where((F.length("tok") >= 2) | phrase)
+    # The words of a phrase are neither hits nor modifiers.
+    tokens = tokens.withColumn("low", F.lower("tok") if idioms is None else F.when(~phrase, F.lower("tok")).otherwise(""))
     tokens = (tokens.join(lex, F.col("low") == F.col("_lt"), "left")
               .join(mods, F.col("low") == F.col("_mt"), "left"))
-    tokens = tokens.select(*keys, "field", "pos", "low", "_lv", _is_caps(F.col("tok")).alias("caps"),
+    tokens = tokens.select(*keys, "field", "pos", "low", valence.alias("_lv"), caps.alias("caps"),
                            _negates(F.col("_kind"), F.col("low")).alias("neg"),
                            _kind_degree(F.col("_kind")).alias("deg"))
     part = [*keys, "field"]
@@ -152,18 +200,19 @@ def hit_sums(texts: DataFrame, keys: Sequence[str], fields: Sequence[str],
 
 
 def score_columns(df: DataFrame, keys: Sequence[str], columns: dict[str, str],
-                  lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+                  lexicon: DataFrame, modifiers: DataFrame, idioms: DataFrame | None = None) -> DataFrame:
     """Add one compound score column per text column.
 
     `columns` maps a text column to the name of its score column.  Null text
-    gives a null score.  `keys` must identify rows uniquely.
+    gives a null score.  `keys` must identify rows uniquely.  With `idioms`
+    (phrase, valence), set phrases are scored as a whole.
     """
     keys, fields = list(keys), list(columns)
     base = df.repartition(*keys)
     stacked = base.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(c).alias("field"), F.col(c).alias("text")) for c in fields])).alias("_t"))
     texts = stacked.select(*keys, "_t.field", "_t.text").where(F.col("text").isNotNull())
-    per_row = hit_sums(texts, keys, fields, lexicon, modifiers)
+    per_row = hit_sums(texts, keys, fields, lexicon, modifiers, idioms)
     out = base.join(per_row, keys, "left")
     for i, c in enumerate(fields):
         total = F.coalesce(F.col(f"_sum_{i}"), F.lit(Decimal("0")))
@@ -172,10 +221,10 @@ def score_columns(df: DataFrame, keys: Sequence[str], columns: dict[str, str],
 
 
 def label_columns(df: DataFrame, keys: Sequence[str], columns: dict[str, str],
-                  lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+                  lexicon: DataFrame, modifiers: DataFrame, idioms: DataFrame | None = None) -> DataFrame:
     """Add one polarity label column per text column (scores not kept)."""
     tmp = {c: f"_score_{i}" for i, c in enumerate(columns)}
-    scored = score_columns(df, keys, tmp, lexicon, modifiers)
+    scored = score_columns(df, keys, tmp, lexicon, modifiers, idioms)
     for c, label in columns.items():
         scored = scored.withColumn(label, polarity_label(F.col(tmp[c])))
     return scored.drop(*tmp.values())

@@ -26,9 +26,10 @@ def _lexicon(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base_dir, "lexicon"), read_table(spark, base_dir, "modifiers")
 
 
-def labelled_reviews(spark: SparkSession, base_dir: str, expand: bool = False) -> DataFrame:
+def labelled_reviews(spark: SparkSession, base_dir: str, expand: bool = False, idioms: bool = False) -> DataFrame:
     """Labelled reviews as a DataFrame (no files written)."""
-    return ops.label_reviews(_reviews(spark, base_dir), *_lexicon(spark, base_dir), expand)
+    phrases = read_table(spark, base_dir, "idioms") if idioms else None
+    return ops.label_reviews(_reviews(spark, base_dir), *_lexicon(spark, base_dir), expand, phrases)
 
 
 def write_labelled_csv(labelled: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -40,13 +41,14 @@ def write_labelled_csv(labelled: DataFrame, path: str, mode: str = "errorifexist
 
 
 def label_reviews(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                  expand: bool = False) -> DataFrame:
+                  expand: bool = False, idioms: bool = False) -> DataFrame:
     """Clean and label exported reviews; store a table and a headed CSV in `out_dir`.
 
-    With `expand`, contracted negations are written out before scoring.
+    With `expand`, contracted negations are written out before scoring; with
+    `idioms`, the phrases of that table are scored as a whole.
     """
     out = out_dir or fresh_work_path(spark, "labelled_reviews")
-    labelled_reviews(spark, base_dir, expand).write.parquet(f"{out}/table")
+    labelled_reviews(spark, base_dir, expand, idioms).write.parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     write_labelled_csv(stored, f"{out}/csv")
     return stored
@@ -62,6 +64,11 @@ def negation_effect(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return ops.negation_effect(_reviews(spark, base_dir), *_lexicon(spark, base_dir))
 
 
+def idiom_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How scoring set phrases as a whole changes the scores of the reviews that hold any."""
+    return ops.idiom_effect(_reviews(spark, base_dir), *_lexicon(spark, base_dir), read_table(spark, base_dir, "idioms"))
+
+
 def lexicon_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words of review bodies that the lexicon lacks, by how often reviews of each label use them."""
     return ops.lexicon_gaps(_reviews(spark, base_dir), *_lexicon(spark, base_dir))
