@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 from bisect import insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -230,20 +230,25 @@ def decoded(ids: bytes, tokens: dict[int, bytes], step: int = 1 << 16) -> str:
     return "".join(parts) + stream.close()
 
 
-def _with(docs: DataFrame, source: str, name: str, kind: T.DataType, arrow: pa.DataType, use,
-          keep: bool = True) -> DataFrame:
-    """`docs` with a column computed from `source` value by value in Arrow batches; keep = False drops `source`."""
-    docs = docs.drop(name)
+IDS = ("token_ids", T.BinaryType(), pa.binary())
+TEXT = ("decoded", T.StringType(), pa.string())
+
+
+def _with(docs: DataFrame, source: str, new: tuple[tuple[str, T.DataType, pa.DataType], ...],
+          use: Callable[[object], tuple], keep: bool = True) -> DataFrame:
+    """`docs` with columns computed from `source` value by value in Arrow batches; keep = False drops `source`."""
+    docs = docs.drop(*[name for name, _, _ in new])
     at = docs.columns.index(source)
     kept = [k for k in range(len(docs.columns)) if keep or k != at]
-    fields = [*[docs.schema.fields[k] for k in kept], T.StructField(name, kind)]
+    fields = [*[docs.schema.fields[k] for k in kept], *[T.StructField(name, kind) for name, kind, _ in new]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, len(whole), OUTPUT_ROWS):
                 batch = whole.slice(first, OUTPUT_ROWS)
-                new = pa.array((use(x.as_py()) for x in batch.column(at)), arrow)
-                yield pa.RecordBatch.from_arrays([*[batch.column(k) for k in kept], new], names=[f.name for f in fields])
+                made = zip(*[use(x.as_py()) for x in batch.column(at)])
+                columns = [pa.array(values, kind) for values, (_, _, kind) in zip(made, new)]
+                yield pa.RecordBatch.from_arrays([*[batch.column(k) for k in kept], *columns], names=[f.name for f in fields])
     return docs.mapInArrow(run, T.StructType(fields))
 
 
@@ -253,8 +258,7 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", keep_text: bool =
     `ranks` is the content of a rank file. No special tokens are recognised. A
     null text counts as empty and has no ids. A column named token_ids is replaced.
     """
-    return _with(docs, text, "token_ids", T.BinaryType(), pa.binary(), lambda x: transducer(ranks).encode(x or ""),
-                 keep_text)
+    return _with(docs, text, (IDS,), lambda x: (transducer(ranks).encode(x or ""),), keep_text)
 
 
 def decode(docs: DataFrame, ranks: bytes, ids: str = "token_ids") -> DataFrame:
@@ -262,4 +266,15 @@ def decode(docs: DataFrame, ranks: bytes, ids: str = "token_ids") -> DataFrame:
 
     Bytes that are no UTF-8 become replacement characters; an unknown id is an error.
     """
-    return _with(docs, ids, "decoded", T.StringType(), pa.string(), lambda x: decoded(x or b"", tokens_by_id(ranks)))
+    return _with(docs, ids, (TEXT,), lambda x: (decoded(x or b"", tokens_by_id(ranks)),))
+
+
+def encode_and_decode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
+    """Replace the text by `token_ids` and by `decoded`, the text that these give, to verify an encoding.
+
+    One Python worker for each task does both, which takes half the memory of `encode` and then `decode`.
+    """
+    def both(x: str | None) -> tuple[bytes, str]:
+        ids = transducer(ranks).encode(x or "")
+        return ids, decoded(ids, tokens_by_id(ranks))
+    return _with(docs, text, (IDS, TEXT), both, keep=False)

@@ -85,9 +85,7 @@ def ranks(spark: SparkSession) -> bytes:
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token counts of every document, and digests of its ids and of the text decoded from them."""
-    vocabulary = ranks(spark)
-    coded = byte_pairs.encode(table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary, keep_text=False)
-    return byte_pairs.decode(coded, vocabulary).select(
+    return byte_pairs.encode_and_decode(table(spark, base_dir, "documents").select("doc_id", "text"), ranks(spark)).select(
         "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

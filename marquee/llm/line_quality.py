@@ -12,10 +12,16 @@ from .common import SPACE_CLASS, bind, spare_names, words
 
 WINDOW = 5
 
-# Phrases of site furniture; a line that holds one says nothing of its own.
-BOILERPLATE = ("all rights reserved", "accept all cookies", "cookie policy", "cookie settings",
-               "enable javascript", "privacy policy", "skip to content", "terms of service",
-               "terms of use")
+# Phrases of site furniture in English, German, French and Spanish; a line that holds one says nothing of its own.
+BOILERPLATE = (
+    "all rights reserved", "accept all cookies", "cookie policy", "cookie settings", "enable javascript", "privacy policy",
+    "skip to content", "terms of service", "terms of use",
+    "alle rechte vorbehalten", "alle cookies akzeptieren", "cookie-richtlinie", "cookie-einstellungen", "javascript aktivieren",
+    "datenschutzerklärung", "zum inhalt springen", "nutzungsbedingungen",
+    "tous droits réservés", "accepter tous les cookies", "politique de cookies", "gérer les cookies", "activer javascript",
+    "politique de confidentialité", "aller au contenu", "conditions d'utilisation",
+    "todos los derechos reservados", "aceptar todas las cookies", "política de cookies", "configuración de cookies",
+    "habilitar javascript", "política de privacidad", "saltar al contenido", "condiciones de uso")
 
 # Marks between the entries of a menu.
 MENU_MARKS = "|»›•·"

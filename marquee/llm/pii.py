@@ -8,7 +8,7 @@ labelled lines and finds numbers and addresses that the patterns miss.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .common import words
 from .textbytes import span_hashes, text_bytes, word_bounds
 
 KINDS = ("email", "ip", "card", "phone")
@@ -187,18 +188,19 @@ def decode(field: Field, texts: pa.Array) -> tuple[np.ndarray, ...]:
     return owner[hit], starts[hit] - offsets[owner[hit]], ends[hit] - offsets[owner[hit]], label[hit]
 
 
-def example_lines(count: int = 600, seed: int = 5) -> list[tuple[str, list[str]]]:
-    """Labelled lines made by rule: invented words around invented numbers.
+# How personal data and what looks like it are written; `#` stands for a digit, `w` for a word and `W` for a capital.
+FORMS = (
+    ("w.w@w.w", "email"), ("w##@w.w.w", "email"), ("w@w.w,", "email"), ("w_w@w-w.w", "email"),
+    ("##.##.##.##", "ip"), ("###.#.##.#", "ip"), ("#### #### #### ####", "card"), ("################", "card"),
+    ("####-####-####-####", "card"), ("+# (###) ###-####", "phone"), ("+## ### ### ####", "phone"),
+    ("(###) ###-####", "phone"), ("###-###-####", "phone"), ("###-##-####", "id"), ("###-##-####.", "id"),
+    ("#.#", "other"), ("#.#.", "other"), ("#.", "other"), ("####", "other"), ("##:##", "other"), ("#,###", "other"),
+    ("####-##-##", "other"), ("w=#w##w#", "other"), ("w##w##w##w##", "other"), ("$#.##", "other"), ("##%", "other"),
+    ("WWW##W#WW", "other"), ("w/w", "other"), ("(w)", "other"), ("w-w", "other"), ("\"#w##w#\"", "other"), ("##", "other"))
 
-    `#` stands for a digit and `w` for a word; each form has its label.
-    """
-    forms = [("w.w@w.w", "email"), ("w##@w.w.w", "email"), ("w@w.w,", "email"), ("w_w@w-w.w", "email"),
-             ("##.##.##.##", "ip"), ("###.#.##.#", "ip"), ("#### #### #### ####", "card"), ("################", "card"),
-             ("####-####-####-####", "card"), ("+# (###) ###-####", "phone"), ("+## ### ### ####", "phone"),
-             ("(###) ###-####", "phone"), ("###-###-####", "phone"), ("###-##-####", "id"), ("###-##-####.", "id"),
-             ("#.#", "other"), ("#.#.", "other"), ("#.", "other"), ("####", "other"), ("##:##", "other"), ("#,###", "other"),
-             ("####-##-##", "other"), ("w=#w##w#", "other"), ("w##w##w##w##", "other"), ("$#.##", "other"), ("##%", "other"),
-             ("WWW##W#WW", "other"), ("w/w", "other"), ("(w)", "other"), ("w-w", "other"), ("\"#w##w#\"", "other"), ("##", "other")]
+
+def example_lines(count: int = 600, seed: int = 5, forms: Sequence[tuple[str, str]] = FORMS) -> list[tuple[str, list[str]]]:
+    """Labelled lines made by rule: invented words around invented numbers of the given forms."""
     rng = np.random.default_rng(seed)
     word = lambda: "".join(rng.choice(list("aeinorstl"), rng.integers(2, 8)))
     lines = []
@@ -239,8 +241,7 @@ def find_pii(docs: DataFrame, field: Field, text: str = "text", masked: bool = T
                 lead = len(held) - len(held.lstrip(".,;:!?\"'<>[]{}"))
                 held = held.strip(".,;:!?\"'<>[]{}")
                 span = (s + lead, label - 1, s + lead + len(held))
-                # Only addresses hold letters; a number with letters is some other code.
-                right = "@" in held if label == 1 else not re.search("[^\\W\\d_]", held)
+                right = plausible(LABELS[label], held)
                 if held and right and all(b[2] <= span[0] or span[2] <= b[0] for b in found[row]):
                     more.setdefault(row, []).append(span)
             spans = [sorted([(*s, LABELS[s[1] + 1], True) for s in base] + [(*s, LABELS[s[1] + 1], False) for s in more.get(row, ())])
@@ -288,8 +289,33 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def trained_field() -> Field:
-    return train(example_lines())
+def plausible(label: str, text: str) -> bool:
+    """Whether words that the field labels can be that at all: only addresses hold
+    letters, a card number passes its check digit, a phone number has 7 to 15 digits."""
+    digits = re.sub("[^0-9]", "", text)
+    if label == "email":
+        return "@" in text
+    if re.search("[^\\W\\d_]", text):
+        return False
+    return {"card": 14 <= len(digits) <= 19 and luhn(digits), "phone": 7 <= len(digits) <= 15}.get(label, True)
+
+
+# A field is fitted to at most so many labelled lines, which the driver holds.
+MOST_LINES = 20_000
+
+
+def trained_field(labelled: DataFrame | None = None, most: int = MOST_LINES) -> Field:
+    """A field fitted to `labelled`: text, and labels with one of LABELS for each of its words.
+
+    Of more than `most` rows, those of the smallest hashes are taken. Rows with
+    a null, or with another number of labels than words, are left out. Without
+    a table the field learns from `example_lines`.
+    """
+    if labelled is None:
+        return train(example_lines())
+    fit = labelled.where((F.size("labels") == F.size(words(F.col("text")))) & (F.size("labels") > 0)
+                         & F.forall("labels", lambda x: F.coalesce(x.isin(*LABELS), F.lit(False))))
+    return train([(r.text, r.labels) for r in fit.select("text", "labels").orderBy(F.xxhash64("text"), "text").limit(most).collect()])
 
 
 def masked_documents(docs: DataFrame, field: Field, text: str = "text") -> DataFrame:

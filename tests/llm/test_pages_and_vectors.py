@@ -87,3 +87,9 @@ def test_near_vectors_equal_all_pairs(spark):
     found = sum(links[k] for k in range(300))
     assert len(got) == 306 and all(links[k] <= want[k] for k in range(300)) and found >= 0.98 * want.sum()
     assert all(links[k] == 0 for k in range(300, 305))
+    group = list(range(300))
+    for a, b in zip(*np.nonzero(np.triu(unit @ unit.T >= 0.95, 1))):
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    same = [r for r in got if r.vec_id is not None and r.vec_id < 300 and r.component_id == group[r.vec_id]]
+    assert len(same) >= 0.98 * 300 and all(r.kept == (r.vec_id == r.component_id) for r in got if r.vec_id is not None)

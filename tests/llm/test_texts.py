@@ -135,6 +135,24 @@ def test_field_labels_held_out_lines():
     assert right >= 0.93 * len(held_out)
 
 
+def test_field_labels_forms_it_has_not_seen(spark):
+    """Learned from a table of labelled rows; rows that cannot be used are left out."""
+    rows = [(text, labels) for text, labels in pii.example_lines()] + [(None, None), ("two words", ["other"]), ("x", ["name"]), ("", [])]
+    field = pii.trained_field(spark.createDataFrame(rows, "text string, labels array<string>"))
+    unseen = {"#.###.##.###": "ip", "#### ###### #####": "card", "+### ## ### ####": "phone", "## ## ## ## ##": "phone", "### ### ####": "phone",
+              "##w": "other", "#/#/####": "other", "##:##:##": "other", "w:##": "other", "#.###,##": "other", "w#w-##": "other"}
+    for form in unseen.items():
+        lines = pii.example_lines(60, seed=3, forms=[form])
+        found = [pii.decode(field, pii.pa.array([text]))[3].tolist() for text, _ in lines]
+        assert sum(f == [pii.LABELS.index(x) for x in labels if x != "other"] for f, (_, labels) in zip(found, lines)) >= 54, form
+
+
+def test_card_numbers_have_a_valid_check_digit(spark):
+    texts = ["pay 4111-1111-1111-1112 now", "pay 4111-1111-1111-1111 now", "call 555-010-7788 now"]
+    got = pii.find_pii(docs(spark, [(k, t, "a") for k, t in enumerate(texts)]), pii.trained_field()).collect()
+    assert {r.doc_id: [s.kind for s in r.pii] for r in got} == {0: [], 1: ["card"], 2: ["phone"]}
+
+
 def test_pattern_spans_and_mask(spark):
     text = "é mail ann.b@mail.example.com or +1 (555) 010-7788, 10.0.0.1, card 4111 1111 1111 1111; 300.1.1.1 stays"
     row = pii.find_pii(docs(spark, [(1, text, "a")]), pii.trained_field()).first()
@@ -152,6 +170,15 @@ def test_resampling_prefers_texts_like_the_target(spark):
     assert len(picked) == 200 and all(r.doc_id % 2 for r in picked)
 
 
+def test_encoding_keeps_columns_and_decodes_to_the_text(spark):
+    ranks = b"\n".join(byte_pairs.base64.b64encode(bytes([k])) + b" %d" % k for k in range(256))
+    both = byte_pairs.encode_and_decode(docs(spark), ranks)
+    apart = byte_pairs.decode(byte_pairs.encode(docs(spark), ranks, keep_text=False), ranks)
+    assert both.exceptAll(apart.select(*both.columns)).isEmpty() and set(MINE) < set(both.columns)
+    assert sorted(r.decoded for r in both.collect()) == sorted(text or "" for _, text, _ in ODD)
+    assert byte_pairs.encode_and_decode(docs(spark, []), ranks).isEmpty()
+
+
 @pytest.mark.parametrize("lookahead", [1, 7, 1024])
 def test_byte_pairs_equal_repeated_merging(monkeypatch, lookahead):
     """A tiny vocabulary: the transducer gives what merging by rank gives, and decodes to the text."""
