@@ -203,19 +203,29 @@ def reviews_fields(root: Node) -> dict:
     header = _first(n for n in els if n.has_class_token("header"))
     span = _first(n for n in header.elements() if n.tag == "span") if header is not None else None
     main = _first(n for n in els if n.attrs.get("id") == "main")
-    loaded = (sum(1 for n in main.elements() if n.has_class_token("review-container"))
-              if main is not None else 0)
+    boxes = [n for n in main.elements() if n.has_class_token("review-container")] if main is not None else []
     link = _first(a for n in els if n.tag == "div" and n.class_is("parent")
                   for h3 in n.child_elements("h3") for a in h3.child_elements("a"))
+    lists = {
+        "r_titles": [n for n in els if n.tag == "a" and n.class_is("title")],
+        "r_contents": [n for n in els if n.tag == "div" and n.class_is("content")],
+        "r_authors": [a for n in els if n.tag == "span" and n.class_is("display-name-link") for a in n.child_elements("a")],
+        "r_dates": [n for n in els if n.tag == "span" and n.class_is("review-date")],
+    }
+    places = {id(n): (name, k) for name, nodes in lists.items() for k, n in enumerate(nodes)}
+    own = []
+    for box in boxes:
+        first: dict = {}
+        for n in box.elements():
+            name, k = places.get(id(n), (None, None))
+            first.setdefault(name, k)
+        own.append({name: first.get(name) for name in lists})
     return {
         "advertised_text": span.text() if span is not None else None,
-        "loaded": loaded,
+        "loaded": len(boxes),
         "movie_name": link.rendered() if link is not None else None,
-        "r_titles": [n.rendered() for n in els if n.tag == "a" and n.class_is("title")],
-        "r_contents": [n.rendered() for n in els if n.tag == "div" and n.class_is("content")],
-        "r_authors": [a.rendered() for n in els if n.tag == "span" and n.class_is("display-name-link")
-                      for a in n.child_elements("a")],
-        "r_dates": [n.rendered() for n in els if n.tag == "span" and n.class_is("review-date")],
+        **{name: [n.rendered() for n in nodes] for name, nodes in lists.items()},
+        "r_own": own,
     }
 
 
@@ -234,6 +244,8 @@ PAGE_FIELDS = pa.schema([
     ("advertised_text", _STR), ("loaded", pa.int32()), ("movie_name", _STR),
     ("r_titles", pa.list_(_STR)), ("r_contents", pa.list_(_STR)),
     ("r_authors", pa.list_(_STR)), ("r_dates", pa.list_(_STR)),
+    # Per review box, the places of its own fields in these four lists.
+    ("r_own", pa.list_(pa.struct([(name, pa.int32()) for name in ("r_titles", "r_contents", "r_authors", "r_dates")]))),
 ])
 
 # Spark DDL of PAGE_FIELDS, for mapInArrow.
@@ -244,7 +256,8 @@ PAGE_FIELDS_DDL = (
     "movie_rows array<array<string>>, tv_rows array<array<string>>, "
     "hits array<struct<hit_title:string,title_id:string>>, advertised_text string, "
     "loaded int, movie_name string, r_titles array<string>, r_contents array<string>, "
-    "r_authors array<string>, r_dates array<string>")
+    "r_authors array<string>, r_dates array<string>, "
+    "r_own array<struct<r_titles:int,r_contents:int,r_authors:int,r_dates:int>>")
 
 _BY_KIND = {"listing": listing_fields, "profile": profile_fields,
             "search": search_fields, "reviews": reviews_fields}

@@ -6,6 +6,8 @@ and never leave the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,14 +44,14 @@ REVIEWS_SUFFIX = "/reviews/?ref_=tt_ql_urv"
 PROFILE_PREFIX = "https://critics.example/celebrity/"
 
 
-def is_missing(c: Column) -> Column:
+def is_missing(c: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """True when a text value is null or exactly one of the null tokens."""
-    return c.isNull() | c.isin(*NULL_TOKENS)
+    return c.isNull() | c.isin(*tokens)
 
 
-def null_token_to_empty(c: Column) -> Column:
+def null_token_to_empty(c: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """Null or a null token becomes the empty string; other text unchanged."""
-    return F.when(is_missing(c), F.lit("")).otherwise(c)
+    return F.when(is_missing(c, tokens), F.lit("")).otherwise(c)
 
 
 def null_token_to_null(c: Column) -> Column:

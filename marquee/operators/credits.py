@@ -7,14 +7,17 @@ Export order is the `src_ord` column; every "first" below means smallest
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.text import (
-    WS_CLASS, first_item, is_missing, null_token_to_empty)
+    NULL_TOKENS, WS_CLASS, first_item, is_missing, null_token_to_empty)
 from marquee.operators.indexing import dense_index
+from marquee.session import stored
 from marquee.sources.tables import CREDIT_TEXT_COLUMNS
 
 CREDIT_COLUMNS = ("src_ord", *CREDIT_TEXT_COLUMNS)
@@ -35,25 +38,22 @@ def fill_nulls(credits: DataFrame) -> DataFrame:
         "src_ord", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CREDIT_TEXT_COLUMNS])
 
 
-def normalize_credits(credits: DataFrame) -> DataFrame:
-    """Null and the 19 null tokens become '' in the seven text columns."""
+def normalize_credits(credits: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """Null and the null tokens (by default 19) become '' in the seven text columns."""
     return credits.select(
-        "src_ord", *[null_token_to_empty(F.col(c)).alias(c) for c in CREDIT_TEXT_COLUMNS])
+        "src_ord", *[null_token_to_empty(F.col(c), null_tokens).alias(c) for c in CREDIT_TEXT_COLUMNS])
 
 
-def dedup_credits(normalized: DataFrame) -> DataFrame:
-    """Keep the first row per (cast_name, title, tomatometer, box_office).
+def dedup_credits(normalized: DataFrame, keys: Sequence[str] = DEDUP_KEY) -> DataFrame:
+    """Keep the first row per value of the keys.
 
     `min` over a struct led by `src_ord` picks the earliest row and allows
     map-side partial aggregation, so repeated rows collapse before the
     shuffle; the key includes the actor, which spreads heavy titles.
     """
-    first = F.min(F.struct("src_ord", "audience_score", "character_name", "year"))
-    return (normalized.groupBy(*DEDUP_KEY).agg(first.alias("_f"))
-            .select(F.col("_f.src_ord").alias("src_ord"), "tomatometer",
-                    F.col("_f.audience_score").alias("audience_score"), "title",
-                    F.col("_f.character_name").alias("character_name"), "box_office",
-                    F.col("_f.year").alias("year"), "cast_name"))
+    first = F.min(F.struct(*[c for c in CREDIT_COLUMNS if c not in keys]))
+    return normalized.groupBy(*keys).agg(first.alias("_f")).select(
+        *[c if c in keys else F.col(f"_f.{c}").alias(c) for c in CREDIT_COLUMNS])
 
 
 def _ordered_join(sorted_items: Column, field: str, sep: str = ", ") -> Column:
@@ -109,36 +109,101 @@ def first_values(grouped: DataFrame) -> DataFrame:
         first_item(F.col("years")).alias("year_first"))
 
 
-def roll_up_titles(deduped: DataFrame) -> DataFrame:
+def roll_up_titles(deduped: DataFrame, keys: Sequence[str] = RELEASE_KEY) -> DataFrame:
     """One row per title release with ordered cast and characters, no id yet.
 
-    Only the cast and character lists are collected; the first row's scores
-    and year come from a `min` over a struct, which combines map-side.
+    Only the cast and character lists are collected; other values come from the
+    first row by a `min` over a struct, which combines map-side.
     """
-    g = ordered_lists(deduped, RELEASE_KEY, ["cast_name", "character_name"],
-                      firsts=["audience_score", "year"])
-    return g.select(
-        "title", "cast_name", "tomatometer",
-        first_item(F.col("_first.audience_score")).alias("audience_score"),
-        "character_name", "box_office", first_item(F.col("_first.year")).alias("year"))
+    lists = [c for c in ("cast_name", "character_name") if c not in keys]
+    firsts = [c for c in CREDIT_TEXT_COLUMNS if c not in (*keys, *lists)]
+    g = ordered_lists(deduped, keys, lists, firsts=firsts)
+    return g.select(*[first_item(F.col(f"_first.{c}")).alias(c) if c in firsts else c for c in TITLE_COLUMNS if c != "id"])
 
 
-def build_titles(credits: DataFrame) -> DataFrame:
+def build_titles(credits: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS, dedup_key: Sequence[str] = DEDUP_KEY,
+                 release_key: Sequence[str] = RELEASE_KEY) -> DataFrame:
     """Credit rows to the titles table: one row per title release.
 
-    `id` follows the release keys sorted as uncut strings (binary order);
-    tomatometer and box office are cut to their first value after sorting.
+    `null_tokens` are the texts that count as missing, `dedup_key` the columns
+    in which repeated credits are equal, and `release_key` those that make a
+    release. `id` follows the release keys sorted as uncut strings (binary
+    order); tomatometer and box office are cut to their first value after
+    sorting.
     """
-    return index_titles(roll_up_titles(dedup_credits(normalize_credits(credits))))
+    deduped = dedup_credits(normalize_credits(credits, null_tokens), dedup_key)
+    indexed = dense_index(roll_up_titles(deduped, release_key), list(release_key), "id")
+    return indexed.select(*[first_item(F.col(c)).alias(c) if c in ("tomatometer", "box_office") else c for c in TITLE_COLUMNS])
 
 
-def index_titles(rolled: DataFrame) -> DataFrame:
-    """Rolled-up releases (uncut keys) to titles rows: dense id, keys cut."""
-    indexed = dense_index(rolled, list(RELEASE_KEY), "id")
-    return indexed.select(
-        "id", "title", "cast_name", first_item(F.col("tomatometer")).alias("tomatometer"),
-        "audience_score", "character_name",
-        first_item(F.col("box_office")).alias("box_office"), "year")
+class Grouping(NamedTuple):
+    """How credits become titles; see `build_titles`."""
+
+    name: str
+    null_tokens: Sequence[str] = NULL_TOKENS
+    dedup_key: Sequence[str] = DEDUP_KEY
+    release_key: Sequence[str] = RELEASE_KEY
+
+
+GROUPINGS = (Grouping("standard"), Grouping("empty_only", null_tokens=("",)),
+             Grouping("with_role", dedup_key=(*DEDUP_KEY, "character_name")),
+             Grouping("with_year", dedup_key=(*DEDUP_KEY, "year"), release_key=(*RELEASE_KEY, "year")),
+             Grouping("title_only", dedup_key=("cast_name", "title"), release_key=("title",)))
+
+
+def grouping_effect(credits: DataFrame, groupings: Sequence[Grouping] = GROUPINGS) -> DataFrame:
+    """Per grouping: the credits kept and dropped as repeats, the titles, and the credits of the largest."""
+    def counts(g: Grouping) -> DataFrame:
+        kept = dedup_credits(normalize_credits(credits, g.null_tokens), g.dedup_key)
+        sizes = kept.groupBy(*g.release_key).agg(F.count(F.lit(1)).alias("n"))
+        return sizes.agg(F.lit(g.name).alias("setting"), F.coalesce(F.sum("n"), F.lit(0)).alias("kept"),
+                         F.count(F.lit(1)).alias("titles"), F.coalesce(F.max("n"), F.lit(0)).alias("largest"))
+    rows = reduce(DataFrame.unionByName, map(counts, groupings))
+    total = credits.count()
+    return rows.select("setting", "kept", (F.lit(total) - F.col("kept")).alias("dropped"), "titles", "largest")
+
+
+def dollars(box_office: Column) -> Column:
+    """A figure such as '$12.3M' in whole dollars; anything else is null."""
+    number = F.regexp_extract(box_office, r"^\$([0-9]+(?:\.[0-9]+)?)[KMB]\z", 1).try_cast("decimal(28,9)")
+    unit = F.right(box_office, F.lit(1))
+    times = F.when(unit == "K", 1_000).when(unit == "M", 1_000_000).otherwise(1_000_000_000)
+    return F.floor(number * times).cast("bigint")
+
+
+def box_office_by_year(titles: DataFrame) -> DataFrame:
+    """Films, films with a box office and its sum per start year; a film counts once, with its largest figure."""
+    films = (link_releases(titles).join(titles.select("id", start_year(F.col("year")).cast("int").alias("year"), "box_office"), "id")
+             .groupBy("film_id", "year").agg(F.max(dollars(F.col("box_office"))).alias("dollars")))
+    return films.groupBy("year").agg(F.count(F.lit(1)).alias("films"), F.count("dollars").alias("earning_films"),
+                                     F.coalesce(F.sum("dollars"), F.lit(0)).alias("box_office"))
+
+
+def actor_distances(credits: DataFrame, start: str | None = None) -> DataFrame:
+    """How many shared title releases lie between one actor and every other.
+
+    `start` is by default the actor with the most releases. Each step goes from
+    the actors reached last to their releases and on to the cast of those, and
+    looks at every release once. Actors out of reach have no distance.
+    """
+    named = normalize_credits(credits).where((F.col("title") != "") & (F.col("cast_name") != ""))
+    casts = stored(named.select(*RELEASE_KEY, "cast_name").distinct(), "casts")
+    actors = stored(casts.groupBy("cast_name").agg(F.count(F.lit(1)).alias("titles")), "actors")
+    if start is None:
+        first = actors.orderBy(F.desc("titles"), "cast_name").first()
+        start = first["cast_name"] if first else ""
+    reached = actors.where(F.col("cast_name") == start).select("cast_name", F.lit(0).alias("distance"))
+    newest, open_casts, distance = reached, casts, 0
+    while True:
+        distance += 1
+        seen = open_casts.join(newest, "cast_name", "left_semi").select(*RELEASE_KEY).distinct()
+        met = open_casts.join(seen, list(RELEASE_KEY)).select("cast_name").distinct()
+        newest = stored(met.join(reached, "cast_name", "left_anti").select("cast_name", F.lit(distance).alias("distance")), "reached")
+        if newest.isEmpty():
+            break
+        open_casts = stored(open_casts.join(seen, list(RELEASE_KEY), "left_anti"), "open-casts")
+        reached = reached.union(newest)
+    return actors.join(reached, "cast_name", "left").select("cast_name", "distance", "titles")
 
 
 def sort_titles(credits: DataFrame) -> DataFrame:

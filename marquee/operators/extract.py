@@ -240,6 +240,52 @@ def reviews_of_pages(parsed: DataFrame, *also: str) -> DataFrame:
         F.col("_r.r_dates").alias("date_raw"), *also)
 
 
+def own_reviews(parsed: DataFrame) -> DataFrame:
+    """One row per review with the fields that stand inside it; what it lacks is null, never a neighbour's.
+
+    `repaired` tells whether pairing the page-wide lists by position gives another row, or none.
+    """
+    p = parsed.where(F.col("page_kind") == "reviews").select(
+        F.col("url").alias("page_url"), "r_titles", "r_contents", "r_authors", "r_dates", F.posexplode("r_own").alias("_pos", "_own"))
+    lists = ("r_titles", "r_contents", "r_authors", "r_dates")
+    paired = F.col("_pos") < F.least(*[F.size(c) for c in lists])
+    moved = F.lit(False)
+    for c in lists:
+        moved = moved | ~F.get(c, F.col(f"_own.{c}")).eqNullSafe(F.get(c, F.col("_pos")))
+    own = {c: F.get(c, F.col(f"_own.{c}")) for c in lists}
+    return p.select("page_url", (F.col("_pos") + 1).cast("int").alias("review_pos"),
+                    tx.flatten_newlines(own["r_titles"]).alias("review_title"), tx.flatten_newlines(own["r_contents"]).alias("review_text"),
+                    own["r_authors"].alias("review_author"), tx.review_date(own["r_dates"]).alias("review_date"),
+                    own["r_dates"].alias("date_raw"), (~paired | moved).alias("repaired"))
+
+
+def credit_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Credits that differ between two parsed crawls, per profile url and title.
+
+    Only urls with a complete profile page in both crawls are compared, so a
+    failed fetch removes nothing. Repeated credits count, their order does not.
+    """
+    urls = actor_bios(before).select("url").intersect(actor_bios(after).select("url"))
+    order = F.struct(F.when(F.col("table_kind") == "movie", 0).otherwise(1).alias("kind"), "row_pos")
+
+    def credits(parsed: DataFrame, old: int) -> DataFrame:
+        return credit_rows_of_pages(parsed).select("url", "table_kind", *CREDIT_NAMES, F.lit(old).alias("old"),
+                                                   F.struct(order.alias("at"), "tomatometer").alias("place"))
+    both = credits(before, 1).unionByName(credits(after, 0)).join(urls, "url", "left_semi")
+    old = F.col("old") == 1
+    per_credit = both.groupBy("url", "table_kind", *CREDIT_NAMES).agg(
+        F.count_if(old).alias("n_before"), F.count_if(~old).alias("n_after"),
+        F.min(F.when(old, F.col("place"))).alias("first_before"), F.min(F.when(~old, F.col("place"))).alias("first_after"))
+    per_title = per_credit.groupBy("url", "title").agg(
+        F.sum("n_before").alias("credits_before"), F.sum("n_after").alias("credits_after"),
+        F.max(F.col("n_before") != F.col("n_after")).alias("differs"),
+        F.min_by("first_before.tomatometer", "first_before.at").alias("tomatometer_before"),
+        F.min_by("first_after.tomatometer", "first_after.at").alias("tomatometer_after"))
+    change = F.when(F.col("credits_before") == 0, "added").when(F.col("credits_after") == 0, "removed").otherwise("changed")
+    return per_title.where("differs").select("url", "title", change.alias("change"), "credits_before", "credits_after",
+                                             "tomatometer_before", "tomatometer_after")
+
+
 # --- page outcomes -------------------------------------------------------------
 
 def unused_pages(parsed: DataFrame) -> DataFrame:

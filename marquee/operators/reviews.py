@@ -42,17 +42,40 @@ def label_reviews(reviews: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     return label_columns(cleaned, ["src_ord"], LABEL_COLUMNS, lexicon, modifiers, idioms)
 
 
-def negation_effect(reviews: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
-    """Scores of the complete reviews with an n't, as they are and with it written out."""
-    cleaned = clean_texts(drop_incomplete(reviews)).select("src_ord", *LABEL_COLUMNS)
-    some = cleaned.where(F.col("review_title").contains("n't") | F.col("review_text").contains("n't"))
-    both = some.withColumns({f"{c}_expanded": tx.expand_negations(F.col(c)) for c in LABEL_COLUMNS})
-    scores = {"review_title": "title_score", "review_text": "text_score",
-              "review_title_expanded": "title_score_expanded", "review_text_expanded": "text_score_expanded"}
-    changed = [tx.polarity_label(F.col(c)) != tx.polarity_label(F.col(f"{c}_expanded"))
-               for c in ("title_score", "text_score")]
-    return score_columns(both, ["src_ord"], scores, lexicon, modifiers).select(
-        "src_ord", *scores.values(), (changed[0] | changed[1]).alias("label_changed"))
+def expanded_scores(reviews: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """All complete reviews with contracted negations written out, the scores of these texts, and the
+    texts as they were (`_title`, `_text`) where either holds a contraction."""
+    cleaned = clean_texts(drop_incomplete(reviews)).select("src_ord", *REVIEW_FIELDS)
+    some = F.col("review_title").contains("n't") | F.col("review_text").contains("n't")
+    both = cleaned.select("*", F.when(some, F.col("review_title")).alias("_title"), F.when(some, F.col("review_text")).alias("_text"))
+    both = both.withColumns({c: tx.expand_negations(F.col(c)) for c in LABEL_COLUMNS})
+    return score_columns(both, ["src_ord"], {"review_title": "title_score_expanded", "review_text": "text_score_expanded"}, lexicon, modifiers)
+
+
+def negation_effect(expanded: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Scores of the reviews with an n't, as they are and with it written out; `expanded` is from `expanded_scores`."""
+    some = expanded.where("_text is not null").select("src_ord", "_title", "_text", "title_score_expanded", "text_score_expanded")
+    scores = {"_title": "title_score", "_text": "text_score"}
+    changed = [tx.polarity_label(F.col(c)) != tx.polarity_label(F.col(f"{c}_expanded")) for c in scores.values()]
+    return score_columns(some, ["src_ord"], scores, lexicon, modifiers).select(
+        "src_ord", *scores.values(), "title_score_expanded", "text_score_expanded", (changed[0] | changed[1]).alias("label_changed"))
+
+
+def title_keywords(labelled: DataFrame, k: int = 10) -> DataFrame:
+    """The k words that set each title's reviews apart: the share of its reviews that use the word, times
+    the logarithm of how rare the word is among titles."""
+    title = F.substring_index("url", "/reviews/", 1).alias("title_url")
+    words = F.array_distinct(F.transform(F.split(F.lower("review_text"), tx.WS_CLASS + "+"), lambda w: F.regexp_replace(w, EDGE_PUNCT, "")))
+    sizes = labelled.groupBy(title).agg(F.count(F.lit(1)).alias("all"))
+    uses = stored(labelled.select(title, F.explode(words).alias("word")).where(F.length("word") >= 2)
+                  .groupBy("title_url", "word").agg(F.count(F.lit(1)).alias("reviews")), "title-words")
+    spread = uses.groupBy("word").agg(F.count(F.lit(1)).alias("titles"))
+    total = sizes.count()
+    weight = F.round(F.col("reviews") / F.col("all") * F.log(F.lit(total) / F.col("titles")), 6)
+    weighed = uses.join(spread, "word").join(sizes, "title_url").select("title_url", "word", "reviews", weight.alias("weight"))
+    place = F.row_number().over(Window.partitionBy("title_url").orderBy(F.desc("weight"), "word"))
+    return (weighed.where("weight > 0").withColumn("position", place).where(F.col("position") <= k)
+            .select("title_url", "position", "word", "reviews", "weight"))
 
 
 def idiom_effect(reviews: DataFrame, lexicon: DataFrame, modifiers: DataFrame, idioms: DataFrame) -> DataFrame:

@@ -286,6 +286,45 @@ SELECT id, min(id) OVER w AS film_id, count(*) OVER w AS releases
 FROM k WINDOW w AS (PARTITION BY name, start, CASE WHEN name = '' THEN id END)"""
 
 
+def grouping_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What other null tokens and keys would do to the titles table."""
+    return ops.grouping_effect(_credits(spark, base_dir))
+
+
+def _grouping_sql(g: ops.Grouping) -> str:
+    tokens = ", ".join(f"'{t}'" for t in g.null_tokens)
+    rows = ", ".join(f"CASE WHEN {c} IS NULL OR {c} IN ({tokens}) THEN '' ELSE {c} END AS {c}" for c in CREDIT_TEXT_COLUMNS)
+    return f"""
+SELECT '{g.name}' AS setting, coalesce(sum(n), 0) AS kept, (SELECT count(*) FROM credit_rows) - coalesce(sum(n), 0) AS dropped,
+       count(*) AS titles, coalesce(max(n), 0) AS largest
+FROM (SELECT count(*) AS n FROM (SELECT * FROM (SELECT src_ord, {rows} FROM credit_rows)
+      QUALIFY row_number() OVER (PARTITION BY {", ".join(g.dedup_key)} ORDER BY src_ord) = 1)
+      GROUP BY {", ".join(g.release_key)})"""
+
+
+GROUPING_EFFECT_SQL = " UNION ALL ".join(map(_grouping_sql, ops.GROUPINGS))
+
+
+def box_office_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box office of all films by the year they start, each film counted once."""
+    return ops.box_office_by_year(stored(titles_table(spark, base_dir), "titles"))
+
+
+BOX_OFFICE_BY_YEAR_SQL = f"""
+SELECT year, count(*) AS films, count(dollars) AS earning_films, coalesce(sum(dollars), 0) AS box_office FROM (
+  SELECT film_id, nullif(regexp_extract(t.year, '[0-9][0-9][0-9][0-9]'), '')::INT AS year,
+         max(CASE WHEN regexp_full_match(t.box_office, '[$][0-9]+([.][0-9]+)?[KMB]') THEN floor(
+               regexp_extract(t.box_office, '[0-9.]+')::DECIMAL(28, 9)
+               * CASE right(t.box_office, 1) WHEN 'K' THEN 1000 WHEN 'M' THEN 1000000 ELSE 1000000000 END)::BIGINT END) AS dollars
+  FROM ({LINK_TITLE_RELEASES_SQL}) JOIN ({q.TITLES}) t USING (id) GROUP BY 1, 2)
+GROUP BY year"""
+
+
+def actor_separation(spark: SparkSession, base_dir: str, start: str | None = None) -> DataFrame:
+    """How many shared titles lie between a chosen actor and every other one."""
+    return ops.actor_distances(_credits(spark, base_dir), start)
+
+
 def score_drift_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Titles whose critics score or box office differs between export rows.
 

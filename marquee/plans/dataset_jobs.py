@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import credits as cr
 from marquee.operators import extract as ex
@@ -29,6 +32,37 @@ def dataset_tables(credits: DataFrame, snapshots: DataFrame, lexicon: DataFrame,
             "labelled_reviews": crawl_jobs.label_crawled(reviews, lexicon, modifiers)}
 
 
+# Columns that only number pages and rows.
+NUMBERS = ("page_id", "rank", "row_pos", "review_pos")
+
+
+def table_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Rows added to, removed from and unchanged in each table, whatever their order and numbers.
+
+    Repeated rows count each time.
+    """
+    def change(name: str) -> DataFrame:
+        columns = [c for c in before[name].columns if c not in NUMBERS]
+        both = before[name].select(*columns, F.lit(1).alias("_old")).unionByName(after[name].select(*columns, F.lit(0).alias("_old")))
+        rows = both.groupBy(*columns).agg(F.sum("_old").alias("old"), F.sum(1 - F.col("_old")).alias("new"))
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+        return rows.agg(F.lit(name).alias("table_name"), total(F.col("old")).alias("rows_before"), total(F.col("new")).alias("rows_after"),
+                        total(F.greatest(F.col("new") - F.col("old"), F.lit(0))).alias("added"),
+                        total(F.greatest(F.col("old") - F.col("new"), F.lit(0))).alias("removed"),
+                        total(F.least("old", "new")).alias("unchanged"))
+    return reduce(DataFrame.unionByName, map(change, before))
+
+
+def refresh_dataset(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the data set again with the pages of a second crawl, and count what changed in each table."""
+    credits, pages, *words = _inputs(spark, base_dir)
+    before = dataset_tables(credits, pages, *words)
+    both = pages.unionByName(read_table(spark, base_dir, "recrawl_snapshots"))
+    after = {name: stored(df, name) for name, df in dataset_tables(credits, both, *words).items()}
+    publish_tables(spark, out_dir or fresh_work_path(spark, "dataset"), after)
+    return table_changes(before, after)
+
+
 def _inputs(spark: SparkSession, base_dir: str) -> list[DataFrame]:
     return [read_table(spark, base_dir, t) for t in ("credit_rows", "page_snapshots", "lexicon", "modifiers")]
 

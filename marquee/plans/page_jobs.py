@@ -212,6 +212,18 @@ def extract_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return ex.reviews_of_pages(_parsed(spark, base_dir, "reviews"))
 
 
+def reattribute_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every crawled review of both crawls with its own author, date and headline."""
+    pages = _snapshots(spark, base_dir).unionByName(read_table(spark, base_dir, "recrawl_snapshots"))
+    return ex.own_reviews(ex.parsed_current(pages, "reviews"))
+
+
+def credit_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credits that came, went or changed on actors' profile pages between the two crawls."""
+    crawls = [stored(ex.parsed_current(read_table(spark, base_dir, t), "profile"), t) for t in ("page_snapshots", "recrawl_snapshots")]
+    return ex.credit_changes(*crawls)
+
+
 def review_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return extract_reviews(spark, base_dir).select("page_id", "review_pos", "date_raw",
                                                    "review_date")

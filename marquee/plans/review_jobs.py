@@ -9,7 +9,7 @@ from marquee.functions import text as tx
 from marquee.operators import reviews as ops
 from marquee.operators.sentiment import score_columns
 from marquee.plans import sqltext as q
-from marquee.session import fresh_work_path
+from marquee.session import fresh_work_path, stored
 from marquee.sources import csv as csvio
 from marquee.sources.tables import REVIEW_FIELDS, read_table
 
@@ -60,8 +60,16 @@ def negation_effect(spark: SparkSession, base_dir: str, out_dir: str | None = No
     All reviews, labelled by their expanded texts, are stored as headed CSV in `out_dir`.
     """
     out = out_dir or fresh_work_path(spark, "expanded_reviews")
-    write_labelled_csv(labelled_reviews(spark, base_dir, expand=True), out)
-    return ops.negation_effect(_reviews(spark, base_dir), *_lexicon(spark, base_dir))
+    expanded = stored(ops.expanded_scores(_reviews(spark, base_dir), *_lexicon(spark, base_dir)), "expanded-scores")
+    write_labelled_csv(expanded.withColumns({
+        label: tx.polarity_label(F.col(score)) for label, score in
+        (("vader_prediction_rtitle", "title_score_expanded"), ("vader_prediction_rtext", "text_score_expanded"))}), out)
+    return ops.negation_effect(expanded, *_lexicon(spark, base_dir))
+
+
+def title_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words by which each title's reviews differ most from those of other titles."""
+    return ops.title_keywords(labelled_reviews(spark, base_dir))
 
 
 def idiom_effect(spark: SparkSession, base_dir: str) -> DataFrame:
