@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import text as tx
+from marquee.operators import learning
 from marquee.operators import reviews as ops
 from marquee.operators.sentiment import score_columns
 from marquee.plans import sqltext as q
@@ -72,6 +73,17 @@ def title_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.title_keywords(labelled_reviews(spark, base_dir))
 
 
+def learn_review_sentiment(spark: SparkSession, base_dir: str, model_path: str | None = None, held_out: float = 0.2) -> DataFrame:
+    """Score the reviews of held-out titles by a model learned from the others, saved to `model_path`."""
+    path = model_path or fresh_work_path(spark, "sentiment_model")
+    return learning.second_opinion(labelled_reviews(spark, base_dir), path, held_out)
+
+
+def recommend_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten titles for each reviewer that they have not reviewed, learned from all reviewers' judgements."""
+    return learning.recommend_titles(labelled_reviews(spark, base_dir))
+
+
 def idiom_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     """How scoring set phrases as a whole changes the scores of the reviews that hold any."""
     return ops.idiom_effect(_reviews(spark, base_dir), *_lexicon(spark, base_dir), read_table(spark, base_dir, "idioms"))
