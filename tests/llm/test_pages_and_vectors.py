@@ -73,6 +73,31 @@ def test_addresses_resolve_like_the_standard_library(spark):
     assert {(r.base, r.link): r.url for r in got} == {(b, x): urljoin(b, plain(x)) for b, x in rows}
 
 
+def test_links_at_the_limit_are_found():
+    """Pairs with a cosine of exactly 0.95 share a bucket that is the own one of either."""
+    rng = np.random.default_rng(5)
+    for width in (16, 64, 384):
+        a, b = rng.normal(size=(2, 500, width))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(axis=1, keepdims=True) * a
+        b = 0.95 * a + (1 - 0.95 ** 2) ** 0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+        one, two = near_vectors.buckets(a), near_vectors.buckets(b)
+        assert ((one[:, :, :1] == two) | (two[:, :, :1] == one)).any(axis=(1, 2)).mean() >= 0.99
+
+
+def test_links_of_split_buckets_count_once(spark, monkeypatch):
+    """Bucket blocks and compare groups of a few rows give the counts of whole ones."""
+    rng = np.random.default_rng(6)
+    x = np.concatenate([centre + rng.normal(scale=0.1, size=(60, 16)) for centre in rng.normal(size=(4, 16))]).astype(np.float32)
+    x[200:210] = x[0]
+    unit = x / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    want = {k: int(v) - 1 for k, v in enumerate((unit @ unit.T >= 0.95).sum(axis=1))}
+    rows = spark.createDataFrame([(k, row.tolist()) for k, row in enumerate(x)], "vec_id long, embedding array<float>")
+    monkeypatch.setattr(near_vectors, "BLOCK", 7)
+    monkeypatch.setattr(near_vectors, "GROUP", 500)
+    assert {r.vec_id: r.n_links for r in near_vectors.near_vectors(spark, rows).collect()} == want
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(300, 32))
