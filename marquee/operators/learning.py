@@ -76,7 +76,8 @@ def recommend_titles(labelled: DataFrame, k: int = 10, tastes: int = 32, rank: i
     Reviewers with like factors share a taste, and each taste ranks all titles once.
     A reviewer of n titles reads the first n + k of that ranking: at least k
     of them are new, so the work grows with the reviews, not with reviewers times titles.
-    Reviews without an author are left out; no reviews give no rows.
+    Reviews without an author are left out; no reviews give no rows. Spark's
+    factors take up to 2^31 reviewers.
     """
     verdict = F.array_position(F.array(*map(F.lit, CLASSES)), F.col("vader_prediction_rtext")) - 2
     judged = stored(labelled.where(~tx.is_missing(F.col("review_author"))).groupBy(
