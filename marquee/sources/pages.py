@@ -15,12 +15,13 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     stay as they are, and an empty file is an empty text. Bytes that are no
     UTF-8 become replacement characters.
     """
-    # The file sources of DataFrames leave out empty files, so the files are listed and read as an RDD.
-    pairs = spark.sparkContext.binaryFiles(f"{folder.rstrip('/')}/*/*.html")
-    files = spark.createDataFrame(pairs, "path string, content binary")
+    # The file sources of DataFrames leave out empty files, so the files are read as an RDD. By default it packs
+    # small files into few tasks, whatever their number; here every core gets some.
+    context = spark.sparkContext
+    pairs = context.wholeTextFiles(f"{folder.rstrip('/')}/*/*.html", minPartitions=4 * context.defaultParallelism)
+    files = spark.createDataFrame(pairs, "path string, html string")
     name = lambda part: F.regexp_extract("path", r"([^/]+)/([^/]+)\.html$", part)
-    return files.select(name(2).try_cast("bigint").alias("page_id"), name(1).alias("page_kind"),
-                        F.make_valid_utf8(F.col("content").cast("string")).alias("html"))
+    return files.select(name(2).try_cast("bigint").alias("page_id"), name(1).alias("page_kind"), "html")
 
 
 def as_snapshots(pages: DataFrame) -> DataFrame:

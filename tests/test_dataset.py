@@ -37,6 +37,17 @@ def test_saved_files_survive_byte_for_byte(spark):
     assert [(r.page_id, r.name) for r in names] == [(1, "Ann Lee")]
 
 
+def test_small_saved_files_are_shared_out_among_tasks(spark):
+    root = folder()
+    os.makedirs(f"{root}/search")
+    for page_id in range(40):
+        with open(f"{root}/search/{page_id}.html", "wb") as file:
+            file.write(b"a\xffb" * page_id)  # made-up bytes that are no UTF-8
+    pages = read_saved_pages(spark, root)
+    assert pages.select(F.spark_partition_id()).distinct().count() >= 4
+    assert {r.page_id: r.html for r in pages.collect()} == {k: "a\ufffdb" * k for k in range(40)}
+
+
 def test_second_publication_replaces_tables_whole(spark):
     out, schema = folder(), "k bigint, v string"
     rows = spark.createDataFrame([(1, "a\nb, \"c\""), (2, None)], schema)
