@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from marquee.sources.tables import SCHEMAS
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, base_dir: str, name: str, batch_bytes: int = 1 << 30) -> DataFrame:
     """One input table of `base_dir` read as a stream with its declared schema.
 
     The table may be one file or a folder of part files; the pattern in its
     name lets one source read either, which a plain path to a file does not.
+    A micro-batch takes files up to `batch_bytes`, so many small files need few batches.
     """
     return (spark.readStream.schema(SCHEMAS[name])
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", batch_bytes)
             .parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]"))
 
 

@@ -104,6 +104,14 @@ def test_batch_that_runs_again_adds_only_what_is_missing(spark):
     assert sorted(r.k for r in sinks.batch_rows(spark, path, schema).collect()) == [1, 1, 2, 3]
 
 
+def test_small_files_share_a_batch(spark):
+    parts, out = folder(), folder()
+    read_table(spark, data_dir("sf0.001"), "review_rows").repartition(5).write.parquet(f"{parts}/review_rows.parquet")
+    seen = []
+    sinks.run_batches(sinks.stream_table(spark, parts, "review_rows"), lambda rows, batch_id: seen.append(batch_id), f"{out}/c")
+    assert seen == [0]
+
+
 # Two made-up reviews pages; the second has no reviews.
 REVIEW = ('<div class="review-container"><a class="title">{0}</a><span class="display-name-link"><a>Ann</a></span>'
           '<span class="review-date">5 March 2021</span><div class="content">{0} text</div></div>')
