@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -224,3 +225,13 @@ def test_every_snapshot_is_used_or_rejected(spark):
     incomplete = jobs.rejected_pages(spark, base).where(F.col("reject_reason") == "incomplete")
     assert used.join(rejected, "page_id").count() == incomplete.count()
     assert used.union(rejected).distinct().count() == snaps.count()
+
+
+def test_large_batches_of_pages_are_handed_back_in_small_ones():
+    """A hundred made-up pages in one batch; all come back, in order."""
+    rows = [{"page_id": k, "page_kind": "search", "html": "<div><p>x</p></div>"} for k in range(100)]
+    names = {*page_pass._PASSED, "html"}
+    batch = pa.RecordBatch.from_pylist([{c: r.get(c) for c in names} for r in rows])
+    parts = list(page_pass.parse_batches([batch]))
+    assert [k for part in parts for k in part.column("page_id").to_pylist()] == list(range(100))
+    assert max(part.num_rows for part in parts) <= 32
