@@ -58,8 +58,10 @@ def append_once(rows: DataFrame, path: str, schema: str, batch_id: int, keys: Se
     """Append a micro-batch's rows, which `keys` tell apart.
 
     A batch that runs again after a stop leaves out the rows that its earlier
-    attempt stored; only the folder of this batch is read for that.
+    attempt stored; only the folder of this batch is listed and read for that.
     """
-    before = batch_rows(rows.sparkSession, path, schema).where(F.col("batch_id") == batch_id).select(*keys)
-    (rows.join(before, list(keys), "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("append").partitionBy("batch_id").parquet(path))
+    spark, folder = rows.sparkSession, f"{path}/batch_id={batch_id}"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
+    before = spark.read.schema(schema).parquet(folder)
+    (rows.join(before.select(*keys), list(keys), "left_anti").select(*before.columns)
+     .write.mode("append").parquet(folder))
