@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from marquee.operators import credits as cr
 from marquee.operators import extract as ex
 from marquee.operators import reviews as rv
-from marquee.plans import credit_jobs, dataset_jobs
+from marquee.plans import credit_jobs, dataset_jobs, review_jobs
 from marquee.sources.tables import SCHEMAS
 from support import assert_same, data_dir, duck
 
@@ -101,3 +102,10 @@ def test_table_changes_count_repeated_rows(spark):
     before, after = {"t": table(("x", 1), ("x", 1), ("y", None))}, {"t": table(("y", None), ("x", 1), ("z", 2))}
     assert [tuple(r) for r in dataset_jobs.table_changes(before, after).collect()] == [("t", 3, 3, 1, 1, 2)]
     assert [tuple(r) for r in dataset_jobs.table_changes({"t": table()}, {"t": table()}).collect()] == [("t", 0, 0, 0, 0, 0)]
+
+
+def test_words_are_not_gathered_by_review(spark):
+    """Repeats of a word are dropped inside a review's row, so no grouping holds every word of every review."""
+    gaps = review_jobs.lexicon_gaps(spark, data_dir("sf0.001"))
+    plan = gaps._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[[^\]]*src_ord[^\]]*word", plan)
