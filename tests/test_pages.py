@@ -6,6 +6,7 @@ All page bodies, names and reviews below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import gc
 
 import pyarrow as pa
 import pytest
@@ -235,3 +236,13 @@ def test_large_batches_of_pages_are_handed_back_in_small_ones():
     parts = list(page_pass.parse_batches([batch]))
     assert [k for part in parts for k in part.column("page_id").to_pylist()] == list(range(100))
     assert max(part.num_rows for part in parts) <= 32
+
+
+def test_parsed_page_is_freed_at_once():
+    gc.collect()
+    gc.disable()
+    try:
+        root = page_pass.parse("<div><p>x</p></div>")
+        assert not any(root in gc.get_referents(n) for n in root.elements())
+    finally:
+        gc.enable()
