@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from .common import slices
+
 # Pieces are encoded separately: contractions, words, numbers, marks, white space.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -243,12 +245,10 @@ def _with(docs: DataFrame, source: str, new: tuple[tuple[str, T.DataType, pa.Dat
     fields = [*[docs.schema.fields[k] for k in kept], *[T.StructField(name, kind) for name, kind, _ in new]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for first in range(0, len(whole), OUTPUT_ROWS):
-                batch = whole.slice(first, OUTPUT_ROWS)
-                made = zip(*[use(x.as_py()) for x in batch.column(at)])
-                columns = [pa.array(values, kind) for values, (_, _, kind) in zip(made, new)]
-                yield pa.RecordBatch.from_arrays([*[batch.column(k) for k in kept], *columns], names=[f.name for f in fields])
+        for batch in slices(batches, OUTPUT_ROWS):
+            made = zip(*[use(x.as_py()) for x in batch.column(at)])
+            columns = [pa.array(values, kind) for values, (_, _, kind) in zip(made, new)]
+            yield pa.RecordBatch.from_arrays([*[batch.column(k) for k in kept], *columns], names=[f.name for f in fields])
     return docs.mapInArrow(run, T.StructType(fields))
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,18 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most `rows` rows, so that work on one never takes a whole batch's size again.
+
+    Arrow retains freed memory for later use; it is given back after each batch,
+    since a Python worker that waits for its next task would hold it all the time.
+    """
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+        pa.default_memory_pool().release_unused()
+
+
 def spare_names(df: DataFrame, count: int) -> list[str]:
     """Names for helper columns that no column of `df` has, in any case."""
     taken = {c.lower() for c in df.columns}

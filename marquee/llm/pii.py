@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import words
+from .common import slices, words
 from .textbytes import span_hashes, text_bytes, word_bounds
 
 KINDS = ("email", "ip", "card", "phone")
@@ -32,6 +32,8 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
+# Texts searched and handed back at a time; their runs are decoded together.
+ROWS = 256
 
 
 def luhn(digits: str) -> bool:
@@ -230,11 +232,11 @@ def find_pii(docs: DataFrame, field: Field, text: str = "text", masked: bool = T
     new = [T.StructField("pii", SPANS)] + [T.StructField("masked", T.StringType())] * masked
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, ROWS):
             texts = batch.column(at).to_pylist()
             found = [pattern_spans(x) if x else [] for x in texts]
             more: dict[int, list[tuple[int, int, int]]] = {}
-            for row, start, end, label in field_spans(field, batch.column(at)):
+            for row, start, end, label in zip(*(v.tolist() for v in merged(*decode(field, batch.column(at))))):
                 raw = texts[row].encode()
                 s = len(raw[:start].decode())
                 held = raw[start:end].decode()
@@ -257,13 +259,6 @@ def find_pii(docs: DataFrame, field: Field, text: str = "text", masked: bool = T
     return docs.mapInArrow(run, T.StructType([*[docs.schema.fields[k] for k in kept], *new]))
 
 
-def field_spans(field: Field, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-    """(text number, start byte, end byte, label), found in slices of texts, whose runs are decoded together."""
-    for at in range(0, len(texts), 256):
-        for row, *span in zip(*(v.tolist() for v in merged(*decode(field, texts.slice(at, 256))))):
-            yield at + row, *span
-
-
 def merged(owner: np.ndarray, start: np.ndarray, end: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, ...]:
     """Join neighbouring words of one label into one span."""
     new = np.ones(len(owner), bool)

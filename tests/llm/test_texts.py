@@ -153,6 +153,17 @@ def test_card_numbers_have_a_valid_check_digit(spark):
     assert {r.doc_id: [s.kind for s in r.pii] for r in got} == {0: [], 1: ["card"], 2: ["phone"]}
 
 
+def test_masking_hands_back_a_large_batch_in_parts(spark, monkeypatch):
+    """A whole batch of results would take the size of its texts again in every Python worker."""
+    df = docs(spark)
+    monkeypatch.setattr(type(df), "mapInArrow", lambda self, run, schema: run)
+    texts = [f"mail a{k}@example.com now" for k in range(1000)]
+    whole = pii.pa.record_batch([pii.pa.array([*map(str, range(1000))]), pii.pa.array(texts)], names=["doc_id", "text"])
+    parts = list(pii.find_pii(df.select("doc_id", "text"), pii.Field())(iter([whole])))
+    assert max(map(len, parts)) <= 256
+    assert [x for part in parts for x in part.column(3).to_pylist()] == ["mail [EMAIL] now"] * 1000
+
+
 def test_pattern_spans_and_mask(spark):
     text = "é mail ann.b@mail.example.com or +1 (555) 010-7788, 10.0.0.1, card 4111 1111 1111 1111; 300.1.1.1 stays"
     row = pii.find_pii(docs(spark, [(1, text, "a")]), pii.trained_field()).first()
