@@ -81,7 +81,8 @@ def learn_review_sentiment(spark: SparkSession, base_dir: str, model_path: str |
 
 def recommend_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten titles for each reviewer that they have not reviewed, learned from all reviewers' judgements."""
-    return learning.recommend_titles(labelled_reviews(spark, base_dir))
+    body = {"review_text": ops.LABEL_COLUMNS["review_text"]}
+    return learning.recommend_titles(ops.label_reviews(_reviews(spark, base_dir), *_lexicon(spark, base_dir), columns=body))
 
 
 def idiom_effect(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -68,3 +68,12 @@ def test_dedup_reviews_is_idempotent(spark):
     again = first_copies(once)
     assert again.where(F.col("copies") != 1).count() == 0
     assert rows_of_spark(again.select("src_ord")) == rows_of_spark(kept.select("src_ord"))
+
+
+def test_suggestions_label_only_the_bodies_they_learn_from(spark, monkeypatch):
+    monkeypatch.setattr(jobs.learning, "recommend_titles", lambda labelled: labelled)
+    got = jobs.recommend_titles(spark, data_dir("odd"))
+    both = jobs.labelled_reviews(spark, data_dir("odd"))
+    assert set(both.columns) - set(got.columns) == {"vader_prediction_rtitle"}
+    columns = ["src_ord", "review_author", "url", "vader_prediction_rtext"]
+    assert sorted(got.select(columns).collect()) == sorted(both.select(columns).collect()) != []
