@@ -208,3 +208,19 @@ def test_byte_pairs_equal_repeated_merging(monkeypatch, lookahead):
         packed = coder.encode(text)
         assert packed == b"".join(rank[p].to_bytes(4, "little") for p in parts)
         assert byte_pairs.decoded(packed, byte_pairs.read_tokens(file), step=1) == text
+
+
+def test_short_pieces_are_merged_together_and_long_texts_in_parts():
+    """Ordinary words leave no transducer states behind, and give the same tokens as the transducer."""
+    tokens = [bytes([k]) for k in range(256)] + [b"ab", b"bc", b" a", b"aa", b"abc", b"aab", b" ab", b"bcbc", b"\xc3\xa9", b"  ", b"abab"]
+    coder = byte_pairs.Transducer(b"\n".join(byte_pairs.base64.b64encode(t) + b" %d" % k for k, t in enumerate(tokens)))
+    rng = random.Random(2)
+    texts = ["".join(rng.choice(["a", "a", "b", "c", "é", " ", " ", "  ", "\n", "'s", "7."]) for _ in range(size)) for size in (0, 1, 9, 300, 40_000)]
+    texts = [byte_pairs.regex.sub(r"(\p{L}{12})(?=\p{L})", r"\1 ", text) for text in texts]
+    packed = [coder.encode(text) for text in texts]
+    states = len(coder.states)
+    assert states == 1
+    rank = {t: k for k, t in enumerate(tokens)}
+    for text, ids in zip(texts, packed):
+        pieces = byte_pairs.regex.findall(byte_pairs.SPLIT, text)
+        assert ids == b"".join(rank[t].to_bytes(4, "little") for p in pieces for t in coder.tokens_of(p.encode()))
